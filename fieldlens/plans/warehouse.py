@@ -140,6 +140,22 @@ def forum_comments_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.table(load_comments(spark, db, read_table(spark, tables_dir, "forum_comment_batches")))
 
 
+def forum_comments_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the comment-batch table through the exactly-once ingest and return the
+    typed comments it committed."""
+    from fieldlens.streaming.comments import ingested_comments, start_comment_ingest
+
+    run = new_run_dir(spark, "forum_comments_stream")
+    query = start_comment_ingest(
+        spark, tables_dir, f"{run}/comments", f"{run}/checkpoint",
+        file_glob="forum_comment_batches.parquet",
+    )
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+    return ingested_comments(spark, f"{run}/comments")
+
+
 def forum_users_tenure_migration(spark: SparkSession, tables_dir: str) -> DataFrame:
     db = new_database(spark, "forum_users")
     load_forum_table(spark, db, "users", read_table(spark, tables_dir, "forum_users"))
