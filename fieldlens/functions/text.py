@@ -93,34 +93,34 @@ def with_compound_score(
     each row's arrays instead of re-deriving them for every token.
     """
     raw = F.coalesce(F.col(text_col), F.lit(""))
+    val_map = _literal_map(valence)
+    boost_map = _literal_map(boosters)
     staged = df.withColumn("_st_toks", sentiment_tokens(F.col(text_col))).withColumns({
-        "_st_lows": F.transform("_st_toks", lambda t: F.lower(t)),
-        "_st_mixed": F.exists("_st_toks", lambda t: ~_is_all_caps(t)),
         "_st_bangs": count_char(raw, "!"),
         "_st_quest": count_char(raw, "?"),
     })
-    toks, lows, mixed_case = F.col("_st_toks"), F.col("_st_lows"), F.col("_st_mixed")
-    staged = staged.withColumn("_st_but", F.array_position(lows, "but"))  # 1-based, 0 when absent
-    but_at = F.col("_st_but")
-    val_map = _literal_map(valence)
-    boost_map = _literal_map(boosters)
+    staged = staged.withColumn("_st_lows", F.transform("_st_toks", lambda t: F.lower(t)))
+    # Per-token lookups, done once per token rather than once per (token, distance).
+    staged = staged.withColumns({
+        "_st_val": F.transform("_st_lows", lambda w: F.coalesce(F.try_element_at(val_map, w), F.lit(0.0))),
+        "_st_boost": F.transform("_st_lows", lambda w: F.coalesce(F.try_element_at(boost_map, w), F.lit(0.0))),
+        "_st_neg": F.transform("_st_lows", lambda w: _in_set(w, negators)),
+        "_st_caps": F.transform("_st_toks", lambda t: _is_all_caps(t)),
+        "_st_but": F.array_position("_st_lows", "but"),  # 1-based, 0 when absent
+    })
+    staged = staged.withColumn("_st_mixed", F.exists("_st_caps", lambda c: ~c))
+    vals, boosts, negs, caps_flags = (F.col(c) for c in ("_st_val", "_st_boost", "_st_neg", "_st_caps"))
+    mixed_case, but_at = F.col("_st_mixed"), F.col("_st_but")
     factors = F.array(*[F.lit(f) for f in DISTANCE_FACTORS])
 
-    def token_valence(w: Column, i: Column) -> Column:
-        v0 = F.coalesce(F.try_element_at(val_map, w), F.lit(0.0))
-        caps = F.when(
-            (v0 != 0) & _is_all_caps(F.get(toks, i)) & mixed_case,
-            v0 + F.signum(v0) * F.lit(CAPS_BOOST),
-        ).otherwise(v0)
+    def token_valence(v0: Column, i: Column) -> Column:
+        caps = F.when(F.get(caps_flags, i) & mixed_case, v0 + F.signum(v0) * F.lit(CAPS_BOOST)).otherwise(v0)
 
         def step(acc: Column, d: Column) -> Column:
-            prev = F.get(lows, i - d)
-            boost = F.try_element_at(boost_map, prev)
-            boosted = acc + F.when(
-                boost.isNotNull(), F.signum(acc) * boost * F.element_at(factors, d)
-            ).otherwise(F.lit(0.0))
-            negated = F.when(_in_set(prev, negators), boosted * F.lit(NEGATION_SCALAR)).otherwise(boosted)
-            return F.when(i - d >= 0, negated).otherwise(acc)
+            j = i - d
+            boosted = acc + F.signum(acc) * F.get(boosts, j) * F.element_at(factors, d)
+            negated = F.when(F.get(negs, j), boosted * F.lit(NEGATION_SCALAR)).otherwise(boosted)
+            return F.when(j >= 0, negated).otherwise(acc)
 
         ctx = F.when(v0 == 0, F.lit(0.0)).otherwise(
             F.aggregate(F.sequence(F.lit(1), F.lit(3)), caps, step)
@@ -134,7 +134,7 @@ def with_compound_score(
         return ctx * weight
 
     staged = staged.withColumn(
-        "_st_sum", F.aggregate(F.transform(lows, token_valence), F.lit(0.0), lambda a, x: a + x)
+        "_st_sum", F.aggregate(F.transform(vals, token_valence), F.lit(0.0), lambda a, x: a + x)
     )
     s = F.col("_st_sum")
     bangs = F.least(F.col("_st_bangs"), F.lit(EXCLAMATION_MAX)).cast("double") * F.lit(EXCLAMATION_STEP)
@@ -146,9 +146,7 @@ def with_compound_score(
     )
     emphasised = F.when(s == 0, F.lit(0.0)).otherwise(s + F.signum(s) * (bangs + quest))
     score = F.round(emphasised / F.sqrt(emphasised * emphasised + F.lit(NORMALISING_ALPHA)), 4)
-    return staged.withColumn(out_col, score).drop(
-        "_st_toks", "_st_lows", "_st_mixed", "_st_bangs", "_st_quest", "_st_but", "_st_sum"
-    )
+    return staged.withColumn(out_col, score).drop(*[c for c in staged.columns if c.startswith("_st_")])
 
 
 def sentiment_category(score: Column, band: float = NEUTRAL_BAND) -> Column:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,6 +36,19 @@ def ranked_top(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "
     return top.select(F.row_number().over(w).alias(rank_col), *top.columns)
 
 
+def spread_over_cores(df: DataFrame) -> DataFrame:
+    """Round-robin a DataFrame whose scan yields fewer partitions than there are cores.
+
+    CPU-heavy per-row work (text scoring) on a small input file would otherwise run
+    in one task. Inputs that already have enough partitions, as any large table
+    does, pass through without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def safe_pct(numerator: Column, denominator: Column) -> Column:
     """100 * numerator / denominator as DOUBLE, NULL when the denominator is 0 or NULL."""
     return F.try_divide(numerator.cast("double") * F.lit(100.0), denominator.cast("double"))
@@ -59,11 +73,11 @@ def running_totals(
     ensure_checkpointing(spark)
     n = slices or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
     sort_keys = _as_cols(partition_by) + list(order_by)
-    ranged = (
-        df.repartitionByRange(n, *sort_keys)
-        .withColumn("_slice", F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
+    sliced = df.repartitionByRange(n, *sort_keys).withColumn("_slice", F.spark_partition_id())
+    # Persist first so that writing the checkpoint does not recompute the input.
+    sliced.persist(StorageLevel.MEMORY_AND_DISK)
+    ranged = sliced.checkpoint(eager=True)
+    sliced.unpersist()
     totals = ranged.groupBy("_slice", *partition_by).agg(
         *[F.sum(c).alias(f"_tot_{c}") for c in sums]
     )

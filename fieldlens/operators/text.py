@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldlens.functions import text as tx
-from fieldlens.operators.relational import crosstab, global_row_number, melt
+from fieldlens.operators.relational import crosstab, global_row_number, melt, spread_over_cores
 
 # The three business aspects, in report order.
 ASPECT_LABELS = ("Service / Logistics", "Food Quality / Menu", "Value / Price")
@@ -95,7 +95,7 @@ def load_word_lists(word_lists: DataFrame) -> WordLists:
 
 def score_reviews(reviews: DataFrame, lists: WordLists) -> DataFrame:
     """Per review: compound, category, clean tokens, clean_review and aspect counts."""
-    base = reviews.select("review_id", "restaurant", "review")
+    base = spread_over_cores(reviews.select("review_id", "restaurant", "review"))
     base = tx.with_compound_score(base, "review", lists.valence, lists.boosters, lists.negators)
     base = tx.with_clean_tokens(base, "review", lists.stopwords, lists.nouns, lists.lemma_exceptions)
     return base.select(
@@ -177,7 +177,7 @@ def restaurant_negative_reviews(scored: DataFrame, restaurant: str = "Aloha Bowl
     """Numbered raw text of one restaurant's Negative reviews, in review_id order."""
     neg = scored.where(
         (F.col("restaurant") == F.lit(restaurant)) & (F.col("category") == "Negative")
-    ).select("review_id", "review")
+    ).select("review_id", "review").checkpoint(eager=True)
     numbered = global_row_number(neg, [F.col("review_id")], name="complaint_number")
     return numbered.select("complaint_number", "review_id", "review")
 

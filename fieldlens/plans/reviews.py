@@ -64,15 +64,20 @@ def restaurant_negative_reviews(
     return ops.restaurant_negative_reviews(scored, restaurant)
 
 
-def positive_review_term_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+def positive_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Positive reviews' clean tokens, materialised once (checkpoint) because the
+    vocabulary, the term counts and the topic model each read them."""
     scored, _ = scored_reviews(spark, tables_dir)
-    docs = ops.positive_documents(scored)
+    return ops.positive_documents(scored).checkpoint(eager=True)
+
+
+def positive_review_term_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    docs = positive_docs(spark, tables_dir)
     return ops.term_matrix(docs, ops.vocabulary(docs))
 
 
 def positive_review_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    scored, _ = scored_reviews(spark, tables_dir)
-    docs = ops.positive_documents(scored)
+    docs = positive_docs(spark, tables_dir)
     return ops.topic_top_words(docs, ops.vocabulary(docs))
 
 
