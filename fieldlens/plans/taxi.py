@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldlens.operators import rd
+from fieldlens.operators import rd, rd_robust
+from fieldlens.session import new_run_dir
 from fieldlens.sources.tables import read_table
 
 CUTOFF = 15.0
@@ -88,3 +89,60 @@ SELECT 5.0::DOUBLE AS h, l.n::BIGINT AS n_left, rr.n::BIGINT AS n_right, l.a AS
        rr.a AS intercept_right, rr.a - l.a AS estimate
 FROM i l, i rr WHERE NOT l.r AND rr.r
 """
+
+
+def _points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rd_robust.side_points(rd.collapse(_prepared(spark, tables_dir)))
+
+
+def tips_rd_bandwidth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pilot, preliminary (d), bias (b) and estimation (h) bandwidths, one row."""
+    bws = rd_robust.select_bandwidths(_points(spark, tables_dir))
+    return spark.createDataFrame(
+        [(bws.h, bws.b, bws.pilot, bws.d, bws.n_left, bws.n_right)],
+        "h DOUBLE, b DOUBLE, pilot_bw DOUBLE, d_bw DOUBLE, n_left BIGINT, n_right BIGINT",
+    )
+
+
+def tips_rd_robust_inference(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Conventional, bias-corrected and robust jump estimates at the data-driven h, b."""
+    return rd_robust.robust_estimate(spark, _points(spark, tables_dir))
+
+
+def taxi_tip_rd_study(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Whole discontinuity job.
+
+    Writes, under ``out_dir``: collapsed points, binned scatter data, side trends,
+    the fare-margin histogram, the fixed-bandwidth fit and the robust table. Returns
+    one summary row: bandwidths, conventional and robust estimates with the robust
+    standard error, p-value and interval, the fixed-bandwidth estimate, point counts
+    and the ride counts of the histogram bins just below and at the cutoff (bunching).
+    """
+    out = out_dir or new_run_dir(spark, "taxi_tip_rd_study")
+    prepared = _prepared(spark, tables_dir)
+    rd.collapse(prepared).write.mode("overwrite").parquet(f"{out}/collapsed")
+    collapsed = spark.read.parquet(f"{out}/collapsed")
+    binned = rd.binned(collapsed)
+    binned.write.mode("overwrite").parquet(f"{out}/binned")
+    rd.side_trends(binned).write.mode("overwrite").parquet(f"{out}/side_trends")
+    density = rd.density(prepared)
+    density.write.mode("overwrite").parquet(f"{out}/fare_density")
+    fixed = rd.local_linear_fixed(collapsed)
+    fixed.write.mode("overwrite").parquet(f"{out}/fixed_bandwidth")
+    table = rd_robust.robust_estimate(spark, rd_robust.side_points(collapsed))
+    table.write.mode("overwrite").parquet(f"{out}/robust")
+    rows = {r.method: r for r in spark.read.parquet(f"{out}/robust").collect()}
+    fx = spark.read.parquet(f"{out}/fixed_bandwidth").collect()[0]
+    dens = {r.bin: r.rides for r in spark.read.parquet(f"{out}/fare_density").collect()}
+    conv, rob = rows["Conventional"], rows["Robust"]
+    return spark.createDataFrame(
+        [(
+            conv.h, conv.b, conv.estimate, conv.std_err, rob.estimate, rob.std_err, rob.p_value,
+            rob.ci_low, rob.ci_high, fx.estimate, conv.n_h_left, conv.n_h_right,
+            dens.get(19, 0), dens.get(20, 0),
+        )],
+        "h DOUBLE, b DOUBLE, conventional_estimate DOUBLE, conventional_std_err DOUBLE, "
+        "robust_estimate DOUBLE, robust_std_err DOUBLE, robust_p_value DOUBLE, robust_ci_low DOUBLE, "
+        "robust_ci_high DOUBLE, fixed_h5_estimate DOUBLE, n_h_left BIGINT, n_h_right BIGINT, "
+        "rides_bin_below_cutoff BIGINT, rides_bin_at_cutoff BIGINT",
+    )
