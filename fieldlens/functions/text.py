@@ -19,9 +19,8 @@ UNICODE_SPACE = (
     "[\\t\\n\\x0B\\f\\r\\x1C-\\x1F \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}"
     "\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]"
 )
-# ASCII punctuation (Python's string.punctuation), each escaped for a regex class.
-_PUNCT_CLASS = "[" + "".join("\\" + c for c in string.punctuation) + "]"
-EDGE_PUNCTUATION = f"^{_PUNCT_CLASS}+|{_PUNCT_CLASS}+$"
+# ASCII punctuation (Python's string.punctuation), stripped from token edges.
+EDGE_PUNCTUATION = string.punctuation
 # Anything that is not a letter, digit, underscore or (already normalised) space.
 NOT_WORD_OR_SPACE = "[^\\p{L}\\p{N}_ ]"
 
@@ -66,7 +65,9 @@ def sentiment_tokens(text: Column) -> Column:
     """Raw text split on any Unicode space, edge punctuation stripped, 2+ characters."""
     spaced = F.regexp_replace(F.coalesce(text, F.lit("")), UNICODE_SPACE + "+", " ")
     parts = F.filter(F.split(spaced, " "), lambda t: t != F.lit(""))
-    stripped = F.transform(parts, lambda t: F.regexp_replace(t, EDGE_PUNCTUATION, ""))
+    # btrim strips a character set from both ends in linear time (a regex alternation
+    # such as ^P+|P+$ backtracks quadratically on long punctuation runs).
+    stripped = F.transform(parts, lambda t: F.btrim(t, F.lit(EDGE_PUNCTUATION)))
     return F.filter(stripped, lambda t: F.length(t) >= 2)
 
 

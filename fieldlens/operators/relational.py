@@ -36,6 +36,13 @@ def ranked_top(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "
     return top.select(F.row_number().over(w).alias(rank_col), *top.columns)
 
 
+def top_n_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column], n: int,
+                    rank_col: str = "rank") -> DataFrame:
+    """The best ``n`` rows of each group, ranked 1..n (a window partitioned by group)."""
+    w = Window.partitionBy(*group).orderBy(*order)
+    return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= n)
+
+
 def spread_over_cores(df: DataFrame) -> DataFrame:
     """Round-robin a DataFrame whose scan yields fewer partitions than there are cores.
 

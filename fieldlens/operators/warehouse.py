@@ -87,3 +87,44 @@ def promote(
 
 def row_count(spark: SparkSession, table: str) -> int:
     return spark.table(table).count()
+
+
+def copy_into(
+    spark: SparkSession,
+    table: str,
+    uri: str,
+    schema: StructType,
+    fmt: str = "comma",
+    ledger: str | None = None,
+    transform: Callable[[DataFrame], DataFrame] | None = None,
+    glob: str | None = None,
+) -> int:
+    """Append every not-yet-loaded delimited file under ``uri`` to ``table``.
+
+    Files are listed from storage metadata only; paths already recorded in the
+    ledger table (``<table>_loaded_files`` by default) are skipped, so reloading a
+    prefix adds nothing. Rows are matched to the table's columns by position. A
+    malformed row fails the load before anything is appended. ``transform`` maps the
+    raw positional rows (read with ``schema``) to the table's columns. Returns the
+    number of files loaded.
+    """
+    from fieldlens.sources.delimited import read_delimited
+    from fieldlens.sources.landing import list_landed_files
+
+    ledger = ledger or f"{table}_loaded_files"
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {ledger} (path STRING, bytes BIGINT) USING parquet")
+    listed = list_landed_files(spark, uri, glob)
+    fresh = listed.join(spark.table(ledger).select("path"), "path", "left_anti").select("path", "bytes")
+    paths = [r.path for r in fresh.collect()]
+    if not paths:
+        return 0
+    rows = read_delimited(spark, paths, schema, fmt)
+    if transform is not None:
+        rows = transform(rows)
+    target = spark.table(table).schema
+    typed = rows.select(*[F.col(c).cast(f.dataType).alias(f.name) for c, f in zip(rows.columns, target.fields)])
+    typed.write.insertInto(table)
+    spark.createDataFrame([(p,) for p in paths], "path STRING").join(fresh, "path").select(
+        "path", "bytes"
+    ).write.insertInto(ledger)
+    return len(paths)

@@ -57,6 +57,14 @@ LEDGER_SCHEMA = _schema("file_name string, batch_id bigint")
 QUARANTINE_SCHEMA = _schema("batch_id bigint, file_name string, arrived_at timestamp, reason string")
 
 
+def badge_file_rows(raw: DataFrame) -> DataFrame:
+    """Positional badge fields _c0.._c4 of a landed file, the class code decoded."""
+    return kpi.decode_badges(raw.select(
+        F.col("_c0").alias("badge_id"), F.col("_c1").alias("user_id"), F.col("_c2").alias("name"),
+        F.col("_c3").alias("date"), F.col("_c4").alias("class"),
+    ))
+
+
 def new_database(spark: SparkSession, purpose: str, location: str | None = None) -> str:
     return wh.create_database(spark, unique_name(purpose), location or new_run_dir(spark, purpose))
 

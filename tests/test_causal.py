@@ -96,3 +96,21 @@ def test_rd_edge_rows(spark):
     one_side = spark.createDataFrame([(1.0, 1.0), (2.0, 2.0)], "margin DOUBLE, tip_pct DOUBLE")
     with pytest.raises(Exception, match="left side"):
         rd.local_linear_fixed(one_side, 5.0).collect()
+
+
+def test_whole_did_job(spark, sf001):
+    row = hotel.concert_did_study(spark, sf001).collect()[0]
+    hand = hotel.did_2x2_estimate(spark, sf001).collect()[0]
+    reg = {r.term: r for r in hotel.did_ols_regression(spark, sf001).collect()}
+    assert row.event_week == hand.event_week and abs(row.did - hand.did) < 1e-12
+    assert abs(row.interaction_coef - reg["post:treat"].coef) < 1e-12
+    assert row.n_obs == hotel.did_design_panel(spark, sf001).where("log_spend IS NOT NULL").count()
+
+
+def test_whole_rd_job(spark, sf001):
+    row = taxi.taxi_tip_rd_study(spark, sf001).collect()[0]
+    fixed = taxi.tips_rd_estimate_fixed_bandwidth(spark, sf001).collect()[0]
+    assert abs(row.fixed_h5_estimate - fixed.estimate) < 1e-12
+    assert row.h > 0 and row.b > 0 and row.robust_ci_low < row.robust_estimate < row.robust_ci_high
+    bws = taxi.tips_rd_bandwidth(spark, sf001).collect()[0]
+    assert abs(bws.h - row.h) < 1e-9

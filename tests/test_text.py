@@ -123,3 +123,35 @@ def test_topics_shape(spark, sf001):
         assert [r for r, _ in ranks] == list(range(1, 9))
         weights = [w for _, w in ranks]
         assert weights == sorted(weights, reverse=True)
+
+
+def test_topics_separate_planted_vocabularies(spark):
+    # Made-up documents over three disjoint vocabularies; each topic should be one of them.
+    vocab = [["tuna", "rice", "sauce", "poke", "salmon"], ["staff", "line", "wait", "counter", "cashier"],
+             ["price", "money", "deal", "cost", "budget"]]
+    docs = []
+    for i in range(90):
+        words = vocab[i % 3]
+        docs.append((i, [words[(i + j) % 5] for j in range(12)]))
+    df = spark.createDataFrame(docs, "review_id BIGINT, tokens ARRAY<STRING>")
+    topics = ops.topic_top_words(df, ops.vocabulary(df, min_df=2, max_df=0.95), top_n=5).collect()
+    groups = {}
+    for r in topics:
+        groups.setdefault(r.topic, set()).add(r.term)
+    assert sorted(map(sorted, groups.values())) == sorted(map(sorted, vocab))
+
+
+def test_whole_text_job(spark, sf001):
+    import os
+    import tempfile
+
+    out = tempfile.mkdtemp(prefix="fieldlens-text-job-")
+    rows = plans.review_text_mining(spark, sf001, out_dir=out)
+    scored, _ = plans.scored_reviews(spark, sf001)
+    assert rows.count() == scored.count()
+    for name in ("mean_sentiment", "sentiment_counts", "negative_reviews", "topics", "aspect_summary",
+                 "aspect_mentions_long"):
+        assert os.path.isdir(os.path.join(out, name)), name
+    got = {r.review_id: r for r in rows.collect()}
+    for r in scored.limit(50).collect():
+        assert got[r.review_id].compound == r.compound and got[r.review_id].clean_review == r.clean_review

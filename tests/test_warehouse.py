@@ -172,3 +172,32 @@ def test_warehouse_build_counts(spark, sf001):
     again = {r.table_name: r.row_count for r in warehouse.forum_warehouse_build(spark, sf001).collect()}
     assert got == again
     assert got["comments"] == warehouse.forum_comments_load(spark, sf001).count()
+
+
+def test_copy_into_loads_each_file_once(spark):
+    # Made-up landed extracts: two vote files (pipe-delimited) and one badge file.
+    folder = tempfile.mkdtemp(prefix="fieldlens-copy-")
+    with open(os.path.join(folder, "votes_1.csv"), "w", encoding="utf-8") as f:
+        f.write("Id|PostId|VoteTypeId|CreationDate\n1|10|2|2020-01-01\n2|10|12|2020-01-02\n")
+    db = warehouse.new_database(spark, "copy_test")
+    table = f"{db}.votes"
+    wh.create_table(spark, table, warehouse.SCHEMAS["votes"])
+    assert wh.copy_into(spark, table, folder, warehouse.SCHEMAS["votes"], fmt="pipe") == 1
+    assert wh.copy_into(spark, table, folder, warehouse.SCHEMAS["votes"], fmt="pipe") == 0
+    with open(os.path.join(folder, "votes_2.csv"), "w", encoding="utf-8") as f:
+        f.write("Id|PostId|VoteTypeId|CreationDate\n3|11|4|2020-02-01\n")
+    assert wh.copy_into(spark, table, folder, warehouse.SCHEMAS["votes"], fmt="pipe") == 1
+    assert spark.table(table).count() == 3
+    assert spark.table(table).where("vote_type_id = 12").count() == 1
+
+    bfolder = tempfile.mkdtemp(prefix="fieldlens-badges-")
+    with open(os.path.join(bfolder, "badges.csv"), "w", encoding="utf-8") as f:
+        f.write("Id,UserId,Name,Date,Class\n1,5,Teacher,2020-01-01 10:00:00,1\n2,,Student,2020-01-02 00:00:00,4\n"
+                "3,6,Critic,2020-01-03 00:00:00,\n")
+    btable = f"{db}.badges"
+    wh.create_table(spark, btable, warehouse.SCHEMAS["badges"])
+    from pyspark.sql.types import StringType, StructField, StructType
+    raw = StructType([StructField(f"_c{i}", StringType()) for i in range(5)])
+    wh.copy_into(spark, btable, bfolder, raw, transform=warehouse.badge_file_rows)
+    got = {r.badge_id: r["class"] for r in spark.table(btable).collect()}
+    assert got == {1: "Gold", 2: "Unknown", 3: "Unknown"}
