@@ -75,57 +75,59 @@ def _is_all_caps(t: Column) -> Column:
     return (t == F.upper(t)) & (t != F.lower(t))
 
 
-def with_compound_score(
-    df: DataFrame,
-    text_col: str,
+def _shift(arr: Column, d: int, fill: Column, n: Column) -> Column:
+    """``arr`` moved right by ``d`` places, the first ``d`` slots filled (same length)."""
+    return F.concat(
+        F.array_repeat(fill, F.least(F.lit(d), n)),
+        F.slice(arr, 1, F.greatest(n - F.lit(d), F.lit(0))),
+    )
+
+
+def _let(value: Column, body) -> Column:
+    """Evaluate ``value`` once per row and bind it to the lambda variable of ``body``.
+
+    ``transform`` over a one-element array is Spark SQL's let-binding: however the
+    optimizer inlines projections around it, the bound value is computed once.
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def compound_score(
+    text: Column,
     valence: Mapping[str, float],
     boosters: Mapping[str, float],
     negators: Sequence[str],
-    out_col: str = "compound",
-) -> DataFrame:
-    """Add the rule-based compound sentiment in [-1, 1], rounded to 4 places.
+) -> Column:
+    """Rule-based compound sentiment in [-1, 1], rounded to 4 places.
 
     Per token with valence v != 0: ALL-CAPS emphasis (only when some token is not
     all caps), boosters and negators among the three preceding tokens (applied
     nearest first), and the contrastive "but" weighting; then the sum is pushed away
     from zero by "!" and "?" emphasis and normalised by s / sqrt(s^2 + 15).
 
-    The token arrays are projected as columns first, so the per-token lambda reads
-    each row's arrays instead of re-deriving them for every token.
+    The token arrays are let-bound once per row, and the preceding tokens' booster
+    and negator values are shifted copies zipped element-wise, so every lambda reads
+    only bound variables and its own element: the work stays linear in the number
+    of tokens even when a filter on the result is pushed into the projection.
     """
-    raw = F.coalesce(F.col(text_col), F.lit(""))
+    raw = F.coalesce(text, F.lit(""))
     val_map = _literal_map(valence)
     boost_map = _literal_map(boosters)
-    staged = df.withColumn("_st_toks", sentiment_tokens(F.col(text_col))).withColumns({
-        "_st_bangs": count_char(raw, "!"),
-        "_st_quest": count_char(raw, "?"),
-    })
-    staged = staged.withColumn("_st_lows", F.transform("_st_toks", lambda t: F.lower(t)))
-    # Per-token lookups, done once per token rather than once per (token, distance).
-    staged = staged.withColumns({
-        "_st_val": F.transform("_st_lows", lambda w: F.coalesce(F.try_element_at(val_map, w), F.lit(0.0))),
-        "_st_boost": F.transform("_st_lows", lambda w: F.coalesce(F.try_element_at(boost_map, w), F.lit(0.0))),
-        "_st_neg": F.transform("_st_lows", lambda w: _in_set(w, negators)),
-        "_st_caps": F.transform("_st_toks", lambda t: _is_all_caps(t)),
-        "_st_but": F.array_position("_st_lows", "but"),  # 1-based, 0 when absent
-    })
-    staged = staged.withColumn("_st_mixed", F.exists("_st_caps", lambda c: ~c))
-    vals, boosts, negs, caps_flags = (F.col(c) for c in ("_st_val", "_st_boost", "_st_neg", "_st_caps"))
-    mixed_case, but_at = F.col("_st_mixed"), F.col("_st_but")
-    factors = F.array(*[F.lit(f) for f in DISTANCE_FACTORS])
-
-    def token_valence(v0: Column, i: Column) -> Column:
-        caps = F.when(F.get(caps_flags, i) & mixed_case, v0 + F.signum(v0) * F.lit(CAPS_BOOST)).otherwise(v0)
-
-        def step(acc: Column, d: Column) -> Column:
-            j = i - d
-            boosted = acc + F.signum(acc) * F.get(boosts, j) * F.element_at(factors, d)
-            negated = F.when(F.get(negs, j), boosted * F.lit(NEGATION_SCALAR)).otherwise(boosted)
-            return F.when(j >= 0, negated).otherwise(acc)
-
-        ctx = F.when(v0 == 0, F.lit(0.0)).otherwise(
-            F.aggregate(F.sequence(F.lit(1), F.lit(3)), caps, step)
-        )
+
+    def per_token(z: Column, mixed: Column, but_at: Column) -> Column:
+        v0 = z["v"]
+        caps = F.when(z["caps"] & mixed, v0 + F.signum(v0) * F.lit(CAPS_BOOST)).otherwise(v0)
+        context = F.array(*[
+            F.struct(z[f"b{d}"].alias("b"), z[f"n{d}"].alias("n"), F.lit(f).alias("f"))
+            for d, f in zip((1, 2, 3), DISTANCE_FACTORS)
+        ])
+
+        def step(acc: Column, e: Column) -> Column:
+            boosted = acc + F.signum(acc) * e["b"] * e["f"]
+            return F.when(e["n"], boosted * F.lit(NEGATION_SCALAR)).otherwise(boosted)
+
+        ctx = F.when(v0 == 0, F.lit(0.0)).otherwise(F.aggregate(context, caps, step))
+        i = z["i"]
         weight = (
             F.when(but_at == 0, F.lit(1.0))
             .when(i < but_at - 1, F.lit(BUT_BEFORE))
@@ -134,20 +136,59 @@ def with_compound_score(
         )
         return ctx * weight
 
-    staged = staged.withColumn(
-        "_st_sum", F.aggregate(F.transform(vals, token_valence), F.lit(0.0), lambda a, x: a + x)
-    )
-    s = F.col("_st_sum")
-    bangs = F.least(F.col("_st_bangs"), F.lit(EXCLAMATION_MAX)).cast("double") * F.lit(EXCLAMATION_STEP)
-    q = F.col("_st_quest")
+    def with_lookups(a: Column) -> Column:
+        n = a["n"]
+        shifted = []
+        for d in (1, 2, 3):
+            shifted.append(_shift(a["boost"], d, F.lit(0.0), n).alias(f"b{d}"))
+            shifted.append(_shift(a["neg"], d, F.lit(False), n).alias(f"n{d}"))
+        zipped = F.arrays_zip(a["val"].alias("v"), a["caps"].alias("caps"), a["idx"].alias("i"), *shifted)
+        vals = F.transform(zipped, lambda z: per_token(z, a["mixed"], a["but"]))
+        return F.aggregate(vals, F.lit(0.0), lambda acc, x: acc + x)
+
+    def with_tokens(toks: Column) -> Column:
+        lows = F.transform(toks, lambda t: F.lower(t))
+        caps = F.transform(toks, lambda t: _is_all_caps(t))
+        base = F.struct(lows.alias("lows"), caps.alias("caps"))
+        return _let(base, lambda b: _let(
+            F.struct(
+                F.transform(b["lows"], lambda w: F.coalesce(F.try_element_at(val_map, w), F.lit(0.0))).alias("val"),
+                F.transform(b["lows"], lambda w: F.coalesce(F.try_element_at(boost_map, w), F.lit(0.0))).alias("boost"),
+                F.transform(b["lows"], lambda w: _in_set(w, negators)).alias("neg"),
+                F.transform(b["lows"], lambda w, i: i).alias("idx"),
+                b["caps"].alias("caps"),
+                F.size(b["lows"]).alias("n"),
+                F.exists(b["caps"], lambda c: ~c).alias("mixed"),
+                F.array_position(b["lows"], "but").cast("int").alias("but"),  # 1-based, 0 if none
+            ),
+            with_lookups,
+        ))
+
+    s = _let(sentiment_tokens(text), with_tokens)
+    bangs = F.least(count_char(raw, "!"), F.lit(EXCLAMATION_MAX)).cast("double") * F.lit(EXCLAMATION_STEP)
+    q = count_char(raw, "?")
     quest = (
         F.when(q > 3, F.lit(QUESTION_MANY))
         .when(q >= 2, q.cast("double") * F.lit(QUESTION_STEP))
         .otherwise(F.lit(0.0))
     )
-    emphasised = F.when(s == 0, F.lit(0.0)).otherwise(s + F.signum(s) * (bangs + quest))
-    score = F.round(emphasised / F.sqrt(emphasised * emphasised + F.lit(NORMALISING_ALPHA)), 4)
-    return staged.withColumn(out_col, score).drop(*[c for c in staged.columns if c.startswith("_st_")])
+    return _let(s, lambda sv: F.round(
+        _let(F.when(sv == 0, F.lit(0.0)).otherwise(sv + F.signum(sv) * (bangs + quest)),
+             lambda e: e / F.sqrt(e * e + F.lit(NORMALISING_ALPHA))),
+        4,
+    ))
+
+
+def with_compound_score(
+    df: DataFrame,
+    text_col: str,
+    valence: Mapping[str, float],
+    boosters: Mapping[str, float],
+    negators: Sequence[str],
+    out_col: str = "compound",
+) -> DataFrame:
+    """Add ``compound_score`` of ``text_col`` as ``out_col``."""
+    return df.withColumn(out_col, compound_score(F.col(text_col), valence, boosters, negators))
 
 
 def sentiment_category(score: Column, band: float = NEUTRAL_BAND) -> Column:
