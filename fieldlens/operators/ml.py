@@ -60,10 +60,16 @@ def assemble(df: DataFrame, features: Sequence[str], out: str = "features") -> D
 
 
 def random_forest(label: str, seed: int = 1) -> RandomForestClassifier:
-    """100 fully grown trees (the deepest MLlib allows), sqrt(features) per split."""
+    """100 fully grown trees (the deepest MLlib allows), sqrt(features) per split.
+
+    Deep trees train level by level; caching each row's node id (checkpointed every
+    10 levels) avoids re-walking every tree from the root on each level, and a larger
+    statistics budget lets more nodes split per pass over the data.
+    """
     return RandomForestClassifier(
         labelCol=label, featuresCol="features", numTrees=100, maxDepth=30,
-        featureSubsetStrategy="sqrt", minInstancesPerNode=1, seed=seed, maxBins=64,
+        featureSubsetStrategy="sqrt", minInstancesPerNode=1, seed=seed, maxBins=32,
+        cacheNodeIds=True, maxMemoryInMB=1024, checkpointInterval=10,
     )
 
 
@@ -71,7 +77,7 @@ def gradient_boosting(label: str, seed: int = 1) -> GBTClassifier:
     """100 boosting stages of depth-3 trees, learning rate 0.1, log-loss."""
     return GBTClassifier(
         labelCol=label, featuresCol="features", maxIter=100, maxDepth=3, stepSize=0.1,
-        lossType="logistic", seed=seed, maxBins=64,
+        lossType="logistic", seed=seed, maxBins=32, cacheNodeIds=True, checkpointInterval=10,
     )
 
 
