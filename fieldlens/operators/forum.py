@@ -216,3 +216,36 @@ def with_years_of_activity(users: DataFrame) -> DataFrame:
 def long_tenure_users(migrated_users: DataFrame, min_years: int = 7) -> DataFrame:
     """Post-migration check: users whose years_of_activity reaches ``min_years``."""
     return migrated_users.where(F.col("years_of_activity") >= min_years)
+
+
+def tag_usage(posts: DataFrame, tags: DataFrame) -> DataFrame:
+    """Questions carrying each tag (parsed from '<a><b>' tag strings) against the
+    tag's published count; tags nobody used show 0, unknown tags are left out."""
+    used = (
+        _questions(posts)
+        .select(F.explode(F.array_distinct(F.regexp_extract_all(F.col("tags"), F.lit("<([^>]+)>"), 1))).alias("tag_name"))
+        .groupBy("tag_name")
+        .agg(F.count(F.lit(1)).alias("questions"))
+    )
+    return tags.select("tag_name", F.col("count").alias("published_count")).join(used, "tag_name", "left").select(
+        "tag_name",
+        F.coalesce(F.col("questions"), F.lit(0)).cast("bigint").alias("questions"),
+        F.col("published_count").cast("bigint").alias("published_count"),
+        (F.col("published_count") - F.coalesce(F.col("questions"), F.lit(0))).cast("bigint").alias("difference"),
+    )
+
+
+def answer_latency_by_year(posts: DataFrame) -> DataFrame:
+    """Per year of asking: questions whose accepted answer exists, and the mean and
+    maximum hours from question to that answer."""
+    q = _questions(posts).where(F.col("accepted_answer_id").isNotNull()).select(
+        F.col("accepted_answer_id").alias("answer_id"), F.col("creation_date").alias("asked")
+    )
+    a = posts.select(F.col("post_id").alias("answer_id"), F.col("creation_date").alias("answered"))
+    hours = (F.unix_micros(F.col("answered").cast("timestamp")) - F.unix_micros(F.col("asked").cast("timestamp"))) / 3.6e9
+    joined = q.join(a, "answer_id").where(F.col("asked").isNotNull() & F.col("answered").isNotNull())
+    return joined.groupBy(calendar_year(F.col("asked")).alias("year")).agg(
+        F.count(F.lit(1)).alias("answered_questions"),
+        F.avg(hours).alias("mean_hours"),
+        F.max(hours).alias("max_hours"),
+    )

@@ -110,3 +110,36 @@ def local_linear_fixed(collapsed: DataFrame, h: float = 5.0) -> DataFrame:
         intercept("l").alias("intercept_left"),
         intercept("r").alias("intercept_right"),
     ).withColumn("estimate", F.col("intercept_right") - F.col("intercept_left"))
+
+
+def placebo_cutoffs(collapsed: DataFrame, shifts: tuple[float, ...], h: float = 5.0) -> DataFrame:
+    """Fixed-bandwidth local linear jump at the true cutoff (shift 0) and at placebo
+    cutoffs ``shift`` away from it, in one aggregation over all cutoffs.
+
+    A side with fewer than two distinct margins inside the bandwidth gives NULL.
+    """
+    pts = collapsed.where(F.col("tip_pct").isNotNull()).select(
+        F.explode(F.array(*[F.lit(float(s)) for s in shifts])).alias("shift"), "margin", "tip_pct"
+    )
+    x = F.col("margin") - F.col("shift")
+    w = triangular_weight(x, h)
+    pts = pts.select("shift", x.alias("x"), F.col("tip_pct").alias("y"), w.alias("w")).where("w > 0")
+    sums = pts.groupBy("shift", (F.col("x") >= 0).alias("right")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_distinct("x").alias("d"),
+        F.sum("w").alias("s0"), F.sum(F.col("w") * F.col("x")).alias("s1"),
+        F.sum(F.col("w") * F.col("x") * F.col("x")).alias("s2"),
+        F.sum(F.col("w") * F.col("y")).alias("t0"), F.sum(F.col("w") * F.col("x") * F.col("y")).alias("t1"),
+    )
+    a = F.when(F.col("d") >= 2, (F.col("s2") * F.col("t0") - F.col("s1") * F.col("t1"))
+               / (F.col("s0") * F.col("s2") - F.col("s1") * F.col("s1")))
+    per_side = sums.select("shift", "right", "n", a.alias("a"))
+    left = per_side.where(~F.col("right")).select("shift", F.col("n").alias("n_left"), F.col("a").alias("intercept_left"))
+    right = per_side.where(F.col("right")).select("shift", F.col("n").alias("n_right"), F.col("a").alias("intercept_right"))
+    return left.join(right, "shift", "full").select(
+        F.col("shift").alias("offset"),
+        F.coalesce(F.col("n_left"), F.lit(0)).cast("bigint").alias("n_left"),
+        F.coalesce(F.col("n_right"), F.lit(0)).cast("bigint").alias("n_right"),
+        "intercept_left", "intercept_right",
+        (F.col("intercept_right") - F.col("intercept_left")).alias("estimate"),
+    )

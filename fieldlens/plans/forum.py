@@ -237,3 +237,33 @@ COMMENT_FILE_LISTING_SQL = """
 SELECT batch_id, file_name, arrived_at, octet_length(encode(payload))::BIGINT AS bytes
 FROM forum_comment_batches
 """
+
+
+def tag_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.tag_usage(_t(spark, tables_dir, "forum_posts"), _t(spark, tables_dir, "forum_tags"))
+
+
+TAG_USAGE_SQL = """
+WITH used AS (
+  SELECT tag_name, count(*) AS questions FROM (
+    SELECT DISTINCT post_id, unnest(regexp_extract_all(tags, '<([^>]+)>', 1)) AS tag_name
+    FROM forum_posts WHERE post_type_id = 1)
+  GROUP BY tag_name)
+SELECT t.tag_name, coalesce(u.questions, 0)::BIGINT AS questions, t.count::BIGINT AS published_count,
+       (t.count - coalesce(u.questions, 0))::BIGINT AS difference
+FROM forum_tags t LEFT JOIN used u ON t.tag_name = u.tag_name
+"""
+
+
+def answer_latency_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.answer_latency_by_year(_t(spark, tables_dir, "forum_posts"))
+
+
+ANSWER_LATENCY_BY_YEAR_SQL = """
+SELECT year(q.creation_date)::BIGINT AS year, count(*)::BIGINT AS answered_questions,
+       avg(epoch_us(a.creation_date) - epoch_us(q.creation_date)) / 3.6e9 AS mean_hours,
+       max(epoch_us(a.creation_date) - epoch_us(q.creation_date)) / 3.6e9 AS max_hours
+FROM forum_posts q JOIN forum_posts a ON q.accepted_answer_id = a.post_id
+WHERE q.post_type_id = 1 AND q.creation_date IS NOT NULL AND a.creation_date IS NOT NULL
+GROUP BY 1
+"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fieldlens.operators import rd, rd_robust
 from fieldlens.session import new_run_dir
@@ -146,3 +147,28 @@ def taxi_tip_rd_study(spark: SparkSession, tables_dir: str, out_dir: str | None
         "robust_ci_high DOUBLE, fixed_h5_estimate DOUBLE, n_h_left BIGINT, n_h_right BIGINT, "
         "rides_bin_below_cutoff BIGINT, rides_bin_at_cutoff BIGINT",
     )
+
+
+PLACEBO_OFFSETS = (-5.0, -2.5, 0.0, 2.5, 5.0)
+
+
+def tips_rd_placebo_cutoffs(spark: SparkSession, tables_dir: str, h: float = 5.0) -> DataFrame:
+    """The fixed-bandwidth jump at fares of 10, 12.5, 15 (the real cutoff), 17.5 and 20."""
+    out = rd.placebo_cutoffs(rd.collapse(_prepared(spark, tables_dir)), PLACEBO_OFFSETS, h)
+    return out.select(
+        (F.col("offset") + F.lit(CUTOFF)).alias("cutoff"), "n_left", "n_right",
+        "intercept_left", "intercept_right", "estimate",
+    )
+
+
+TIPS_RD_PLACEBO_CUTOFFS_SQL = f"""
+WITH p AS (SELECT margin, tip_pct FROM ({TIPS_RD_COLLAPSE_SQL}) WHERE tip_pct IS NOT NULL),
+q AS (SELECT o.off, margin - o.off AS x, tip_pct AS y, greatest(0, 1 - abs(margin - o.off) / 5.0) AS w
+      FROM p CROSS JOIN (VALUES (-5.0::DOUBLE), (-2.5), (0.0), (2.5), (5.0)) o(off)),
+s AS (SELECT off, x >= 0 AS r, count(*) AS n, count(DISTINCT x) AS d, sum(w) AS s0, sum(w * x) AS s1,
+             sum(w * x * x) AS s2, sum(w * y) AS t0, sum(w * x * y) AS t1 FROM q WHERE w > 0 GROUP BY 1, 2),
+i AS (SELECT off, r, n, CASE WHEN d >= 2 THEN (s2 * t0 - s1 * t1) / (s0 * s2 - s1 * s1) END AS a FROM s)
+SELECT l.off + 15 AS cutoff, l.n::BIGINT AS n_left, rr.n::BIGINT AS n_right, l.a AS intercept_left,
+       rr.a AS intercept_right, rr.a - l.a AS estimate
+FROM i l JOIN i rr ON l.off = rr.off AND NOT l.r AND rr.r
+"""

@@ -41,7 +41,7 @@ def test_descending_row_numbers(spark):
 def test_histogram_edges_and_empty_bins(spark):
     vals = [-15.0, -15.0 + 45 / 61, 0.0, 29.999, 30.0, 30.5, None, -20.0]
     df = spark.createDataFrame([(v,) for v in vals], "x DOUBLE")
-    h = {r.bin: r.count for r in histogram(df, "x", -15.0, 30.0, 61).collect()}
+    h = {r["bin"]: r["count"] for r in histogram(df, "x", -15.0, 30.0, 61).collect()}
     want, _ = np.histogram([v for v in vals if v is not None], bins=61, range=(-15, 30))
     assert [h[i] for i in range(61)] == list(want)
 
