@@ -135,8 +135,10 @@ def roc_points(scored: DataFrame, label: str, score_col: str = "score", group: s
         F.col(group).alias("_g"), (F.col("i") - 1).alias("_i"),
         F.col("pos").alias("next_pos"), F.col("neg").alias("next_neg"),
     )
+    # One totals row per group (models or features, a handful): broadcast it so the
+    # rows of one group are not all hashed to a single task.
     joined = idx.join(nxt, (F.col(group) == F.col("_g")) & (F.col("i") == F.col("_i")), "left").join(
-        totals, group
+        F.broadcast(totals), group
     )
     collinear = F.col("next_pos").isNotNull() & (
         F.col("neg") * F.col("next_pos") == F.col("pos") * F.col("next_neg")
