@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldlens.operators import stats
-from fieldlens.operators.relational import global_row_number
+from fieldlens.operators.relational import global_row_number, materialize
 
 NN_MATCHES = 3
 PILOT_CONSTANT = 2.576  # triangular kernel
@@ -62,9 +62,7 @@ def neighbourhoods(points: DataFrame) -> DataFrame:
         flat = F.flatten(F.array(*picks))
         return F.transform(flat, lambda n: F.struct(n["nx"].alias("x"), n["ny"].alias("y")))
 
-    return full.select("side", "x", "y", ordered(-1).alias("left_nb"), ordered(1).alias("right_nb")).checkpoint(
-        eager=True
-    )
+    return materialize(full.select("side", "x", "y", ordered(-1).alias("left_nb"), ordered(1).alias("right_nb")))
 
 
 def with_nn_residuals(nbh: DataFrame, h: float) -> DataFrame:

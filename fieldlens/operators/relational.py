@@ -56,6 +56,21 @@ def spread_over_cores(df: DataFrame) -> DataFrame:
     return df
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to reliable checkpoint storage and continue from the written copy.
+
+    Cuts the lineage (a lost executor recomputes from the checkpoint, not from the
+    sources) and lets several downstream jobs read the result once computed. The
+    input is persisted while the checkpoint is written so it is computed only once.
+    """
+    ensure_checkpointing(df.sparkSession)
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
+
+
 def safe_pct(numerator: Column, denominator: Column) -> Column:
     """100 * numerator / denominator as DOUBLE, NULL when the denominator is 0 or NULL."""
     return F.try_divide(numerator.cast("double") * F.lit(100.0), denominator.cast("double"))
@@ -77,14 +92,9 @@ def running_totals(
     that slice totals and slice windows agree, and it cuts the lineage.
     """
     spark = df.sparkSession
-    ensure_checkpointing(spark)
     n = slices or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
     sort_keys = _as_cols(partition_by) + list(order_by)
-    sliced = df.repartitionByRange(n, *sort_keys).withColumn("_slice", F.spark_partition_id())
-    # Persist first so that writing the checkpoint does not recompute the input.
-    sliced.persist(StorageLevel.MEMORY_AND_DISK)
-    ranged = sliced.checkpoint(eager=True)
-    sliced.unpersist()
+    ranged = materialize(df.repartitionByRange(n, *sort_keys).withColumn("_slice", F.spark_partition_id()))
     totals = ranged.groupBy("_slice", *partition_by).agg(
         *[F.sum(c).alias(f"_tot_{c}") for c in sums]
     )

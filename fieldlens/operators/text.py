@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldlens.functions import text as tx
-from fieldlens.operators.relational import crosstab, global_row_number, melt, spread_over_cores
+from fieldlens.operators.relational import crosstab, global_row_number, materialize, melt, spread_over_cores
 
 # The three business aspects, in report order.
 ASPECT_LABELS = ("Service / Logistics", "Food Quality / Menu", "Value / Price")
@@ -177,7 +177,8 @@ def restaurant_negative_reviews(scored: DataFrame, restaurant: str = "Aloha Bowl
     """Numbered raw text of one restaurant's Negative reviews, in review_id order."""
     neg = scored.where(
         (F.col("restaurant") == F.lit(restaurant)) & (F.col("category") == "Negative")
-    ).select("review_id", "review").checkpoint(eager=True)
+    ).select("review_id", "review")
+    neg = materialize(neg)
     numbered = global_row_number(neg, [F.col("review_id")], name="complaint_number")
     return numbered.select("complaint_number", "review_id", "review")
 

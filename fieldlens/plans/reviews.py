@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldlens.operators import text as ops
+from fieldlens.operators.relational import materialize
 from fieldlens.session import new_run_dir
 from fieldlens.sources.tables import read_table
 
@@ -68,7 +69,7 @@ def positive_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Positive reviews' clean tokens, materialised once (checkpoint) because the
     vocabulary, the term counts and the topic model each read them."""
     scored, _ = scored_reviews(spark, tables_dir)
-    return ops.positive_documents(scored).checkpoint(eager=True)
+    return materialize(ops.positive_documents(scored))
 
 
 def positive_review_term_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
