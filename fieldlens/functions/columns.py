@@ -63,8 +63,3 @@ def safe_log(x: Column) -> Column:
 def safe_ratio(num: Column, den: Column) -> Column:
     """num / den as DOUBLE, NULL when den is 0 or either side is NULL."""
     return F.try_divide(num.cast("double"), den.cast("double"))
-
-
-def signum0(x: Column) -> Column:
-    """-1, 0 or 1 as DOUBLE."""
-    return F.signum(x)

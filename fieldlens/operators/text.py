@@ -8,7 +8,6 @@ term matrix and topic model work on the Positive reviews only.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.ml.clustering import LDA
@@ -256,5 +255,16 @@ def topic_top_words(
     return exploded.join(vocab_df, "term_index").select("topic", "rank", "term", "weight")
 
 
-def aspect_warning(lists: WordLists) -> Sequence[str]:
-    return sorted(lists.stopword_keyword_overlap())
+def sentiment_by_aspect(scored: DataFrame, lists: WordLists) -> DataFrame:
+    """Per restaurant and aspect: reviews mentioning the aspect at least once and their
+    mean compound sentiment (long form; aspects never mentioned are absent)."""
+    cols = [aspect_column(a) for a in lists.aspect_labels]
+    long = _named(scored).select(
+        "restaurant", "compound",
+        F.explode(F.array(*[F.struct(F.lit(a).alias("aspect"), F.col(c).alias("mentions"))
+                            for a, c in zip(lists.aspect_labels, cols)])).alias("m"),
+    ).where(F.col("m.mentions") > 0)
+    return long.groupBy("restaurant", F.col("m.aspect").alias("aspect")).agg(
+        F.count(F.lit(1)).alias("mentioning_reviews"),
+        F.avg("compound").alias("mean_compound"),
+    )

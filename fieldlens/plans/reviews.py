@@ -65,6 +65,11 @@ def restaurant_negative_reviews(
     return ops.restaurant_negative_reviews(scored, restaurant)
 
 
+def restaurant_sentiment_by_aspect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    scored, lists = scored_reviews(spark, tables_dir)
+    return ops.sentiment_by_aspect(scored, lists)
+
+
 def positive_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Positive reviews' clean tokens, materialised once (checkpoint) because the
     vocabulary, the term counts and the topic model each read them."""
@@ -90,8 +95,9 @@ def review_text_mining(
     Scores every review once and writes that table; every summary is then derived
     from the written table, so the text work is not repeated per output. Outputs
     (Parquet, under ``out_dir``): reviews, mean_sentiment, sentiment_counts,
-    negative_reviews, topics (skipped when no review is Positive), aspect_summary
-    and aspect_mentions_long. Returns the per-review table.
+    negative_reviews, topics (skipped when no review is Positive), aspect_summary,
+    aspect_mentions_long and keywords_removed_as_stopwords (aspect keywords that
+    cleaning drops, so they can never count). Returns the per-review table.
     """
     out = out_dir or new_run_dir(spark, "review_text_mining")
     scored, lists = scored_reviews(spark, tables_dir)
@@ -112,6 +118,10 @@ def review_text_mining(
         "overwrite"
     ).parquet(f"{out}/aspect_mentions_long")
 
+    overlap = sorted(lists.stopword_keyword_overlap())
+    spark.createDataFrame([(k,) for k in overlap], "keyword STRING").write.mode("overwrite").parquet(
+        f"{out}/keywords_removed_as_stopwords"
+    )
     aspect_cols = [ops.aspect_column(a) for a in lists.aspect_labels]
     return kept.select(
         "review_id", "restaurant", "compound", "category", "clean_review",

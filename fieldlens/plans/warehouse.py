@@ -148,6 +148,17 @@ def forum_comments_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.table(load_comments(spark, db, read_table(spark, tables_dir, "forum_comment_batches")))
 
 
+def forum_comment_activity_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Comments per calendar year of writing, from the loaded comment files: how many,
+    on how many distinct posts, and their mean score."""
+    comments = forum_comments_load(spark, tables_dir).where(F.col("creation_date").isNotNull())
+    return comments.groupBy(F.year("creation_date").cast("bigint").alias("year")).agg(
+        F.count(F.lit(1)).alias("comments"),
+        F.count_distinct("post_id").alias("commented_posts"),
+        F.avg("score").alias("mean_score"),
+    )
+
+
 def forum_comments_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the comment-batch table through the exactly-once ingest and return the
     typed comments it committed."""
