@@ -1,6 +1,6 @@
 """Forum KPI queries over the input tables.
 
-Each query has a reference SQL text (DuckDB dialect, input tables registered as views
+Each query has an SQL oracle text (DuckDB dialect, input tables registered as views
 under their own names) stating the same result; the tests compare the two.
 """
 

@@ -1,4 +1,4 @@
-"""Added domain queries against their reference SQL, on the regular and odd tables."""
+"""Added domain queries against their SQL oracles, on the regular and odd tables."""
 
 from __future__ import annotations
 
@@ -17,7 +17,7 @@ CASES = [
 
 @pytest.mark.parametrize("which", ["sf001", "odd_dir"])
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, request, which, query, sql):
+def test_matches_sql_oracle(spark, request, which, query, sql):
     tables_dir = request.getfixturevalue(which)
     assert_same(query(spark, tables_dir), duck(tables_dir), sql)
 

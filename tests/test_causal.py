@@ -28,7 +28,7 @@ SQL_CASES = [
 
 @pytest.mark.parametrize("which", ["sf001", "odd_dir"])
 @pytest.mark.parametrize("query,sql", SQL_CASES, ids=[c[0].__name__ for c in SQL_CASES])
-def test_matches_reference_sql(spark, request, which, query, sql):
+def test_matches_sql_oracle(spark, request, which, query, sql):
     tables_dir = request.getfixturevalue(which)
     assert_same(query(spark, tables_dir), duck(tables_dir), sql)
 

@@ -1,4 +1,4 @@
-"""Forum KPIs against their reference SQL, on the regular and the odd tables."""
+"""Forum KPIs against their SQL oracles, on the regular and the odd tables."""
 
 from __future__ import annotations
 
@@ -30,7 +30,7 @@ CASES = [
 
 @pytest.mark.parametrize("which", ["sf001", "odd_dir"])
 @pytest.mark.parametrize("query,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, request, which, query, sql, ordered):
+def test_matches_sql_oracle(spark, request, which, query, sql, ordered):
     tables_dir = request.getfixturevalue(which)
     assert_same(query(spark, tables_dir), duck(tables_dir), sql, ordered=ordered)
 

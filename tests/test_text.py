@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fieldlens.operators import text as ops
 from fieldlens.plans import reviews as plans
 from fieldlens.sources.tables import read_table
-from tests import text_reference as ref
+from tests import text_oracle as ref
 
 # Made-up reviews for the test, covering each scoring and cleaning rule.
 EDGE_REVIEWS = [
@@ -61,7 +61,7 @@ def test_edge_reviews(spark, lists):
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd_dir"])
-def test_tables_match_reference(spark, request, which, lists):
+def test_tables_match_python_rules(spark, request, which, lists):
     tables_dir = request.getfixturevalue(which)
     scored, used = plans.scored_reviews(spark, tables_dir)
     _check(scored, used)

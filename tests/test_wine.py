@@ -1,4 +1,4 @@
-"""Wine split, models and ROC metrics: exact laws, brute-force pair counts, reference SQL."""
+"""Wine split, models and ROC metrics: exact laws, brute-force pair counts, SQL oracle."""
 
 from __future__ import annotations
 
