@@ -195,8 +195,14 @@ FORUM_LONG_TENURE_USERS_SQL = f"SELECT * FROM ({FORUM_USERS_TENURE_MIGRATION_SQL
 
 def forum_warehouse_build(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
     """Whole warehouse job: typed tables, decoded badges, comments, tenure migration
-    and one table per KPI. Returns (table_name, row_count) of the seven core tables."""
-    db = new_database(spark, "forum_warehouse", location)
+    and one table per KPI. Returns (table_name, row_count) of the seven core tables.
+
+    Each build gets its own database in a new folder (under ``location`` when given),
+    so a rebuild over the same inputs yields the same tables and counts without
+    touching an earlier build.
+    """
+    folder = f"{location.rstrip('/')}/{unique_name('build')}" if location else None
+    db = new_database(spark, "forum_warehouse", folder)
     for name, source in SOURCES.items():
         load_forum_table(spark, db, name, read_table(spark, tables_dir, source))
     load_comments(spark, db, read_table(spark, tables_dir, "forum_comment_batches"))

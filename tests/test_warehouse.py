@@ -201,3 +201,10 @@ def test_copy_into_loads_each_file_once(spark):
     wh.copy_into(spark, btable, bfolder, raw, transform=warehouse.badge_file_rows)
     got = {r.badge_id: r["class"] for r in spark.table(btable).collect()}
     assert got == {1: "Gold", 2: "Unknown", 3: "Unknown"}
+
+
+def test_rebuild_into_same_location(spark, sf0001):
+    where = tempfile.mkdtemp(prefix="fieldlens-wh-")
+    first = {r.table_name: r.row_count for r in warehouse.forum_warehouse_build(spark, sf0001, where).collect()}
+    second = {r.table_name: r.row_count for r in warehouse.forum_warehouse_build(spark, sf0001, where).collect()}
+    assert first == second and len(os.listdir(where)) == 2
