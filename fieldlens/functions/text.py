@@ -41,15 +41,54 @@ NOUN_SUFFIX_RULES = (
 )
 
 
-def _literal_map(mapping: Mapping[str, object]) -> Column:
+# Literal maps are searched key by key; above this size lookups go through hash buckets.
+SMALL_MAP = 64
+BUCKET_SIZE = 16
+
+
+def _map_type(mapping: Mapping[str, object]) -> str:
+    values = list(mapping.values())
+    return "map<string,string>" if values and isinstance(values[0], str) else "map<string,double>"
+
+
+def _literal_map(mapping: Mapping[str, object], empty_type: str = "map<string,double>") -> Column:
     if not mapping:
-        return F.create_map().cast("map<string,double>")
+        return F.create_map().cast(empty_type)
     keys = list(mapping)
     return F.map_from_arrays(
         F.array(*[F.lit(k) for k in keys]), F.array(*[F.lit(mapping[k]) for k in keys])
     )
 
 
+def _bucket_of(key: Column, buckets: int) -> Column:
+    return F.pmod(F.hash(key), F.lit(buckets))
+
+
+def literal_lookup(mapping: Mapping[str, object]):
+    """A function key -> value Column for a fixed mapping embedded in the plan.
+
+    Spark searches a map's keys one by one, so a large mapping is split into hash
+    buckets (assigned with Spark's own ``hash`` so both sides agree); a lookup picks
+    its bucket by position and searches only that bucket's few keys.
+    """
+    if len(mapping) <= SMALL_MAP:
+        small = _literal_map(mapping)
+        return lambda key: F.try_element_at(small, key)
+    from pyspark.sql import SparkSession
+
+    spark = SparkSession.getActiveSession()
+    buckets = 1 << max(1, (len(mapping) // BUCKET_SIZE - 1).bit_length())
+    rows = spark.createDataFrame([(k,) for k in mapping], "k STRING").select(
+        "k", _bucket_of(F.col("k"), buckets).alias("b")
+    ).collect()
+    grouped: dict[int, dict] = {b: {} for b in range(buckets)}
+    for r in rows:
+        grouped[r["b"]][r["k"]] = mapping[r["k"]]
+    typ = _map_type(mapping)
+    maps = F.array(*[_literal_map(grouped[b], typ) for b in range(buckets)])
+    return lambda key: F.try_element_at(F.element_at(maps, _bucket_of(key, buckets) + 1), key)
+
+
 def _in_set(x: Column, words: Sequence[str]) -> Column:
     # A long IN list becomes a hashed set lookup in the optimizer.
     if not words:
@@ -111,8 +150,8 @@ def compound_score(
     of tokens even when a filter on the result is pushed into the projection.
     """
     raw = F.coalesce(text, F.lit(""))
-    val_map = _literal_map(valence)
-    boost_map = _literal_map(boosters)
+    val_of = literal_lookup(valence)
+    boost_of = literal_lookup(boosters)
 
     def per_token(z: Column, mixed: Column, but_at: Column) -> Column:
         v0 = z["v"]
@@ -152,8 +191,8 @@ def compound_score(
         base = F.struct(lows.alias("lows"), caps.alias("caps"))
         return _let(base, lambda b: _let(
             F.struct(
-                F.transform(b["lows"], lambda w: F.coalesce(F.try_element_at(val_map, w), F.lit(0.0))).alias("val"),
-                F.transform(b["lows"], lambda w: F.coalesce(F.try_element_at(boost_map, w), F.lit(0.0))).alias("boost"),
+                F.transform(b["lows"], lambda w: F.coalesce(val_of(w), F.lit(0.0))).alias("val"),
+                F.transform(b["lows"], lambda w: F.coalesce(boost_of(w), F.lit(0.0))).alias("boost"),
                 F.transform(b["lows"], lambda w: _in_set(w, negators)).alias("neg"),
                 F.transform(b["lows"], lambda w, i: i).alias("idx"),
                 b["caps"].alias("caps"),
@@ -231,7 +270,7 @@ def lemmatize_token(
         F.lit(None).cast("string"),
         lambda acc, c: F.when(acc.isNull() | (F.length(c) < F.length(acc)), c).otherwise(acc),
     )
-    exc = F.try_element_at(_literal_map(exceptions), t) if exceptions else F.lit(None).cast("string")
+    exc = literal_lookup(exceptions)(t) if exceptions else F.lit(None).cast("string")
     return F.coalesce(exc, best, t)
 
 

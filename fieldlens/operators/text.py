@@ -23,8 +23,9 @@ ASPECT_LABELS = ("Service / Logistics", "Food Quality / Menu", "Value / Price")
 CATEGORIES = ("Negative", "Neutral", "Positive")
 
 # Word lists are a fixed-size dimension table that travels inside the plan as literal
-# sets and maps. Anything larger than this is refused rather than shipped to every task.
-MAX_WORD_LIST_ROWS = 200_000
+# sets and hash-bucketed maps. Anything larger than this is refused rather than
+# shipped to every task.
+MAX_WORD_LIST_ROWS = 50_000
 # Largest vocabulary broadcast to every task when attaching term indexes.
 MAX_BROADCAST_VOCABULARY = 2_000_000
 

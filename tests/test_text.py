@@ -155,3 +155,15 @@ def test_whole_text_job(spark, sf001):
     got = {r.review_id: r for r in rows.collect()}
     for r in scored.limit(50).collect():
         assert got[r.review_id].compound == r.compound and got[r.review_id].clean_review == r.clean_review
+
+
+def test_bucketed_lookup_matches_plain_map(spark):
+    from fieldlens.functions.text import literal_lookup
+
+    big = {f"w{i}": float(i) for i in range(500)}
+    look = literal_lookup(big)
+    df = spark.createDataFrame([("w0",), ("w499",), ("w250",), ("nope",), (None,)], "k STRING")
+    got = {r.k: r.v for r in df.select("k", look(F.col("k")).alias("v")).collect()}
+    assert got == {"w0": 0.0, "w499": 499.0, "w250": 250.0, "nope": None, None: None}
+    names = literal_lookup({f"x{i}": f"y{i}" for i in range(100)})
+    assert spark.createDataFrame([("x7",)], "k STRING").select(names(F.col("k"))).first()[0] == "y7"
