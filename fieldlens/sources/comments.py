@@ -21,17 +21,27 @@ COMMENT_FIELDS = (
 )
 
 
+# Largest number of superseded deliveries sent to every task as a broadcast set.
+MAX_BROADCAST_REDELIVERIES = 5_000_000
+
+
 def first_delivery_per_file(batches: DataFrame) -> DataFrame:
     """One row per file name: its earliest delivery (lowest batch id).
 
-    Partial aggregation keeps one candidate per file name and task before the
-    shuffle, so redeliveries cost little.
+    Only the narrow (file_name, batch_id) columns are shuffled to find the later
+    deliveries of repeated names; those batch ids (a small share of all files) are
+    then removed with a broadcast anti-join, so payloads never move. Above the
+    broadcast bound the same anti-join runs as a shuffle join.
     """
-    return batches.groupBy("file_name").agg(
-        F.min("batch_id").alias("batch_id"),
-        F.min_by("arrived_at", "batch_id").alias("arrived_at"),
-        F.min_by("payload", "batch_id").alias("payload"),
+    keys = batches.select("file_name", "batch_id")
+    repeated = (
+        keys.groupBy("file_name")
+        .agg(F.min("batch_id").alias("first_id"), F.count(F.lit(1)).alias("n"))
+        .where(F.col("n") > 1)
     )
+    later = keys.join(repeated, "file_name").where(F.col("batch_id") != F.col("first_id")).select("batch_id")
+    side = F.broadcast(later) if later.count() <= MAX_BROADCAST_REDELIVERIES else later
+    return batches.join(side, "batch_id", "left_anti").select("batch_id", "file_name", "arrived_at", "payload")
 
 
 def parse_payloads(files: DataFrame) -> DataFrame:
