@@ -167,3 +167,24 @@ def test_bucketed_lookup_matches_plain_map(spark):
     assert got == {"w0": 0.0, "w499": 499.0, "w250": 250.0, "nope": None, None: None}
     names = literal_lookup({f"x{i}": f"y{i}" for i in range(100)})
     assert spark.createDataFrame([("x7",)], "k STRING").select(names(F.col("k"))).first()[0] == "y7"
+
+
+def test_random_reviews_match_python_rules(spark, lists):
+    import random
+
+    # Made-up reviews stitched from list words, emphasis and junk, for the test.
+    rng = random.Random(11)
+    words = (list(lists.valence)[:30] + list(lists.boosters) + list(lists.negators)[:10]
+             + ["but", "BUT", "the", "bowls", "café", "don't", "x", "!!", "...", "?"])
+    pieces = []
+    for i in range(300):
+        toks = []
+        for _ in range(rng.randint(0, 25)):
+            w = rng.choice(words)
+            r = rng.random()
+            w = w.upper() if r < 0.15 else (w + rng.choice(["!", "?", ",", "!!!", "??"]) if r < 0.3 else w)
+            toks.append(w)
+        sep = rng.choice([" ", "  ", " ", "\t", "\n"])
+        pieces.append((i, "R", sep.join(toks)))
+    df = spark.createDataFrame(pieces, "review_id BIGINT, restaurant STRING, review STRING")
+    _check(ops.score_reviews(df, lists), lists)
