@@ -27,7 +27,7 @@ CATEGORIES = ("Negative", "Neutral", "Positive")
 # shipped to every task.
 MAX_WORD_LIST_ROWS = 50_000
 # Largest vocabulary broadcast to every task when attaching term indexes.
-MAX_BROADCAST_VOCABULARY = 2_000_000
+MAX_BROADCAST_VOCABULARY = 500_000
 
 
 def aspect_column(label: str) -> str:
