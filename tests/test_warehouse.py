@@ -12,7 +12,6 @@ import pytest
 
 from fieldlens.operators import warehouse as wh
 from fieldlens.plans import warehouse
-from fieldlens.sources import comments as cm
 from fieldlens.sources.delimited import read_delimited
 from fieldlens.sources.tables import read_table
 from tests.oracle import assert_same, duck
