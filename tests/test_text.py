@@ -188,3 +188,12 @@ def test_random_reviews_match_python_rules(spark, lists):
         pieces.append((i, "R", sep.join(toks)))
     df = spark.createDataFrame(pieces, "review_id BIGINT, restaurant STRING, review STRING")
     _check(ops.score_reviews(df, lists), lists)
+
+
+def test_no_positive_reviews_gives_no_topics(spark, lists):
+    # Made-up reviews that are all negative or neutral.
+    df = spark.createDataFrame([(1, "A", "awful awful food"), (2, "A", "terrible"), (3, "A", "")],
+                               "review_id BIGINT, restaurant STRING, review STRING")
+    docs = ops.positive_documents(ops.score_reviews(df, lists))
+    topics = ops.topic_top_words(docs, ops.vocabulary(docs))
+    assert topics.count() == 0 and topics.columns == ["topic", "rank", "term", "weight"]
