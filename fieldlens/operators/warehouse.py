@@ -30,10 +30,20 @@ def create_database(spark: SparkSession, name: str, location: str) -> str:
     return name
 
 
-def create_table(spark: SparkSession, table: str, schema: StructType) -> None:
-    """An empty typed Parquet table (created only if absent)."""
+def create_table(
+    spark: SparkSession, table: str, schema: StructType, bucket_by: str | None = None, buckets: int = 0
+) -> None:
+    """An empty typed Parquet table (created only if absent).
+
+    With ``bucket_by``, rows are hash-bucketed and sorted on that column when
+    written, so later joins and aggregations on it between tables bucketed the same
+    way read matching buckets directly, with no shuffle and no sort.
+    """
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({cols}) USING parquet")
+    layout = ""
+    if bucket_by:
+        layout = f" CLUSTERED BY (`{bucket_by}`) SORTED BY (`{bucket_by}`) INTO {buckets} BUCKETS"
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({cols}) USING parquet{layout}")
 
 
 def load_table(df: DataFrame, table: str, schema: StructType) -> None:

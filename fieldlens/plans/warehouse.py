@@ -53,6 +53,9 @@ SOURCES = {
     "posts": "forum_posts", "post_history": "forum_post_history", "users": "forum_users",
     "votes": "forum_votes", "badges": "forum_badges", "tags": "forum_tags",
 }
+# Join and grouping keys of the KPIs: posts, their history and votes meet on post_id;
+# badges are counted per user. Bucketing on these keys co-locates those joins.
+BUCKET_KEYS = {"posts": "post_id", "post_history": "post_id", "votes": "post_id", "badges": "user_id"}
 LEDGER_SCHEMA = _schema("file_name string, batch_id bigint")
 QUARANTINE_SCHEMA = _schema("batch_id bigint, file_name string, arrived_at timestamp, reason string")
 
@@ -72,7 +75,8 @@ def new_database(spark: SparkSession, purpose: str, location: str | None = None)
 def load_forum_table(spark: SparkSession, db: str, name: str, source: DataFrame) -> str:
     """Create the typed table and load ``source`` into it by position."""
     table = f"{db}.{name}"
-    wh.create_table(spark, table, SCHEMAS[name])
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    wh.create_table(spark, table, SCHEMAS[name], BUCKET_KEYS.get(name), buckets)
     if name == "badges":
         source = kpi.decode_badges(source)
     wh.load_table(source, table, SCHEMAS[name])

@@ -207,3 +207,21 @@ def test_rebuild_into_same_location(spark, sf0001):
     first = {r.table_name: r.row_count for r in warehouse.forum_warehouse_build(spark, sf0001, where).collect()}
     second = {r.table_name: r.row_count for r in warehouse.forum_warehouse_build(spark, sf0001, where).collect()}
     assert first == second and len(os.listdir(where)) == 2
+
+
+def test_bucketed_tables_join_without_shuffle(spark, sf0001):
+    from fieldlens.operators import forum as kpi
+
+    db = warehouse.new_database(spark, "bucket_test")
+    for name in ("posts", "post_history"):
+        warehouse.load_forum_table(spark, db, name, read_table(spark, sf0001, warehouse.SOURCES[name]))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = kpi.most_updated_posts(spark.table(f"{db}.posts"), spark.table(f"{db}.post_history"))
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange hashpartitioning" not in plan
+        assert df.count() == kpi.most_updated_posts(
+            read_table(spark, sf0001, "forum_posts"), read_table(spark, sf0001, "forum_post_history")).count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
