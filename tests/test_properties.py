@@ -34,3 +34,19 @@ def test_row_numbers_are_a_permutation_in_order(spark, keys, parts):
     df = spark.createDataFrame([(k,) for k in keys], "k BIGINT").repartition(parts)
     got = sorted((r.k, r.row_number) for r in global_row_number(df, [F.col("k")]).collect())
     assert [rn for _, rn in got] == list(range(1, len(keys) + 1))
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(values=st.lists(st.one_of(
+    st.floats(-20, 35, allow_nan=False),
+    st.integers(0, 61).map(lambda i: -15.0 + i * (45.0 / 61)),  # values sitting on bin edges
+), min_size=1, max_size=200))
+def test_histogram_matches_numpy(spark, values):
+    import numpy as np
+
+    from fieldlens.operators.relational import histogram
+
+    df = spark.createDataFrame([(float(v),) for v in values], "x DOUBLE")
+    got = {r["bin"]: r["count"] for r in histogram(df, "x", -15.0, 30.0, 61).collect()}
+    want, _ = np.histogram(values, bins=61, range=(-15.0, 30.0))
+    assert [got[i] for i in range(61)] == list(want)
