@@ -249,3 +249,20 @@ def answer_latency_by_year(posts: DataFrame) -> DataFrame:
         F.avg(hours).alias("mean_hours"),
         F.max(hours).alias("max_hours"),
     )
+
+
+def time_to_first_gold(users: DataFrame, badges: DataFrame) -> DataFrame:
+    """Per year of account creation: users holding a Gold badge (raw code 1), and the
+    mean and maximum days from account creation to their first one."""
+    first = (
+        badges.where((F.col("class") == GOLD_CODE) & F.col("user_id").isNotNull() & F.col("date").isNotNull())
+        .groupBy("user_id")
+        .agg(F.min("date").alias("first_gold"))
+    )
+    joined = users.where(F.col("creation_date").isNotNull()).select("user_id", "creation_date").join(first, "user_id")
+    days = F.datediff(F.col("first_gold").cast("date"), F.col("creation_date").cast("date"))
+    return joined.groupBy(calendar_year(F.col("creation_date")).alias("year")).agg(
+        F.count(F.lit(1)).alias("gold_users"),
+        F.avg(days).alias("mean_days"),
+        F.max(days).cast("bigint").alias("max_days"),
+    )

@@ -269,3 +269,17 @@ def sentiment_by_aspect(scored: DataFrame, lists: WordLists) -> DataFrame:
         F.count(F.lit(1)).alias("mentioning_reviews"),
         F.avg("compound").alias("mean_compound"),
     )
+
+
+def reposted_reviews(reviews: DataFrame) -> DataFrame:
+    """Per restaurant: reviews, distinct normalised texts (lower-cased, trimmed, runs of
+    white space collapsed) and reposts, the reviews repeating an earlier text."""
+    norm = F.regexp_replace(F.lower(F.trim(F.col("review"))), r"\s+", " ")
+    named = reviews.where(F.col("restaurant").isNotNull() & F.col("review").isNotNull())
+    counts = named.groupBy("restaurant").agg(
+        F.count(F.lit(1)).alias("reviews"), F.count_distinct(norm).alias("distinct_texts")
+    )
+    return counts.select(
+        "restaurant", "reviews", "distinct_texts",
+        (F.col("reviews") - F.col("distinct_texts")).alias("reposts"),
+    )

@@ -267,3 +267,18 @@ FROM forum_posts q JOIN forum_posts a ON q.accepted_answer_id = a.post_id
 WHERE q.post_type_id = 1 AND q.creation_date IS NOT NULL AND a.creation_date IS NOT NULL
 GROUP BY 1
 """
+
+
+def time_to_first_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.time_to_first_gold(_t(spark, tables_dir, "forum_users"), _t(spark, tables_dir, "forum_badges"))
+
+
+TIME_TO_FIRST_GOLD_SQL = """
+WITH g AS (SELECT user_id, min(date) AS first_gold FROM forum_badges
+           WHERE class = 1 AND user_id IS NOT NULL AND date IS NOT NULL GROUP BY user_id),
+d AS (SELECT u.creation_date, date_diff('day', u.creation_date::DATE, g.first_gold::DATE) AS days
+      FROM forum_users u JOIN g ON u.user_id = g.user_id WHERE u.creation_date IS NOT NULL)
+SELECT year(creation_date)::BIGINT AS year, count(*)::BIGINT AS gold_users, avg(days)::DOUBLE AS mean_days,
+       max(days)::BIGINT AS max_days
+FROM d GROUP BY 1
+"""

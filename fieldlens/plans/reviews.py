@@ -127,3 +127,16 @@ def review_text_mining(
         "review_id", "restaurant", "compound", "category", "clean_review",
         *[F.col(c) for c in aspect_cols],
     )
+
+
+def review_reposts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.reposted_reviews(read_table(spark, tables_dir, "restaurant_reviews"))
+
+
+REVIEW_REPOSTS_SQL = r"""
+SELECT restaurant, count(*)::BIGINT AS reviews,
+       count(DISTINCT regexp_replace(lower(trim(review)), '\s+', ' ', 'g'))::BIGINT AS distinct_texts,
+       (count(*) - count(DISTINCT regexp_replace(lower(trim(review)), '\s+', ' ', 'g')))::BIGINT AS reposts
+FROM restaurant_reviews WHERE restaurant IS NOT NULL AND review IS NOT NULL
+GROUP BY restaurant
+"""

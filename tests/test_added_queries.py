@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import pytest
 
-from fieldlens.plans import forum, hotel, taxi
+from fieldlens.plans import forum, hotel, reviews, taxi
 from tests.oracle import assert_same, duck
 
 CASES = [
+    (forum.time_to_first_gold, forum.TIME_TO_FIRST_GOLD_SQL),
+    (reviews.review_reposts, reviews.REVIEW_REPOSTS_SQL),
     (forum.tag_usage, forum.TAG_USAGE_SQL),
     (forum.answer_latency_by_year, forum.ANSWER_LATENCY_BY_YEAR_SQL),
     (hotel.did_event_study, hotel.DID_EVENT_STUDY_SQL),
