@@ -38,6 +38,9 @@ def shared_dir(spark: SparkSession) -> str:
             conf = spark.conf.get("spark.checkpoint.dir")
         except Exception:
             conf = None
+    if not conf and spark.sparkContext.getCheckpointDir():
+        # Set programmatically with SparkContext.setCheckpointDir: use its parent folder.
+        conf = spark.sparkContext.getCheckpointDir().rstrip("/").rsplit("/", 1)[0]
     if not conf:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can "

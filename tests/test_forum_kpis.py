@@ -39,5 +39,10 @@ def test_approx_distinct_within_five_percent(spark, sf001):
     exact = forum.flagged_post_count(spark, sf001).collect()[0][0]
     approx = forum.flagged_post_count_approx(spark, sf001).collect()[0][0]
     assert abs(approx - exact) <= 0.05 * exact
-    again = forum.flagged_post_count_approx(spark, sf001).repartition(3).collect()[0][0]
-    assert again == approx
+    from fieldlens.operators import forum as ops
+    from fieldlens.sources.tables import read_table
+
+    votes = read_table(spark, sf001, "forum_votes")
+    for parts in (1, 3, 13):
+        shuffled = votes.repartition(parts, "vote_id").sortWithinPartitions("creation_date")
+        assert ops.flagged_post_count_approx(shuffled).collect()[0][0] == approx
