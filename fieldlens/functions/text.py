@@ -97,6 +97,7 @@ def _in_set(x: Column, words: Sequence[str]) -> Column:
 
 
 def count_char(text: Column, ch: str) -> Column:
+    """Occurrences of the character ``ch`` in ``text``."""
     return F.length(text) - F.length(F.replace(text, F.lit(ch), F.lit("")))
 
 

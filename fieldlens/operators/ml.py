@@ -31,6 +31,7 @@ def feature_columns(df: DataFrame, key: str, label: str) -> list[str]:
 
 
 def validate_binary_label(df: DataFrame, label: str) -> None:
+    """Fail unless the label column holds only 0 and 1 (NULL included as a failure)."""
     bad = df.where(~F.col(label).isin(0, 1) | F.col(label).isNull()).limit(1).count()
     if bad:
         raise LabelNotBinary(f"label {label!r} must hold only 0 and 1")

@@ -24,6 +24,8 @@ class RankDeficientDesign(ValueError):
 
 @dataclass
 class OlsFit:
+    """A least-squares fit: coefficients, X'X and residual moments."""
+
     terms: list[str]
     coef: np.ndarray
     xtx: np.ndarray

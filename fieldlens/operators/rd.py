@@ -65,6 +65,7 @@ def density(prepared: DataFrame, lo: float = -15.0, hi: float = 30.0, bins: int
 
 
 def triangular_weight(x: Column, h: float) -> Column:
+    """Triangular kernel weight max(0, 1 - |x|/h)."""
     return F.greatest(F.lit(0.0), F.lit(1.0) - F.abs(x) / F.lit(h))
 
 

@@ -131,6 +131,8 @@ def _gram(m: dict[str, float], prefix: str, size: int) -> np.ndarray:
 
 @dataclass
 class BwTerms:
+    """Variance, bias and regularisation terms of one plug-in step on one side."""
+
     V: float
     B: float
     R: float
@@ -194,6 +196,8 @@ def _bw_terms(
 
 @dataclass
 class Bandwidths:
+    """Selected bandwidths: pilot, preliminary d, bias b and estimation h."""
+
     pilot: float
     d: float
     b: float

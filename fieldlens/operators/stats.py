@@ -61,6 +61,7 @@ def t_sf_two_sided(t: float, df: float) -> float:
 
 
 def t_cdf(t: float, df: float) -> float:
+    """CDF of Student's t with ``df`` degrees of freedom."""
     tail = 0.5 * t_sf_two_sided(t, df)
     return 1.0 - tail if t >= 0 else tail
 
@@ -93,10 +94,12 @@ def f_sf(f: float, d1: float, d2: float) -> float:
 
 
 def normal_cdf(z: float) -> float:
+    """Standard normal CDF."""
     return 0.5 * math.erfc(-z / math.sqrt(2.0))
 
 
 def normal_sf_two_sided(z: float) -> float:
+    """P(|Z| >= |z|) for a standard normal Z."""
     return math.erfc(abs(z) / math.sqrt(2.0))
 
 

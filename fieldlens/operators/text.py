@@ -37,6 +37,8 @@ def aspect_column(label: str) -> str:
 
 @dataclass(frozen=True)
 class WordLists:
+    """Lookup structures built from the word_lists table."""
+
     valence: dict[str, float] = field(default_factory=dict)
     boosters: dict[str, float] = field(default_factory=dict)
     negators: tuple[str, ...] = ()
@@ -114,14 +116,17 @@ def score_reviews(reviews: DataFrame, lists: WordLists) -> DataFrame:
 
 
 def review_sentiment(scored: DataFrame) -> DataFrame:
+    """review_id, compound and category."""
     return scored.select("review_id", "compound", "category")
 
 
 def review_clean_text(scored: DataFrame) -> DataFrame:
+    """review_id and the cleaned text."""
     return scored.select("review_id", "clean_review")
 
 
 def review_aspect_counts(scored: DataFrame, lists: WordLists) -> DataFrame:
+    """review_id and one mention count per aspect."""
     return scored.select("review_id", *[aspect_column(a) for a in lists.aspect_labels])
 
 
@@ -146,6 +151,7 @@ def restaurant_sentiment_crosstab(scored: DataFrame) -> DataFrame:
 
 
 def restaurant_aspect_summary(scored: DataFrame, lists: WordLists) -> DataFrame:
+    """Aspect mentions summed per restaurant (NULL restaurants left out)."""
     cols = [aspect_column(a) for a in lists.aspect_labels]
     return _named(scored).groupBy("restaurant").agg(
         *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in cols]

@@ -26,6 +26,7 @@ def sibling_name(table: str, prefix: str) -> str:
 
 
 def create_database(spark: SparkSession, name: str, location: str) -> str:
+    """A catalog database whose tables live under ``location``."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{location}'")
     return name
 
@@ -96,6 +97,7 @@ def promote(
 
 
 def row_count(spark: SparkSession, table: str) -> int:
+    """Number of rows in a catalog table."""
     return spark.table(table).count()
 
 

@@ -17,6 +17,7 @@ def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def post_date_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Earliest and latest post creation time."""
     return ops.post_date_range(_t(spark, tables_dir, "forum_posts"))
 
 
@@ -27,6 +28,7 @@ FROM forum_posts
 
 
 def user_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of account rows."""
     return ops.user_count(_t(spark, tables_dir, "forum_users"))
 
 
@@ -34,6 +36,7 @@ USER_COUNT_SQL = "SELECT count(*)::BIGINT AS num_users FROM forum_users"
 
 
 def top_reputation(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """The k highest-reputation distinct (display name, reputation) pairs, ranked."""
     return ops.top_reputation(_t(spark, tables_dir, "forum_users"), k)
 
 
@@ -46,6 +49,7 @@ QUALIFY rank <= 5
 
 
 def users_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts created per calendar year."""
     return ops.users_per_year(_t(spark, tables_dir, "forum_users"))
 
 
@@ -56,6 +60,7 @@ FROM forum_users GROUP BY 1
 
 
 def recent_access_pct(spark: SparkSession, tables_dir: str, since: str = "2023-01-01") -> DataFrame:
+    """Percent of accounts last accessed on or after ``since``."""
     return ops.recent_access_pct(_t(spark, tables_dir, "forum_users"), since)
 
 
@@ -67,6 +72,7 @@ FROM forum_users
 
 
 def gold_badge_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Awards per Gold badge name, most frequent first."""
     return ops.gold_badge_counts(_t(spark, tables_dir, "forum_badges"))
 
 
@@ -78,6 +84,7 @@ ORDER BY badge_count DESC, badge_name ASC
 
 
 def top_badge_earners(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The k users with the most badges, ranked."""
     return ops.top_badge_earners(_t(spark, tables_dir, "forum_badges"), k)
 
 
@@ -90,6 +97,7 @@ QUALIFY rank <= 10
 
 
 def posts_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts of every type per calendar year."""
     return ops.posts_per_year(_t(spark, tables_dir, "forum_posts"))
 
 
@@ -100,6 +108,7 @@ FROM forum_posts GROUP BY 1
 
 
 def accepted_answer_pct(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Percent of questions with an accepted answer."""
     return ops.accepted_answer_pct(_t(spark, tables_dir, "forum_posts"))
 
 
@@ -110,6 +119,7 @@ FROM forum_posts WHERE post_type_id = 1
 
 
 def no_answer_pct(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Percent of questions with zero answers."""
     return ops.no_answer_pct(_t(spark, tables_dir, "forum_posts"))
 
 
@@ -121,6 +131,7 @@ FROM forum_posts WHERE post_type_id = 1
 
 
 def question_stats_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per year: questions, accepted-answer and no-answer percentages."""
     return ops.question_stats_by_year(_t(spark, tables_dir, "forum_posts"))
 
 
@@ -134,6 +145,7 @@ GROUP BY 1
 
 
 def most_updated_posts(spark: SparkSession, tables_dir: str, k: int = 50) -> DataFrame:
+    """The k titled posts with the most revision events, ranked."""
     return ops.most_updated_posts(
         _t(spark, tables_dir, "forum_posts"), _t(spark, tables_dir, "forum_post_history"), k
     )
@@ -153,6 +165,7 @@ QUALIFY rank <= 50
 
 
 def top_commenters(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The k display names with the most edit comments, ranked."""
     return ops.top_commenters(
         _t(spark, tables_dir, "forum_post_history"), _t(spark, tables_dir, "forum_users"), k
     )
@@ -172,6 +185,7 @@ QUALIFY rank <= 10
 
 
 def flagged_post_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct posts with a spam or offensive vote (exact)."""
     return ops.flagged_post_count(_t(spark, tables_dir, "forum_votes"))
 
 
@@ -182,10 +196,12 @@ FROM forum_votes WHERE vote_type_id IN (12, 4)
 
 
 def flagged_post_count_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct posts with a spam or offensive vote (HyperLogLog++ estimate)."""
     return ops.flagged_post_count_approx(_t(spark, tables_dir, "forum_votes"))
 
 
 def yearly_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts, questions, new users, votes and badges per calendar year."""
     return ops.yearly_activity(
         _t(spark, tables_dir, "forum_posts"),
         _t(spark, tables_dir, "forum_users"),
@@ -213,6 +229,7 @@ FROM y LEFT JOIN p USING (year) LEFT JOIN u USING (year) LEFT JOIN v USING (year
 
 
 def table_shapes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row and column counts of every input table."""
     return _table_shapes(spark, tables_dir)
 
 
@@ -228,6 +245,7 @@ TABLE_SHAPES_SQL = " UNION ALL ".join(
 
 
 def comment_file_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed comment file deliveries with their size in bytes."""
     from fieldlens.sources.landing import comment_file_listing as listing
 
     return listing(_t(spark, tables_dir, "forum_comment_batches"))
@@ -240,6 +258,7 @@ FROM forum_comment_batches
 
 
 def tag_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Questions per tag against each tag's published count."""
     return ops.tag_usage(_t(spark, tables_dir, "forum_posts"), _t(spark, tables_dir, "forum_tags"))
 
 
@@ -256,6 +275,7 @@ FROM forum_tags t LEFT JOIN used u ON t.tag_name = u.tag_name
 
 
 def answer_latency_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per year of asking: answered questions and hours until the accepted answer."""
     return ops.answer_latency_by_year(_t(spark, tables_dir, "forum_posts"))
 
 
@@ -270,6 +290,7 @@ GROUP BY 1
 
 
 def time_to_first_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per year of account creation: Gold holders and days until their first Gold badge."""
     return ops.time_to_first_gold(_t(spark, tables_dir, "forum_users"), _t(spark, tables_dir, "forum_badges"))
 
 

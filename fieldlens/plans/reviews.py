@@ -19,41 +19,49 @@ def scored_reviews(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, ops
 
 
 def review_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compound sentiment score and category per review."""
     scored, _ = scored_reviews(spark, tables_dir)
     return ops.review_sentiment(scored)
 
 
 def review_clean_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned, lemmatized text per review."""
     scored, _ = scored_reviews(spark, tables_dir)
     return ops.review_clean_text(scored)
 
 
 def review_aspect_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Aspect keyword mentions per review."""
     scored, lists = scored_reviews(spark, tables_dir)
     return ops.review_aspect_counts(scored, lists)
 
 
 def restaurant_mean_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean compound score per restaurant, highest first."""
     scored, _ = scored_reviews(spark, tables_dir)
     return ops.restaurant_mean_sentiment(scored)
 
 
 def restaurant_sentiment_crosstab(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Review counts per restaurant and sentiment category."""
     scored, _ = scored_reviews(spark, tables_dir)
     return ops.restaurant_sentiment_crosstab(scored)
 
 
 def restaurant_aspect_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Aspect mentions per restaurant, one column per aspect."""
     scored, lists = scored_reviews(spark, tables_dir)
     return ops.restaurant_aspect_summary(scored, lists)
 
 
 def restaurant_aspect_mentions_long(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Aspect mentions per restaurant, one row per aspect."""
     scored, lists = scored_reviews(spark, tables_dir)
     return ops.restaurant_aspect_mentions_long(ops.restaurant_aspect_summary(scored, lists), lists)
 
 
 def restaurant_review_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Volume, sentiment, category counts and aspect mentions per restaurant."""
     scored, lists = scored_reviews(spark, tables_dir)
     return ops.restaurant_review_profile(scored, lists)
 
@@ -61,11 +69,13 @@ def restaurant_review_profile(spark: SparkSession, tables_dir: str) -> DataFrame
 def restaurant_negative_reviews(
     spark: SparkSession, tables_dir: str, restaurant: str = "Aloha Bowl"
 ) -> DataFrame:
+    """Numbered Negative reviews of one restaurant."""
     scored, _ = scored_reviews(spark, tables_dir)
     return ops.restaurant_negative_reviews(scored, restaurant)
 
 
 def restaurant_sentiment_by_aspect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per restaurant and aspect: mentioning reviews and their mean score."""
     scored, lists = scored_reviews(spark, tables_dir)
     return ops.sentiment_by_aspect(scored, lists)
 
@@ -78,11 +88,13 @@ def positive_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def positive_review_term_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Term counts of Positive reviews over the document-frequency vocabulary."""
     docs = positive_docs(spark, tables_dir)
     return ops.term_matrix(docs, ops.vocabulary(docs))
 
 
 def positive_review_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Three LDA topics of Positive reviews with their eight strongest words."""
     docs = positive_docs(spark, tables_dir)
     return ops.topic_top_words(docs, ops.vocabulary(docs))
 
@@ -130,6 +142,7 @@ def review_text_mining(
 
 
 def review_reposts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per restaurant: reviews, distinct normalised texts and reposts."""
     return ops.reposted_reviews(read_table(spark, tables_dir, "restaurant_reviews"))
 
 

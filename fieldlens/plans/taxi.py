@@ -17,6 +17,7 @@ def _prepared(spark: SparkSession, tables_dir: str, cutoff: float = CUTOFF) -> D
 
 
 def tips_rd_prepare(spark: SparkSession, tables_dir: str, cutoff: float = CUTOFF) -> DataFrame:
+    """Every ride with tip share and margin from the cutoff."""
     return _prepared(spark, tables_dir, cutoff)
 
 
@@ -27,6 +28,7 @@ FROM taxi_rides
 
 
 def tips_rd_collapse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean tip share per distinct margin."""
     return rd.collapse(_prepared(spark, tables_dir))
 
 
@@ -37,6 +39,7 @@ FROM taxi_rides WHERE fare IS NOT NULL GROUP BY 1
 
 
 def tips_rd_binned(spark: SparkSession, tables_dir: str, width: float = 1.0, limit: float = 10.0) -> DataFrame:
+    """Collapsed points floored to unit bins within the band around the cutoff."""
     return rd.binned(rd.collapse(_prepared(spark, tables_dir)), width, limit)
 
 
@@ -48,6 +51,7 @@ WHERE abs(floor(margin / 1.0) * 1.0) < 10
 
 
 def tips_rd_side_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Straight-line fits of tip share on binned margin, per side."""
     return rd.side_trends(rd.binned(rd.collapse(_prepared(spark, tables_dir))))
 
 
@@ -63,6 +67,7 @@ GROUP BY 1
 def tips_fare_density(
     spark: SparkSession, tables_dir: str, lo: float = -15.0, hi: float = 30.0, bins: int = 61
 ) -> DataFrame:
+    """Histogram of ride margins around the cutoff."""
     return rd.density(_prepared(spark, tables_dir), lo, hi, bins)
 
 
@@ -77,6 +82,7 @@ FROM g LEFT JOIN a ON a.bin = g.bin GROUP BY 1, 2, 3
 
 
 def tips_rd_estimate_fixed_bandwidth(spark: SparkSession, tables_dir: str, h: float = 5.0) -> DataFrame:
+    """Local linear jump at the cutoff for a fixed bandwidth."""
     return rd.local_linear_fixed(rd.collapse(_prepared(spark, tables_dir)), h)
 
 

@@ -69,6 +69,7 @@ def badge_file_rows(raw: DataFrame) -> DataFrame:
 
 
 def new_database(spark: SparkSession, purpose: str, location: str | None = None) -> str:
+    """A fresh catalog database in its own folder under the shared working folder."""
     return wh.create_database(spark, unique_name(purpose), location or new_run_dir(spark, purpose))
 
 
@@ -128,6 +129,7 @@ def migrate_users_tenure(spark: SparkSession, db: str, prod: str | None = None,
 
 
 def forum_badges_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load badges into a typed table with decoded class labels."""
     db = new_database(spark, "forum_badges")
     table = load_forum_table(spark, db, "badges", read_table(spark, tables_dir, "forum_badges"))
     return spark.table(table)
@@ -141,6 +143,7 @@ FROM forum_badges
 
 
 def forum_gold_badges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The loaded badges of class Gold."""
     return kpi.gold_badges(forum_badges_load(spark, tables_dir))
 
 
@@ -148,6 +151,7 @@ FORUM_GOLD_BADGES_SQL = f"SELECT * FROM ({FORUM_BADGES_LOAD_SQL}) WHERE class =
 
 
 def forum_comments_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load each comment file once and return the typed comments view."""
     db = new_database(spark, "forum_comments")
     return spark.table(load_comments(spark, db, read_table(spark, tables_dir, "forum_comment_batches")))
 
@@ -180,6 +184,7 @@ def forum_comments_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def forum_users_tenure_migration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Migrate users with years_of_activity through a working copy."""
     db = new_database(spark, "forum_users")
     load_forum_table(spark, db, "users", read_table(spark, tables_dir, "forum_users"))
     return spark.table(migrate_users_tenure(spark, db))
@@ -191,6 +196,7 @@ SELECT *, (year(last_access_date) - year(creation_date))::BIGINT AS years_of_act
 
 
 def forum_long_tenure_users(spark: SparkSession, tables_dir: str, min_years: int = 7) -> DataFrame:
+    """Migrated users whose years_of_activity reaches ``min_years``."""
     return kpi.long_tenure_users(forum_users_tenure_migration(spark, tables_dir), min_years)
 
 

@@ -52,6 +52,7 @@ def parse_payloads(files: DataFrame) -> DataFrame:
 
 
 def quarantined(parsed: DataFrame) -> DataFrame:
+    """Deliveries whose payload is not a JSON array, with the reason."""
     return parsed.where(F.col("elements").isNull()).select(
         "batch_id", "file_name", "arrived_at",
         F.when(F.expr("try_parse_json(payload)").isNull(), F.lit("payload is not valid JSON"))

@@ -19,6 +19,7 @@ DELIMITERS = {"comma": ",", "pipe": "|", "tab": "\t"}
 
 
 def landing_options(sep: str, multi_line: bool = True, mode: str = "FAILFAST") -> dict[str, str]:
+    """CSV reader options for the landing format with separator ``sep``."""
     return {
         "sep": sep,
         "header": "true",

@@ -34,6 +34,7 @@ ALL_INPUT_TABLES = FORUM_TABLES + ANALYSIS_TABLES
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Path of the Parquet file of input table ``name``."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 

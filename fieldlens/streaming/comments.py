@@ -84,6 +84,7 @@ def ingested_comments(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def ingest_quarantine(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Quarantined deliveries recorded by the ingest."""
     return spark.read.parquet(output_dir).where(F.col("reason").isNotNull()).select(
         "batch_id", "file_name", "arrived_at", "reason"
     )
