@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldlens.llm import bpe, exact_search, learned_partitions, linear, mixing, quality, secret_scan, toxicity
+from fieldlens.llm import bpe, exact_search, learned_partitions, linear, mixing, near_duplicates, quality, secret_scan, toxicity
 from fieldlens.sources.tables import read_table
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -37,6 +37,11 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of near-duplicate documents, and the one of each group that stays."""
+    return near_duplicates.near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's probability of being toxic; a fifth of the ids is held out."""
     docs, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
