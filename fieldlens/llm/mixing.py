@@ -15,9 +15,12 @@ from __future__ import annotations
 from collections import deque
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from fieldlens.llm.fingerprints import utf8, word_bounds
 from fieldlens.operators.relational import materialize
 
 MAX_PASSES = 3
@@ -134,3 +137,23 @@ def mix(docs: DataFrame, sources: Column, size: Column, key: str = "doc_id", wei
     taken = F.coalesce(F.col("passes") * F.col("size") + F.col("extra"), F.lit(0)).cast("long")
     quotas = spark.createDataFrame([(s, sizes[s], wanted[s]) for s in sizes], "source string, source_size long, target double")
     return some.unionByName(rest).select(key, "sources", "size", taken.alias("taken")), quotas
+
+
+@F.pandas_udf(T.StringType())
+def first_words(texts: pd.Series, counts: pd.Series) -> pd.Series:
+    """Each text up to the end of its ``count``-th word; whole where it has no more."""
+    out = []
+    for text, count in zip(texts, counts):
+        ends = word_bounds(utf8(text))[1]
+        out.append(text if count >= len(ends) else utf8(text)[: ends[count - 1] if count else 0].decode("utf-8", "surrogatepass"))
+    return pd.Series(out, dtype=object)
+
+
+def mixed(docs: DataFrame, taken: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """The documents of a mix: one row for each pass over a text, the last cut where needed."""
+    amounts = taken.where("taken > 0").dropDuplicates([key]).select(F.col(key).alias("_id"), F.col("size").alias("_size"), F.col("taken").alias("_taken"))
+    passes = docs.join(amounts, docs[key] == amounts["_id"]).withColumn(
+        "_pass", F.explode(F.sequence(F.lit(0), (F.ceil(F.col("_taken") / F.col("_size")) - 1).cast("int")))
+    )
+    left = F.least(F.col("_size"), F.col("_taken") - F.col("_pass") * F.col("_size"))
+    return passes.withColumn(text, first_words(F.col(text), left)).select(*docs.columns)

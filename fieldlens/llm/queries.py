@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldlens.llm import bpe, exact_search, learned_partitions, linear, mixing, near_duplicates, quality, secret_scan, toxicity
+from fieldlens.llm import bpe, exact_search, learned_partitions, linear, mixing, near_duplicates, quality, secret_scan, substring_dedup, suffix_dedup, toxicity
 from fieldlens.sources.tables import read_table
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -42,6 +42,18 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_duplicates.near_duplicates(read_table(spark, tables_dir, "documents"))
 
 
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents without the passages of 35 words and more that the corpus repeats."""
+    found = substring_dedup.without_repeats(read_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_byte_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents without the strings of 200 bytes and more that the corpus repeats."""
+    found = suffix_dedup.without_repeated_bytes(read_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's probability of being toxic; a fifth of the ids is held out."""
     docs, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
