@@ -7,7 +7,7 @@ the Jaccard similarity of the sets. Sets that agree in a whole band of bins beco
 candidates, and full sets decide.
 
 Equal sets are joined into one before banding. In a bucket, members are compared with one
-leader, never all with all. Where a bucket still holds several components, another leader
+leader (the smallest id), never all with all. Where a bucket still holds several components, another leader
 is tried, until a round finds no new link. With the standard bands two sets of similarity
 0.75 miss each other with a probability of about 2 in 100,000.
 
@@ -84,20 +84,22 @@ def banded(settings: Settings):
     return sketch
 
 
-def linked(settings: Settings):
-    """Column function: whether the full shingle sets of two texts are similar enough."""
+def compared(settings: Settings):
+    """Column function: whether two texts' full shingle sets are similar, and their distance."""
+    kind = T.StructType().add("similar", T.BooleanType()).add("away", T.DoubleType())
 
-    @F.pandas_udf(T.BooleanType())
-    def similar(left: pd.Series, right: pd.Series) -> pd.Series:
+    @F.pandas_udf(kind)
+    def compare(left: pd.Series, right: pd.Series) -> pd.DataFrame:
         known = lru_cache(maxsize=64)(lambda text: shingles(text, settings.words))
         out = []
         for a, b in zip(left, right):
             x, y = known(b), shingles(a, settings.words)
             both = len(np.intersect1d(x, y, assume_unique=True))
-            out.append(100 * both >= settings.percent * (len(x) + len(y) - both))
-        return pd.Series(out, dtype=bool)
+            either = len(x) + len(y) - both
+            out.append((100 * both >= settings.percent * either, 1 - both / either))
+        return pd.DataFrame(out, columns=["similar", "away"])
 
-    return similar
+    return compare
 
 
 def _among(rows: DataFrame, ids: DataFrame) -> DataFrame:
@@ -107,11 +109,11 @@ def _among(rows: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, settings: Settings) -> DataFrame:
-    """The pairs (a, b) whose texts' full sets are similar enough."""
+    """The pairs (a, b) with what a comparison of their texts' full sets says."""
     some = materialize(_among(texts, pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()))
     left = pairs.join(some.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
     joined = left.join(some.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-    return joined.where(linked(settings)("text_a", "text_b")).select("a", "b")
+    return materialize(joined.select("a", "b", compared(settings)("text_a", "text_b").alias("found")).select("a", "b", "found.*"))
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: Column | None = None, settings: Settings = Settings()) -> DataFrame:
@@ -127,25 +129,31 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: Column | None =
     )
     buckets = sets.select("id", F.posexplode("bands").alias("band", "value"))
     shared = buckets.groupBy("band", "value").agg(F.min("id").alias("leader"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    members = materialize(buckets.join(shared, ["band", "value"]))
-    pairs = materialize(members.where("id != leader").select(F.col("id").alias("a"), F.col("leader").alias("b")).distinct())
-    tested, links = pairs, materialize(_verified(pairs, source, settings))
+    members = buckets.join(shared, ["band", "value"])
+    tested = _verified(members.where("id != leader").select(F.col("id").alias("a"), F.col("leader").alias("b")).distinct(), source, settings)
+    away = tested.select(F.col("a").alias("id"), F.col("b").alias("leader"), "away")
+    members = materialize(members.join(away, ["id", "leader"], "left").fillna(0.0, ["away"]))
+    # By the triangle inequality, members whose distances to the leader differ by more than
+    # two similar sets can be apart need no comparison.
+    reach = 1 - settings.percent / 100 + 1e-9
     while True:
-        groups = connected_components(links)
+        groups = connected_components(tested.where("similar"))
         placed = members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
         mixed = placed.groupBy("band", "value").agg(
-            F.min("component").alias("lowest"), F.max(F.struct("component", "id")).alias("top")
-        ).where("lowest != top.component")
+            F.min("component").alias("lowest"), F.max(F.struct("component", "id", "away")).alias("top")
+        ).where("lowest != top.component").select(
+            F.col("band").alias("b"), F.col("value").alias("v"), "top"
+        )
+        near = (F.col("component") != F.col("top.component")) & (F.abs(F.col("away") - F.col("top.away")) <= reach)
         pairs = (
-            placed.join(mixed, ["band", "value"]).where("component != top.component")
+            placed.join(mixed, (F.col("band") == F.col("b")) & (F.col("value") == F.col("v")) & near)
             .select(F.greatest("id", "top.id").alias("a"), F.least("id", "top.id").alias("b")).distinct()
-            .join(tested.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), ["a", "b"], "left_anti")
+            .join(tested.select("a", "b"), ["a", "b"], "left_anti")
         )
-        pairs = materialize(pairs)
-        found = materialize(_verified(pairs, source, settings))
-        if found.isEmpty():
+        found = _verified(pairs, source, settings)
+        if found.where("similar").isEmpty():
             break
-        tested, links = tested.union(pairs), links.union(found)
+        tested = tested.union(found)
     sets = sets.join(groups, "id", "left").select(F.col("key"), F.coalesce("component", "id").alias("component_id"))
     placed = sketched.join(sets, "key", "left").select(
         F.col("id").alias(key), F.col("size").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id")
