@@ -63,21 +63,21 @@ def route(offers: dict[tuple, int], quotas: dict[str | None, int], passes: int =
     for level in range(1, passes + 1):
         for start in offers:
             while (spare := level * offers[start] - given[start]) > 0:
-                came, queue, end = {start: None}, deque([start]), None
-                while queue and end is None:
+                came, queue, reached = {start: None}, deque([start]), False  # a source may be None
+                while queue and not reached:
                     pattern = queue.popleft()
                     for source in pattern:
                         if ("source", source) in came:
                             continue
                         came["source", source] = pattern
                         if taken[source] < quotas[source]:
-                            end = source
+                            end, reached = source, True
                             break
                         for other in members[source]:
                             if other not in came and sent[other, source] > 0:
                                 came[other] = source
                                 queue.append(other)
-                if end is None:
+                if not reached:
                     break
                 path, source = [], end
                 while True:
