@@ -242,7 +242,9 @@ def answer_latency_by_year(posts: DataFrame) -> DataFrame:
         F.col("accepted_answer_id").alias("answer_id"), F.col("creation_date").alias("asked")
     )
     a = posts.select(F.col("post_id").alias("answer_id"), F.col("creation_date").alias("answered"))
-    hours = (F.unix_micros(F.col("answered").cast("timestamp")) - F.unix_micros(F.col("asked").cast("timestamp"))) / 3.6e9
+    # The times carry no zone, so they are subtracted as they are.
+    seconds = F.expr("CAST(CAST(answered - asked AS INTERVAL SECOND) AS DECIMAL(18, 6))")
+    hours = seconds.cast("double") / 3600
     joined = q.join(a, "answer_id").where(F.col("asked").isNotNull() & F.col("answered").isNotNull())
     return joined.groupBy(calendar_year(F.col("asked")).alias("year")).agg(
         F.count(F.lit(1)).alias("answered_questions"),

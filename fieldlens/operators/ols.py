@@ -153,29 +153,29 @@ def coefficient_table(spark: SparkSession, fit: OlsFit, level: float = 0.95) ->
 
 
 def _skewtest_z(skew: float, n: int) -> float:
-    y = skew * math.sqrt(((n + 1) * (n + 3)) / (6.0 * (n - 2)))
-    beta2 = 3.0 * (n * n + 27 * n - 70) * (n + 1) * (n + 3) / ((n - 2.0) * (n + 5) * (n + 7) * (n + 9))
-    w2 = -1 + math.sqrt(2 * (beta2 - 1))
-    delta = 1 / math.sqrt(0.5 * math.log(w2))
-    alpha = math.sqrt(2.0 / (w2 - 1))
-    y = 1.0 if y == 0 else y
-    return delta * math.log(y / alpha + math.sqrt((y / alpha) ** 2 + 1))
+    """D'Agostino's (1970) normal score of a sample skewness: delta * asinh(Y / alpha).
+
+    Y is the skewness over its standard deviation under normality; delta and alpha fit a
+    Johnson S_U curve to the fourth moment of Y.
+    """
+    variance = 6 * (n - 2) / ((n + 1) * (n + 3))
+    fourth = 3 * (n**2 + 27 * n - 70) * (n + 1) * (n + 3) / ((n - 2) * (n + 5) * (n + 7) * (n + 9))
+    w_squared = math.sqrt(2 * fourth - 2) - 1
+    return math.asinh(skew / math.sqrt(variance) * math.sqrt((w_squared - 1) / 2)) / math.sqrt(math.log(w_squared) / 2)
 
 
 def _kurtosistest_z(kurt: float, n: int) -> float:
-    e = 3.0 * (n - 1) / (n + 1)
-    varb2 = 24.0 * n * (n - 2) * (n - 3) / ((n + 1) * (n + 1.0) * (n + 3) * (n + 5))
-    x = (kurt - e) / math.sqrt(varb2)
-    sqrtbeta1 = 6.0 * (n * n - 5 * n + 2) / ((n + 7) * (n + 9.0)) * math.sqrt(
-        (6.0 * (n + 3) * (n + 5)) / (n * (n - 2) * (n - 3))
-    )
-    a = 6.0 + 8.0 / sqrtbeta1 * (2.0 / sqrtbeta1 + math.sqrt(1 + 4.0 / (sqrtbeta1 ** 2)))
-    term1 = 1 - 2 / (9.0 * a)
-    denom = 1 + x * math.sqrt(2 / (a - 4.0))
-    if denom == 0:
-        return float("nan")
-    term2 = math.copysign(((1 - 2.0 / a) / abs(denom)) ** (1 / 3.0), denom)
-    return (term1 - term2) / math.sqrt(2 / (9.0 * a))
+    """Anscombe and Glynn's (1983) normal score of a sample kurtosis.
+
+    The standardised kurtosis is matched to a chi-squared variable with ``freedom`` degrees
+    by its skewness, and the Wilson-Hilferty cube root makes that normal.
+    """
+    mean, variance = 3 * (n - 1) / (n + 1), 24 * n * (n - 2) * (n - 3) / ((n + 1) ** 2 * (n + 3) * (n + 5))
+    skewness = 6 * (n**2 - 5 * n + 2) / ((n + 7) * (n + 9)) * math.sqrt(6 * (n + 3) * (n + 5) / (n * (n - 2) * (n - 3)))
+    freedom = 6 + 8 / skewness * (2 / skewness + math.hypot(1, 2 / skewness))
+    ratio = (1 - 2 / freedom) / (1 + (kurt - mean) / math.sqrt(variance) * math.sqrt(2 / (freedom - 4)))
+    spread = 2 / (9 * freedom)
+    return (1 - spread - math.cbrt(ratio)) / math.sqrt(spread)
 
 
 def fit_statistics(spark: SparkSession, fit: OlsFit) -> DataFrame:

@@ -117,11 +117,16 @@ def placebo_cutoffs(collapsed: DataFrame, shifts: tuple[float, ...], h: float =
     """Fixed-bandwidth local linear jump at the true cutoff (shift 0) and at placebo
     cutoffs ``shift`` away from it, in one aggregation over all cutoffs.
 
+    A placebo uses only points on its own side of the true cutoff, so that the true jump
+    cannot show up in it.
+
     A side with fewer than two distinct margins inside the bandwidth gives NULL.
     """
     pts = collapsed.where(F.col("tip_pct").isNotNull()).select(
         F.explode(F.array(*[F.lit(float(s)) for s in shifts])).alias("shift"), "margin", "tip_pct"
     )
+    shift, margin = F.col("shift"), F.col("margin")
+    pts = pts.where((shift == 0) | ((shift < 0) & (margin < 0)) | ((shift > 0) & (margin >= 0)))
     x = F.col("margin") - F.col("shift")
     w = triangular_weight(x, h)
     pts = pts.select("shift", x.alias("x"), F.col("tip_pct").alias("y"), w.alias("w")).where("w > 0")

@@ -128,13 +128,13 @@ def global_row_number(
     partition_by: Sequence[str] = (),
     name: str = "row_number",
 ) -> DataFrame:
-    """1-based row numbers in ``order_by`` order (within ``partition_by`` groups), exact.
+    """1-based BIGINT row numbers in ``order_by`` order (within ``partition_by`` groups), exact.
 
     ``order_by`` must be a total order; ties would make the numbering arbitrary.
     """
     ones = df.withColumn("_one", F.lit(1).cast("long"))
     numbered = running_totals(ones, partition_by, order_by, ["_one"], prefix="_rn")
-    return numbered.withColumn(name, F.col("_rn_one").cast("int")).drop("_one", "_rn_one")
+    return numbered.withColumn(name, F.col("_rn_one")).drop("_one", "_rn_one")
 
 
 def crosstab(

@@ -186,7 +186,7 @@ def restaurant_negative_reviews(scored: DataFrame, restaurant: str = "Aloha Bowl
     ).select("review_id", "review")
     neg = materialize(neg)
     numbered = global_row_number(neg, [F.col("review_id")], name="complaint_number")
-    return numbered.select("complaint_number", "review_id", "review")
+    return numbered.select(F.col("complaint_number").cast("int").alias("complaint_number"), "review_id", "review")
 
 
 def positive_documents(scored: DataFrame, min_token_len: int = 2) -> DataFrame:

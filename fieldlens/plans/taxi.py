@@ -170,7 +170,8 @@ def tips_rd_placebo_cutoffs(spark: SparkSession, tables_dir: str, h: float = 5.0
 TIPS_RD_PLACEBO_CUTOFFS_SQL = f"""
 WITH p AS (SELECT margin, tip_pct FROM ({TIPS_RD_COLLAPSE_SQL}) WHERE tip_pct IS NOT NULL),
 q AS (SELECT o.off, margin - o.off AS x, tip_pct AS y, greatest(0, 1 - abs(margin - o.off) / 5.0) AS w
-      FROM p CROSS JOIN (VALUES (-5.0::DOUBLE), (-2.5), (0.0), (2.5), (5.0)) o(off)),
+      FROM p CROSS JOIN (VALUES (-5.0::DOUBLE), (-2.5), (0.0), (2.5), (5.0)) o(off)
+      WHERE o.off = 0 OR (o.off < 0 AND margin < 0) OR (o.off > 0 AND margin >= 0)),
 s AS (SELECT off, x >= 0 AS r, count(*) AS n, count(DISTINCT x) AS d, sum(w) AS s0, sum(w * x) AS s1,
              sum(w * x * x) AS s2, sum(w * y) AS t0, sum(w * x * y) AS t1 FROM q WHERE w > 0 GROUP BY 1, 2),
 i AS (SELECT off, r, n, CASE WHEN d >= 2 THEN (s2 * t0 - s1 * t1) / (s0 * s2 - s1 * s1) END AS a FROM s)

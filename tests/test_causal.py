@@ -114,3 +114,26 @@ def test_whole_rd_job(spark, sf001):
     assert row.h > 0 and row.b > 0 and row.robust_ci_low < row.robust_estimate < row.robust_ci_high
     bws = taxi.tips_rd_bandwidth(spark, sf001).collect()[0]
     assert abs(bws.h - row.h) < 1e-9
+
+
+def test_normality_scores_are_odd_and_zero_at_the_normal_value():
+    from fieldlens.operators.ols import _skewtest_z
+
+    assert _skewtest_z(0.0, 100) == 0.0
+    assert _skewtest_z(0.3, 100) == -_skewtest_z(-0.3, 100) > 0
+
+
+def test_incomplete_beta_known_values():
+    from fieldlens.operators.stats import betainc_regularized
+
+    assert abs(betainc_regularized(2, 3, 0.5) - 0.6875) < 1e-14
+    assert abs(betainc_regularized(0.5, 0.5, 0.25) - 1 / 3) < 1e-14
+    assert abs(betainc_regularized(5000, 5000, 0.5) - 0.5) < 1e-11
+
+
+def test_placebo_cutoffs_ignore_the_true_jump(spark):
+    from fieldlens.operators.rd import placebo_cutoffs
+
+    steps = spark.createDataFrame([(m / 4, float(m >= 0)) for m in range(-40, 41)], "margin double, tip_pct double")
+    found = {r.offset: r.estimate for r in placebo_cutoffs(steps, (-2.5, 0.0, 2.5)).collect()}
+    assert abs(found[0.0] - 1) < 1e-9 and abs(found[-2.5]) < 1e-9 and abs(found[2.5]) < 1e-9
