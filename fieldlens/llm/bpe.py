@@ -6,6 +6,10 @@ from left to right by the longest matching tokens, stepping back to a shorter to
 to the previous position, where a pair does not fit. Pair checks are memoised, and each
 position is given up at most once.
 
+A pair fits when, at no moment of its merging, the tokens that then meet at the border
+would merge with each other before either merges inwards. Every token's last merge is
+known, so the check goes back through these moments without merging anything.
+
 Bytes are read as Latin-1 characters, which is what the matcher's trie takes.
 """
 
@@ -14,6 +18,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import re
+from array import array
 from functools import lru_cache
 
 import ahocorasick
@@ -44,66 +49,78 @@ class BytePairCodec:
             self.matches.add_word(token.decode("latin-1"), (len(token), rank))
         self.matches.make_automaton()
         self.by_text = {token.decode("latin-1"): rank for token, rank in self.ranks.items()}
+        self.shorter = [self._shorter(token.decode("latin-1")) for token in self.vocabulary]
         self.split = regex.compile(pattern).findall
         self.parts: dict[str, bytes] = {}
         self.pieces: dict[str, bytes] = {}
         self.fits = lru_cache(maxsize=MAX_REMEMBERED)(self._fits)
+        self.halves = lru_cache(maxsize=None)(self._halves)
 
-    def _merge(self, data: bytes) -> list[int]:
-        """Tokens of a short byte string by plain merging, lowest rank first."""
-        parts = [data[i : i + 1] for i in range(len(data))]
-        while len(parts) > 1:
-            rank, at = min((self.ranks.get(parts[i] + parts[i + 1], len(self.vocabulary)), i) for i in range(len(parts) - 1))
-            if rank == len(self.vocabulary):
-                break
+    def _halves(self, token: bytes) -> tuple[bytes, bytes]:
+        """The two tokens whose merge gives ``token``, found by merging its bytes, lowest rank first."""
+        parts = [token[i : i + 1] for i in range(len(token))]
+        while len(parts) > 2:
+            at = min(range(len(parts) - 1), key=lambda i: self.ranks.get(parts[i] + parts[i + 1], len(self.vocabulary)))
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return [self.ranks[p] for p in parts]
+        return parts[0], parts[1]
 
     def _fits(self, left: int, right: int) -> bool:
-        return self._merge(self.vocabulary[left] + self.vocabulary[right]) == [left, right]
+        ranks, never = self.ranks, len(self.vocabulary)
+        a, b = self.vocabulary[left], self.vocabulary[right]
+        until = never  # rank of the merge that ends the moment at which a and b meet
+        while ranks.get(a + b, never) >= until:
+            if len(a) == len(b) == 1:
+                return True
+            # Undo the later of the two merges; of equal ones, the right one came later.
+            if len(b) > 1 and (len(a) == 1 or ranks[b] >= ranks[a]):
+                until = ranks[b]
+                b = self.halves(b)[0]
+                if ranks.get(a + b, never) == until:  # the same merge, further left, comes first
+                    return False
+            else:
+                until = ranks[a]
+                a = self.halves(a)[1]
+        return False
 
-    def _shorter(self, piece: str, at: int, length: int) -> tuple[int, int] | None:
-        """The longest token at ``at`` that is shorter than ``length``."""
-        while length := length - 1:
-            if piece[at : at + length] in self.by_text:
-                return length, self.by_text[piece[at : at + length]]
-        return None
+    def _shorter(self, token: str) -> tuple[int, int] | None:
+        """Length and rank of the longest token that ``token`` starts with, itself excepted."""
+        lengths = (n for n in range(len(token) - 1, 0, -1) if token[:n] in self.by_text)
+        return next(((n, self.by_text[token[:n]]) for n in lengths), None)
 
     def encode_piece(self, data: bytes) -> list[int]:
         """Token ids of one match of the split pattern."""
         if data in self.ranks:
             return [self.ranks[data]]
-        piece, fits = data.decode("latin-1"), self.fits
+        piece, fits, shorter = data.decode("latin-1"), self.fits, self.shorter
         longest: list = [None] * (len(piece) + 1)
         for last, match in self.matches.iter(piece):  # of one start, the longest comes last
             longest[last + 1 - match[0]] = match
         tokens: list[int] = []
-        lengths: list[int] = []
         dead: set[int] = set()  # positions from which no sequence reaches the end
         at, match = 0, longest[0]
         while at < len(piece):
             while match and (tokens and not fits(tokens[-1], match[1]) or at + match[0] in dead):
-                match = self._shorter(piece, at, match[0])
+                match = shorter[match[1]]
             if match:
                 tokens.append(match[1])
-                lengths.append(match[0])
                 at += match[0]
                 match = longest[at]
             else:
                 dead.add(at)
-                tokens.pop()
-                length = lengths.pop()
-                at -= length
-                match = self._shorter(piece, at, length)
+                last = tokens.pop()
+                at -= len(self.vocabulary[last])
+                match = shorter[last]
         return tokens
 
     def _encode_pieces(self, text: str) -> bytes:
         """Tokens of a text by the split pattern alone."""
         pieces, known = self.split(text), self.pieces
+        if len(pieces) == 1:
+            return array("i", self.encode_piece(text.encode("utf-8", "surrogatepass"))).tobytes()
         found = list(map(known.get, pieces))
         for i, ids in enumerate(found):
             if ids is None:
-                ids = np.array(self.encode_piece(pieces[i].encode("utf-8", "surrogatepass")), np.int32).tobytes()
+                ids = array("i", self.encode_piece(pieces[i].encode("utf-8", "surrogatepass"))).tobytes()
                 found[i] = ids
                 if len(pieces[i]) < MAX_LENGTH:
                     known[pieces[i]] = ids
@@ -168,6 +185,21 @@ class Tokenizer:
 
         return ids(text)
 
+    def round_trip(self, text: Column) -> Column:
+        """A struct of a text's token ids and the bytes that they decode to.
+
+        ``decode(encode(text))`` beside ``encode(text)`` would encode every text twice.
+        """
+        ranks = self._ranks
+
+        @F.pandas_udf("ids array<int>, decoded binary")
+        def both(texts: pd.Series) -> pd.DataFrame:
+            tool = codec(ranks.value)
+            ids = [tool.encode(t) for t in texts]
+            return pd.DataFrame({"ids": pd.Series(ids, dtype=object), "decoded": pd.Series([tool.decode(i.tolist()) for i in ids], dtype=object)})
+
+        return both(text)
+
     def decode(self, ids: Column) -> Column:
         """The bytes that token ids stand for; missing ids give empty bytes."""
         ranks = self._ranks

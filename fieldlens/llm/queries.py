@@ -88,8 +88,7 @@ def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Byte-level BPE tokens of each document, decoded again."""
     tokenizer = bpe.Tokenizer(spark, rank_file())
     docs = read_table(spark, tables_dir, "documents")
-    encoded = docs.select("doc_id", tokenizer.encode(F.col("text")).alias("ids"))
-    return encoded.withColumn("decoded", tokenizer.decode(F.col("ids"))).select(
+    return docs.select("doc_id", tokenizer.round_trip(F.col("text")).alias("tokens")).select("doc_id", "tokens.*").select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
