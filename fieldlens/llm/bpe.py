@@ -33,7 +33,7 @@ SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
 # What one process remembers: encoded strings of fewer than MAX_LENGTH characters.
-MAX_REMEMBERED, MAX_LENGTH = 400_000, 64
+MAX_REMEMBERED, MAX_LENGTH = 1_000_000, 64
 _WIDE_GAP = re.compile(r" \s|\s |^ | \Z")
 
 
