@@ -32,11 +32,31 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
-# What one process remembers: encoded strings of fewer than MAX_LENGTH characters.
-MAX_REMEMBERED, MAX_LENGTH = 1_000_000, 64
+# What one process remembers: encoded strings of fewer than MAX_LENGTH characters, and pair checks.
+MAX_REMEMBERED, MAX_LENGTH, MAX_PAIRS = 200_000, 64, 500_000
 _WIDE_GAP = re.compile(r" \s|\s |^ | \Z")
 
 
+class Memory:
+    """Tokens of strings met lately. When ``recent`` is full it replaces ``older``, so what
+    is still in use moves on and the rest is forgotten."""
+
+    def __init__(self):
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def recall(self, text: str, encode) -> bytes:
+        """The tokens of a string that is not in ``recent``."""
+        ids = self.older.get(text)
+        if ids is None:
+            ids = encode(text)
+        if len(text) < MAX_LENGTH:
+            if len(self.recent) >= MAX_REMEMBERED:
+                self.older, self.recent = self.recent, {}
+            self.recent[text] = ids
+        return ids
+
+
 class BytePairCodec:
     """Encodes and decodes with the ranks of one vocabulary."""
 
@@ -51,9 +71,8 @@ class BytePairCodec:
         self.by_text = {token.decode("latin-1"): rank for token, rank in self.ranks.items()}
         self.shorter = [self._shorter(token.decode("latin-1")) for token in self.vocabulary]
         self.split = regex.compile(pattern).findall
-        self.parts: dict[str, bytes] = {}
-        self.pieces: dict[str, bytes] = {}
-        self.fits = lru_cache(maxsize=MAX_REMEMBERED)(self._fits)
+        self.parts, self.pieces = Memory(), Memory()
+        self.fits = lru_cache(maxsize=MAX_PAIRS)(self._fits)
         self.halves = lru_cache(maxsize=None)(self._halves)
 
     def _halves(self, token: bytes) -> tuple[bytes, bytes]:
@@ -112,22 +131,23 @@ class BytePairCodec:
                 match = shorter[last]
         return tokens
 
+    def _encode_new(self, piece: str) -> bytes:
+        return array("i", self.encode_piece(piece.encode("utf-8", "surrogatepass"))).tobytes()
+
     def _encode_pieces(self, text: str) -> bytes:
         """Tokens of a text by the split pattern alone."""
-        pieces, known = self.split(text), self.pieces
+        pieces = self.split(text)
         if len(pieces) == 1:
-            return array("i", self.encode_piece(text.encode("utf-8", "surrogatepass"))).tobytes()
-        found = list(map(known.get, pieces))
+            return self._encode_new(text)
+        found = list(map(self.pieces.recent.get, pieces))
         for i, ids in enumerate(found):
             if ids is None:
-                ids = array("i", self.encode_piece(pieces[i].encode("utf-8", "surrogatepass"))).tobytes()
-                found[i] = ids
-                if len(pieces[i]) < MAX_LENGTH:
-                    known[pieces[i]] = ids
-        if len(known) > MAX_REMEMBERED:
-            known.clear()
+                found[i] = self.pieces.recall(pieces[i], self._encode_new)
         return b"".join(found)
 
+    def _encode_part(self, part: str) -> bytes:
+        return self._encode_pieces(" " + part)
+
     def encode(self, text: str | None) -> np.ndarray:
         """Token ids of a text.
 
@@ -139,16 +159,11 @@ class BytePairCodec:
         if _WIDE_GAP.search(text):
             return np.frombuffer(self._encode_pieces(text), dtype=np.int32)
         first, *parts = text.split(" ")
-        known = self.parts
-        found = list(map(known.get, parts))
+        found = list(map(self.parts.recent.get, parts))
         if None in found:
             for i, ids in enumerate(found):
                 if ids is None:
-                    found[i] = ids = self._encode_pieces(" " + parts[i])
-                    if len(parts[i]) < MAX_LENGTH:
-                        known[parts[i]] = ids
-            if len(known) > MAX_REMEMBERED:
-                known.clear()
+                    found[i] = self.parts.recall(parts[i], self._encode_part)
         return np.frombuffer(self._encode_pieces(first) + b"".join(found), dtype=np.int32)
 
     def decode(self, ids) -> bytes:
