@@ -89,7 +89,8 @@ def load_comments(spark: SparkSession, db: str, batches: DataFrame) -> str:
 
     Tables: ``comment_files_loaded`` (ledger of file names), ``comment_quarantine``
     (unparsable payloads), ``comments_raw`` (one VARIANT per array element) and the
-    view ``comments``.
+    view ``comments``. The ledger is written last. After a load that stopped before it, the
+    next one adds only the files that each table still lacks.
     """
     ledger, quarantine, raw = f"{db}.comment_files_loaded", f"{db}.comment_quarantine", f"{db}.comments_raw"
     wh.create_table(spark, ledger, LEDGER_SCHEMA)
@@ -101,9 +102,13 @@ def load_comments(spark: SparkSession, db: str, batches: DataFrame) -> str:
     )
     parsed = cm.parse_payloads(fresh).select("batch_id", "file_name", "arrived_at", "payload", "elements")
     parsed = parsed.persist()
+
+    def missing_from(table: str) -> DataFrame:
+        return parsed.join(spark.table(table).select("file_name").distinct(), "file_name", "left_anti")
+
     try:
-        cm.raw_comments(parsed).select("file_name", "batch_id", "element_index", "v").write.insertInto(raw)
-        cm.quarantined(parsed).write.insertInto(quarantine)
+        cm.raw_comments(missing_from(raw)).select("file_name", "batch_id", "element_index", "v").write.insertInto(raw)
+        cm.quarantined(missing_from(quarantine)).write.insertInto(quarantine)
         parsed.select("file_name", "batch_id").write.insertInto(ledger)
     finally:
         parsed.unpersist()
@@ -174,9 +179,8 @@ def forum_comments_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFr
 
     run = new_run_dir(spark, "forum_comments_stream")
     query = start_comment_ingest(
-        spark, tables_dir, f"{run}/comments", f"{run}/checkpoint",
-        file_glob="forum_comment_batches.parquet",
-    )
+        spark, f"{tables_dir}/forum_comment_batches[.]parquet", f"{run}/comments", f"{run}/checkpoint"
+    )  # a pattern matches the table as one file and as a folder of files; a plain path must be a folder
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

@@ -1,7 +1,8 @@
 """Comment files: JSON arrays of comment objects, landed one file per delivery.
 
-Each payload is parsed once into a VARIANT; a payload that is not a JSON array is
-quarantined with its file name. Array elements become one raw VARIANT row each, and
+A payload is parsed into a VARIANT. Where that fails, because the array exceeds the type's
+size limit or one element repeats a key, the array is split first and each element parsed
+alone. A payload that is not a JSON array is quarantined with its file name. Array elements become one raw VARIANT row each, and
 typed fields are read from the element's top-level keys on demand (schema on read).
 """
 
@@ -46,17 +47,34 @@ def first_delivery_per_file(batches: DataFrame) -> DataFrame:
 
 def parse_payloads(files: DataFrame) -> DataFrame:
     """Add ``elements``: the payload's top-level JSON array as array<variant>, or
-    NULL when the payload does not parse or is not an array."""
+    NULL when the payload does not parse or is not an array.
+
+    Of an element that repeats a key, only the typed fields stay, each with its last value.
+    """
     doc = F.expr("try_parse_json(payload)")
-    return files.withColumn("elements", F.try_variant_get(doc, "$", "array<variant>"))
+    # Inside an object, text after the array is an error instead of being ignored.
+    wrapped = F.concat(F.lit('{"elements":'), F.col("payload"), F.lit("}"))
+    split = F.from_json(wrapped, "elements array<string>")["elements"]
+    fields = ", ".join(f"{name} string" for name, _ in COMMENT_FIELDS)
+    alone = F.transform(
+        split, lambda e: F.coalesce(F.try_parse_json(e), F.to_variant_object(F.from_json(e, fields)))
+    )
+    return files.withColumn(
+        "elements", F.when(doc.isNull(), alone).otherwise(F.try_variant_get(doc, "$", "array<variant>"))
+    )
+
+
+def quarantine_reason() -> Column:
+    """Why a parsed payload has no elements."""
+    return F.when(F.expr("try_parse_json(payload)").isNull(), F.lit("payload is not valid JSON")).otherwise(
+        F.lit("payload is not a JSON array")
+    )
 
 
 def quarantined(parsed: DataFrame) -> DataFrame:
     """Deliveries whose payload is not a JSON array, with the reason."""
     return parsed.where(F.col("elements").isNull()).select(
-        "batch_id", "file_name", "arrived_at",
-        F.when(F.expr("try_parse_json(payload)").isNull(), F.lit("payload is not valid JSON"))
-        .otherwise(F.lit("payload is not a JSON array")).alias("reason"),
+        "batch_id", "file_name", "arrived_at", quarantine_reason().alias("reason")
     )
 
 

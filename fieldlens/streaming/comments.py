@@ -41,18 +41,11 @@ def landed_comment_stream(
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     deliveries = reader.parquet(landing_dir)
     parsed = cm.parse_payloads(deliveries.dropDuplicates(["file_name"]))
-    good = parsed.where(F.col("elements").isNotNull()).select(
-        "file_name", "batch_id", "arrived_at",
-        F.posexplode("elements").alias("element_index", "v"),
-        F.lit(None).cast("string").alias("reason"),
+    reason = F.when(F.col("elements").isNull(), cm.quarantine_reason())
+    rows = parsed.withColumn("reason", reason).select(
+        "file_name", "batch_id", "arrived_at", F.posexplode_outer("elements").alias("element_index", "v"), "reason"
     )
-    bad = cm.quarantined(parsed).select(
-        "file_name", "batch_id", "arrived_at",
-        F.lit(None).cast("int").alias("element_index"),
-        F.lit(None).cast("variant").alias("v"),
-        "reason",
-    )
-    return good.unionByName(bad)
+    return rows.where("element_index IS NOT NULL OR reason IS NOT NULL")  # an empty array has neither
 
 
 def start_comment_ingest(

@@ -48,3 +48,11 @@ def test_restarts_neither_lose_nor_repeat(spark, sf001):
 
 def _start(spark, landing, out, cp):
     return start_comment_ingest(spark, landing + "/*", out, cp, max_files_per_trigger=1)
+
+
+def test_stream_reads_a_folder_of_part_files(spark, sf001):
+    tables = tempfile.mkdtemp(prefix="fieldlens-stream-")
+    batches = read_table(spark, sf001, "forum_comment_batches")
+    batches.repartition(3).write.parquet(os.path.join(tables, "forum_comment_batches.parquet"))
+    got = warehouse.forum_comments_stream_ingest(spark, tables)
+    assert got.count() == warehouse.forum_comments_load(spark, sf001).count()
