@@ -33,7 +33,8 @@ SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
 # What one process remembers: encoded strings of fewer than MAX_LENGTH characters, and pair checks.
-MAX_REMEMBERED, MAX_LENGTH, MAX_PAIRS = 200_000, 64, 500_000
+MAX_REMEMBERED, MAX_LENGTH, MAX_PAIRS = 100_000, 64, 200_000
+DECODED_AT_ONCE = 65_536
 _WIDE_GAP = re.compile(r" \s|\s |^ | \Z")
 
 
@@ -166,8 +167,11 @@ class BytePairCodec:
                     found[i] = self.parts.recall(parts[i], self._encode_part)
         return np.frombuffer(self._encode_pieces(first) + b"".join(found), dtype=np.int32)
 
-    def decode(self, ids) -> bytes:
-        return b"".join(map(self.vocabulary.__getitem__, ids))
+    def decode(self, ids: np.ndarray | list[int]) -> bytes:
+        """The bytes of a token sequence; of a long one, few ids at a time are Python objects."""
+        ids = np.asarray(ids)
+        slices = (ids[i : i + DECODED_AT_ONCE].tolist() for i in range(0, len(ids), DECODED_AT_ONCE))
+        return b"".join(b"".join(map(self.vocabulary.__getitem__, some)) for some in slices)
 
 
 _codecs: dict[bytes, BytePairCodec] = {}
@@ -211,7 +215,7 @@ class Tokenizer:
         def both(texts: pd.Series) -> pd.DataFrame:
             tool = codec(ranks.value)
             ids = [tool.encode(t) for t in texts]
-            return pd.DataFrame({"ids": pd.Series(ids, dtype=object), "decoded": pd.Series([tool.decode(i.tolist()) for i in ids], dtype=object)})
+            return pd.DataFrame({"ids": pd.Series(ids, dtype=object), "decoded": pd.Series([tool.decode(i) for i in ids], dtype=object)})
 
         return both(text)
 
@@ -222,6 +226,6 @@ class Tokenizer:
         @F.pandas_udf("binary")
         def data(tokens: pd.Series) -> pd.Series:
             tool = codec(ranks.value)
-            return pd.Series([b"" if t is None else tool.decode(t.tolist()) for t in tokens], dtype=object)
+            return pd.Series([b"" if t is None else tool.decode(t) for t in tokens], dtype=object)
 
         return data(ids)
