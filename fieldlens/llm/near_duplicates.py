@@ -6,10 +6,12 @@ bin each, so filling is certain. Two sketches agree in a bin with a probability
 the Jaccard similarity of the sets. Sets that agree in a whole band of bins become
 candidates, and full sets decide.
 
-Equal sets are joined into one before banding. In a bucket, members are compared with one
-leader, never all with all. Where a bucket still holds several components, another leader
-is tried, until a round finds no new link. With the standard bands two sets of similarity
-0.75 miss each other with a probability of about 2 in 100,000.
+Equal sets are joined into one before banding. In a bucket, members are first compared with
+one leader. Where a bucket still holds several components, more and more of its members
+lead, and each is compared with the members of other components. This ends when the members
+that have not led lie in one component, so every two candidates are compared or linked
+through others. With the standard bands two sets of similarity 0.75 miss each other with a
+probability of about 2 in 100,000.
 
 Documents without words have an empty set and are linked with nothing.
 """
@@ -30,6 +32,8 @@ from fieldlens.llm.fingerprints import Runs, mix, utf8, word_hashes
 from fieldlens.operators.relational import materialize
 
 SMALL_SIDE = 2_000_000  # ids that are sent to every executor; more are joined by a shuffle
+SMALL_TEXTS = 16_000_000  # bytes of texts that are sent to every executor
+FIRST_LEADERS, MORE_LEADERS = 4, 8  # leaders of a bucket in the first round, and how many times as many in each further one
 
 
 @dataclass(frozen=True)
@@ -89,10 +93,10 @@ def linked(settings: Settings):
 
     @F.pandas_udf(T.BooleanType())
     def similar(left: pd.Series, right: pd.Series) -> pd.Series:
-        known = lru_cache(maxsize=64)(lambda text: shingles(text, settings.words))
+        known = lru_cache(maxsize=2048)(lambda text: shingles(text, settings.words))
         out = []
         for a, b in zip(left, right):
-            x, y = known(b), shingles(a, settings.words)
+            x, y = known(b), known(a)
             both = len(np.intersect1d(x, y, assume_unique=True))
             out.append(100 * both >= settings.percent * (len(x) + len(y) - both))
         return pd.Series(out, dtype=bool)
@@ -109,11 +113,26 @@ def _among(rows: DataFrame, ids: DataFrame) -> DataFrame:
 def _verified(pairs: DataFrame, texts: DataFrame, settings: Settings) -> DataFrame:
     """The pairs (a, b) whose texts' full sets are similar enough."""
     some = materialize(_among(texts, pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()))
+    if (some.agg(F.sum(F.octet_length("text"))).first()[0] or 0) <= SMALL_TEXTS:
+        some = F.broadcast(some)  # else each pair would take its texts through the shuffle
     left = pairs.join(some.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
     joined = left.join(some.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
     return joined.where(linked(settings)("text_a", "text_b")).select("a", "b")
 
 
+def _led(members: DataFrame, reach: int) -> DataFrame:
+    """Pairs (a, b) of a leader and a member of another component, from the first bucket that they share."""
+    a, b = members.alias("a"), members.where(F.col("turn") < reach).alias("b")
+    common = F.zip_with("a.bands", "b.bands", lambda x, y: x == y)
+    return a.join(
+        b,
+        (F.col("a.band") == F.col("b.band")) & (F.col("a.value") == F.col("b.value"))
+        & (F.col("a.component") != F.col("b.component"))
+        & ((F.col("a.turn") >= reach) | (F.col("a.id") > F.col("b.id")))
+        & (F.array_position(common, True) == F.col("a.band") + 1),
+    ).select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: Column | None = None, settings: Settings = Settings()) -> DataFrame:
     """(key, n_shingles, component_id, kept) for every document.
 
@@ -126,26 +145,25 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: Column | None =
         sketched.where("size > 0").groupBy("key").agg(F.min("id").alias("id"), F.first("bands").alias("bands"))
     )
     buckets = sets.select("id", F.posexplode("bands").alias("band", "value"))
-    shared = buckets.groupBy("band", "value").agg(F.min("id").alias("leader"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    members = materialize(buckets.join(shared, ["band", "value"]))
+    shared = buckets.groupBy("band", "value").agg(F.min("id").alias("leader"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    # A member leads its bucket once this share of the bucket's size is below the round's reach.
+    share = F.shiftrightunsigned(F.xxhash64("id"), 11) / F.lit(2.0**53) * F.col("n")
+    members = materialize(buckets.join(shared, ["band", "value"]).withColumn("turn", share))
     pairs = materialize(members.where("id != leader").select(F.col("id").alias("a"), F.col("leader").alias("b")).distinct())
-    tested, links = pairs, materialize(_verified(pairs, source, settings))
+    links = materialize(_verified(pairs, source, settings))
+    groups, tried, reach = connected_components(links), 0, FIRST_LEADERS
     while True:
-        groups = connected_components(links)
-        placed = members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        mixed = placed.groupBy("band", "value").agg(
-            F.min("component").alias("lowest"), F.max(F.struct("component", "id")).alias("top")
-        ).where("lowest != top.component")
-        pairs = (
-            placed.join(mixed, ["band", "value"]).where("component != top.component")
-            .select(F.greatest("id", "top.id").alias("a"), F.least("id", "top.id").alias("b")).distinct()
-            .join(tested.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), ["a", "b"], "left_anti")
-        )
-        pairs = materialize(pairs)
-        found = materialize(_verified(pairs, source, settings))
-        if found.isEmpty():
+        untried = members.where((F.col("id") != F.col("leader")) & (F.col("turn") >= tried)).select("band", "value", "id", "turn")
+        placed = untried.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+        mixed = placed.groupBy("band", "value").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+        unsettled = materialize(placed.join(mixed.select("band", "value"), ["band", "value"], "left_semi").join(sets.select("id", "bands"), "id"))
+        if unsettled.isEmpty():
             break
-        tested, links = tested.union(pairs), links.union(found)
+        found = materialize(_verified(materialize(_led(unsettled, reach)), source, settings))
+        if not found.isEmpty():
+            links = links.union(found)
+            groups = connected_components(links)
+        tried, reach = reach, reach * MORE_LEADERS
     sets = sets.join(groups, "id", "left").select(F.col("key"), F.coalesce("component", "id").alias("component_id"))
     placed = sketched.join(sets, "key", "left").select(
         F.col("id").alias(key), F.col("size").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id")
