@@ -39,10 +39,9 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in the amounts that bring each source to its target; repeats are rows."""
+    """Whole documents in the amounts that bring each source near its target; repeats are rows."""
     taken, _ = mixing.mix(docs, F.array("source"), mixing.word_count(F.col("text")))
-    result = mixing.mixed(docs, taken)
-    return result.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    return mixing.mixed(docs, taken)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ the flow network has one node for each pattern and source, however many document
 are. A pattern offers its words once at no cost, a second time at cost 1 and a third time
 at cost 2; each source takes up to its quota. The cheapest flow that fills the quotas says
 how many words each pattern gives. Its documents are then taken in a seeded order: whole
-passes over all of them, and for the rest the first ones, the last cut to what is needed.
+passes over all of them, and for the rest the first ones. Of the last one only some words
+count towards the quota; ``mixed`` takes it whole or not at all.
 
 Documents without words give none. A missing source is a source of its own, listed last.
 """
@@ -15,12 +16,9 @@ from __future__ import annotations
 from collections import deque
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from fieldlens.llm.fingerprints import utf8, word_bounds
 from fieldlens.operators.relational import materialize
 
 MAX_PASSES = 3
@@ -139,21 +137,12 @@ def mix(docs: DataFrame, sources: Column, size: Column, key: str = "doc_id", wei
     return some.unionByName(rest).select(key, "sources", "size", taken.alias("taken")), quotas
 
 
-@F.pandas_udf(T.StringType())
-def first_words(texts: pd.Series, counts: pd.Series) -> pd.Series:
-    """Each text up to the end of its ``count``-th word; whole where it has no more."""
-    out = []
-    for text, count in zip(texts, counts):
-        ends = word_bounds(utf8(text))[1]
-        out.append(text if count >= len(ends) else utf8(text)[: ends[count - 1] if count else 0].decode("utf-8", "surrogatepass"))
-    return pd.Series(out, dtype=object)
+def mixed(docs: DataFrame, taken: DataFrame, key: str = "doc_id") -> DataFrame:
+    """The documents of a mix: one row for each pass over a text.
 
-
-def mixed(docs: DataFrame, taken: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents of a mix: one row for each pass over a text, the last cut where needed."""
-    amounts = taken.where("taken > 0").dropDuplicates([key]).select(F.col(key).alias("_id"), F.col("size").alias("_size"), F.col("taken").alias("_taken"))
-    passes = docs.join(amounts, docs[key] == amounts["_id"]).withColumn(
-        "_pass", F.explode(F.sequence(F.lit(0), (F.ceil(F.col("_taken") / F.col("_size")) - 1).cast("int")))
-    )
-    left = F.least(F.col("_size"), F.col("_taken") - F.col("_pass") * F.col("_size"))
-    return passes.withColumn(text, first_words(F.col(text), left)).select(*docs.columns)
+    Texts stay whole. One that a mix takes in part is taken if that is half of it or more.
+    """
+    passes = F.floor(F.col("taken") / F.col("size") + 0.5).cast("int")
+    amounts = taken.where("taken > 0").dropDuplicates([key]).select(F.col(key).alias("_id"), passes.alias("_passes")).where("_passes > 0")
+    rows = docs.join(amounts, docs[key] == amounts["_id"])
+    return rows.withColumn("_pass", F.explode(F.sequence(F.lit(1), F.col("_passes")))).select(*docs.columns)
