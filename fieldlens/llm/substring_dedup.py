@@ -6,6 +6,11 @@ it goes and becomes one factor. Parsing goes on with the windows that cross the
 end, so that a passage cut by a factor boundary is found as well. Both the factor and the
 part of the reference that it copies are marked; then the text joins the reference.
 
+Only stretches of text whose anchor also occurs in a different stretch are parsed. Stretches
+that repeat as a whole, as in exact copies and inside shared passages, are found by counting
+their hashes, and so are the windows of anchors with too many stretches for one block (see
+``repeats``).
+
 Words are runs of characters that are not ASCII white space, compared unchanged. Texts of
 fewer words than a window, and missing texts, lose nothing.
 """

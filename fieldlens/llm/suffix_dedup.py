@@ -6,6 +6,11 @@ suffix with its neighbour in that order have to be measured. Along the text ever
 match is one shorter than the one before, so the matching statistics of all positions
 stream from the samples. Positions that match for a whole window are repeats.
 
+Only stretches of text whose anchor also occurs in a different stretch are indexed. Stretches
+that repeat as a whole, as in exact copies and inside shared passages, are found by counting
+their hashes, and so are the windows of anchors with too many stretches for one block (see
+``repeats``).
+
 Texts are UTF-8 bytes; missing texts are empty. Windows never cross documents. What is left
 of a text may break off inside a character, so it is returned as bytes.
 """
