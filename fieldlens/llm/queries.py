@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldlens.llm import bpe, exact_search, learned_partitions, linear, mixing, near_duplicates, quality, secret_scan, substring_dedup, suffix_dedup, toxicity
+from fieldlens.llm import bpe, exact_search, jaccard_join, learned_partitions, linear, mixing, near_duplicates, quality, secret_scan, substring_dedup, suffix_dedup, toxicity
 from fieldlens.sources.tables import read_table
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -42,6 +42,11 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_duplicates.near_duplicates(read_table(spark, tables_dir, "documents"))
 
 
+def similar_text_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents linked by a high share of common four-word runs."""
+    return jaccard_join.similar_groups(read_table(spark, tables_dir, "documents"))
+
+
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents without the passages of 35 words and more that the corpus repeats."""
     found = substring_dedup.without_repeats(read_table(spark, tables_dir, "documents"))
