@@ -30,6 +30,7 @@ from fieldlens.llm.repeats import written
 from fieldlens.operators.relational import global_row_number
 
 HEIGHT = 10
+SMALL_SIDE = 1_000_000  # parts whose figures are sent to every executor; those of more are joined by a shuffle
 
 
 def record_digest(fields: Sequence[Column]) -> Column:
@@ -117,11 +118,16 @@ def with_proofs(stored: list[DataFrame], above: DataFrame, height: int) -> DataF
     return proven
 
 
+def _beside(rows: DataFrame, trees: DataFrame) -> DataFrame:
+    """The rows with the columns that ``trees`` has for their tree, however large a tree is."""
+    return rows.join(F.broadcast(trees) if trees.count() <= SMALL_SIDE else trees, "tree")
+
+
 def _placed(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
     """The rows with their place in their tree, from 0, and the tree's number of rows."""
     numbered = global_row_number(rows, order, partition_by=["tree"], name="place").withColumn("place", F.col("place") - 1)
     numbered = written(numbered, "manifest-leaves")
-    return numbered.join(numbered.groupBy("tree").agg(F.count(F.lit(1)).alias("n")), "tree")
+    return _beside(numbered, numbered.groupBy("tree").agg(F.count(F.lit(1)).alias("n")))
 
 
 def manifest(rows: DataFrame, part: str, order: str, digest: str, height: int = HEIGHT) -> DataFrame:
@@ -136,4 +142,4 @@ def manifest(rows: DataFrame, part: str, order: str, digest: str, height: int =
     ways = with_proofs(parts, whole.select("tree", F.array().cast("array<string>").alias("proof")), height)
     ways = written(ways.join(whole, "tree").select(F.col("part").alias("tree"), F.col("digest").alias("subroot"), "root", "proof"), "manifest-parts")
     proven = with_proofs(trees, ways.select("tree", "proof"), height)
-    return proven.join(ways.drop("proof"), "tree").select("record.*", "subroot", "root", "proof")
+    return _beside(proven, ways.drop("proof")).select("record.*", "subroot", "root", "proof")
