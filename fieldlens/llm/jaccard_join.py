@@ -10,7 +10,8 @@ One index over all documents would not fit a machine, so documents meet in block
 
 1. The range of hashes is cut into more parts than two linked sets of one size can differ
    in. Linked sets then agree in a whole part. Documents that share the fingerprint of a
-   part, directly or through others, form a cluster; sharing a passage seldom suffices.
+   part, directly or through others, form a cluster. Parts that hold nothing but n-grams of
+   widely shared passages say little, and only count where no other part could agree.
 2. Small clusters are dealt into blocks. A large one is cut into pieces. Each piece is
    searched together with the first one, and then the documents that are still outside
    the cluster's largest group ask every piece.
@@ -42,7 +43,8 @@ from fieldlens.llm.repeats import written
 
 PROBED_LENGTH = 8  # longer lists may be looked up instead of merged
 SMALL_SIDE = 2_000_000  # ids that are sent to every executor; more are joined by a shuffle
-SAMPLE, COMMON_SHARE, COMMON_LEAST = 0.01, 0.001, 20  # parts that are common in a sample need no shuffle
+# What this share of a sample's documents has in common is treated apart, which saves work and changes no result.
+SAMPLE, COMMON_SHARE = 0.01, 0.001
 
 
 @dataclass(frozen=True)
@@ -68,28 +70,51 @@ def size_classes(percent: int, most: int = 1 << 40) -> np.ndarray:
     return np.array(tops)
 
 
-def part_fingerprints(items: np.ndarray, classes: np.ndarray, percent: int) -> np.ndarray:
+def part_fingerprints(items: np.ndarray, classes: np.ndarray, percent: int, common: np.ndarray) -> np.ndarray:
     """Fingerprints of the parts of a sorted set, as of its own size class and of the next."""
     n = len(items)
     if n * 100 // percent <= n:  # too small for any set but an equal one
         return np.zeros(0, np.uint64)
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(items), dtype=np.uint64)])
+    telling = np.concatenate([[0], np.cumsum(common[np.searchsorted(common, items).clip(max=len(common) - 1)] != items)])
     own, out = int(np.searchsorted(classes, n)), []
     for kind in (own, own + 1):
         differing = 2 * int(classes[kind]) * (100 - percent) // (100 + percent)
-        parts = differing + 3 + differing // 50
+        parts = differing + 4 + differing // 10
         edges = np.arange(1, parts, dtype=np.uint64) * np.uint64((1 << 64) // parts)
         ends = np.concatenate([[0], np.searchsorted(items, edges), [n]])
         found = mix((sums[ends[1:]] - sums[ends[:-1]]) ^ mix(np.arange(parts, dtype=np.uint64) + np.uint64(kind << 32)))
-        filled = ends[1:] > ends[:-1]
-        # Linked sets agree in parts - differing places. Empty parts only matter if they can be all of these.
-        out.append(found[filled] if (~filled).sum() < parts - differing else found)
+        tells = telling[ends[1:]] > telling[ends[:-1]]
+        # Linked sets agree in parts - differing places. Parts that tell nothing only matter if they can be all of these.
+        out.append(found[tells] if (~tells).sum() < parts - differing else found)
     return np.concatenate(out)
 
 
+def _ngrams(settings: Settings):
+    """Column function: the set of a text."""
+
+    @F.pandas_udf("array<long>")
+    def items(texts: pd.Series) -> pd.Series:
+        return pd.Series([word_ngrams(t, settings.words).view(np.int64) for t in texts], dtype=object)
+
+    return items
+
+
+def _often(some: DataFrame, column: str) -> DataFrame:
+    """(value, leader): what many documents of a sample have in their arrays, and the least of these documents.
+
+    A document has few values for its size, so there are at most (mean size / COMMON_SHARE).
+    """
+    least = max(3, int(some.count() * COMMON_SHARE))
+    values = some.select("id", F.explode(column).alias("value")).groupBy("value")
+    return values.agg(F.min("id").alias("leader"), F.count(F.lit(1)).alias("n")).where(F.col("n") >= least).drop("n")
+
+
 def _described(source: DataFrame, settings: Settings) -> DataFrame:
     """(id, size, key, parts): each text's set by size, fingerprint and fingerprints of parts."""
     classes = size_classes(settings.percent)
+    some = source.sample(SAMPLE, seed=1).select("id", _ngrams(settings)("text").alias("items"))
+    common = np.unique(np.array([0, *(r.value for r in _often(some, "items").collect())], np.int64).view(np.uint64))
 
     @F.pandas_udf("size long, key string, parts array<long>")
     def describe(texts: pd.Series) -> pd.DataFrame:
@@ -97,7 +122,7 @@ def _described(source: DataFrame, settings: Settings) -> DataFrame:
         for text in texts:
             items = word_ngrams(text, settings.words)
             key = f"{int(mix(items).sum(dtype=np.uint64)):x}:{int(np.bitwise_xor.reduce(mix(items + np.uint64(1)))):x}" if len(items) else None
-            rows.append((len(items), key, part_fingerprints(items, classes, settings.percent).view(np.int64)))
+            rows.append((len(items), key, part_fingerprints(items, classes, settings.percent, common).view(np.int64)))
         return pd.DataFrame(rows, columns=["size", "key", "parts"])
 
     return source.select("id", describe("text").alias("set")).select("id", "set.*")
@@ -105,13 +130,10 @@ def _described(source: DataFrame, settings: Settings) -> DataFrame:
 
 def _meetings(described: DataFrame) -> DataFrame:
     """(a, b) for documents that share a part, each with the smallest id or a common one."""
-    some = described.sample(SAMPLE, seed=1)
-    least = max(COMMON_LEAST, int(some.count() * COMMON_SHARE))
-    common = some.select("id", F.explode("parts").alias("part")).groupBy("part").agg(F.min("id").alias("leader"), F.count(F.lit(1)).alias("n"))
-    parts = described.select("id", F.explode("parts").alias("part"))
-    # A document has few parts for its size, so few can reach this share of all documents.
-    parts = parts.join(F.broadcast(common.where(F.col("n") >= least).drop("n")), "part", "left")
-    first = F.min("id").over(Window.partitionBy("part", F.when(F.col("leader").isNotNull(), F.col("id"))))
+    parts = described.select("id", F.explode("parts").alias("value"))
+    parts = parts.join(F.broadcast(_often(described.sample(SAMPLE, seed=1), "parts")), "value", "left")
+    # A part with a known leader is spread over the tasks instead of meeting in one.
+    first = F.min("id").over(Window.partitionBy("value", F.when(F.col("leader").isNotNull(), F.col("id"))))
     return parts.select(F.col("id").alias("a"), F.coalesce("leader", first).alias("b")).where("a != b").distinct()
 
 
@@ -168,12 +190,8 @@ def _searched(rows: DataFrame, settings: Settings) -> DataFrame:
 def _with_items(source: DataFrame, wanted: DataFrame, settings: Settings) -> DataFrame:
     """The rows of ``wanted`` with the sets of their texts."""
 
-    @F.pandas_udf("array<long>")
-    def items(texts: pd.Series) -> pd.Series:
-        return pd.Series([word_ngrams(t, settings.words).view(np.int64) for t in texts], dtype=object)
-
     side = F.broadcast(wanted) if wanted.count() <= SMALL_SIDE else wanted
-    return source.join(side, "id").withColumn("items", items("text")).drop("text")
+    return source.join(side, "id").withColumn("items", _ngrams(settings)("text")).drop("text")
 
 
 def _across(pieces: DataFrame, settings: Settings) -> DataFrame:

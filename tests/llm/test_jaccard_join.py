@@ -78,4 +78,6 @@ def test_linked_sets_share_a_part():
             gone, new = rng.multinomial(max(0, round(n * 0.075) - 1), [0.5, 0.5])
             b = np.unique(np.concatenate([a[gone:], rng.integers(0, 2**63, new, dtype=np.uint64)]))
             if 100 * len(np.intersect1d(a, b)) >= 85 * len(np.union1d(a, b)) and len(a) > 5 and gone + new:
-                assert np.intersect1d(*(jaccard_join.part_fingerprints(s, classes, 85) for s in (a, b))).size
+                for common in ([0], a, np.sort(a[::3]), a[n // 9:]):
+                    common = np.asarray(common, np.uint64)
+                    assert np.intersect1d(*(jaccard_join.part_fingerprints(s, classes, 85, common) for s in (a, b))).size
