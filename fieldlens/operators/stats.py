@@ -8,34 +8,46 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 
-def betainc_regularized(a: float, b: float, x: float) -> float:
-    """I_x(a, b), the share of the integral of t^(a-1) (1-t)^(b-1) that lies below x.
 
-    Summed as the power series x^a (1-x)^b / (a B(a, b)) * (1 + (a+b)/(a+1) x + ...),
-    taken from the end where it converges faster.
+_NODES, _WEIGHTS = np.polynomial.legendre.leggauss(16)
+_PANELS = 24
+
+
+def _arc_integral(cosines: float, sines: float, start: float, scale: float, log_peak: float) -> float:
+    """Integral of cos^cosines * sin^sines / exp(log_peak) from ``start`` on, as far as it counts."""
+    edges = np.minimum(start + scale * np.arange(_PANELS + 1), math.pi / 2)
+    half = np.diff(edges)[:, None] / 2
+    squares = np.sin(edges[:-1, None] + half * (1 + _NODES)) ** 2
+    with np.errstate(divide="ignore", invalid="ignore"):  # empty panels at the end of the arc
+        logs = (cosines * np.log1p(-squares) + sines * np.log(squares)) / 2 - log_peak
+    return float(np.sum(np.where(half > 0, half * _WEIGHTS * np.exp(logs), 0)))
+
+
+def f_sf(f: float, d1: float, d2: float) -> float:
+    """P(F >= f) for the F distribution with whole numbers (d1, d2) of degrees of freedom.
+
+    With tan^2 = f * d1 / d2, F's density is that of an angle, cos^(d2-1) * sin^(d1-1). It is
+    smooth and drops within a few times 1 / sqrt(d1 + d2) of its peak. So a fixed number of
+    points suffices, however many rows the degrees of freedom stand for.
     """
-    if x <= 0.0 or x >= 1.0:
-        return float(x >= 1.0)
-    if x > (a + 1) / (a + b + 2):
-        return 1.0 - betainc_regularized(b, a, 1.0 - x)
-    log_scale = a * math.log(x) + b * math.log1p(-x) - math.log(a) - math.lgamma(a) - math.lgamma(b) + math.lgamma(a + b)
-    total = term = 1.0
-    n = 0
-    while term > 1e-17 * total:
-        term *= x * (a + b + n) / (a + 1 + n)
-        total += term
-        n += 1
-    return math.exp(log_scale) * total
+    if f <= 0:
+        return 1.0
+    cosines, sines, scale = d2 - 1, d1 - 1, 1 / math.sqrt(d1 + d2)
+    peak = math.atan2(math.sqrt(sines), math.sqrt(cosines)) if sines or cosines else 0.0
+    log_peak = sum(n * math.log(v) for n, v in ((cosines, math.cos(peak)), (sines, math.sin(peak))) if n)
+    first = max(0.0, peak - _PANELS * scale / 2)
+    angle = math.atan(math.sqrt(f * d1 / d2))
+    whole = _arc_integral(cosines, sines, first, scale, log_peak)
+    return min(1.0, _arc_integral(cosines, sines, max(angle, first), scale, log_peak) / whole)
 
 
 def t_sf_two_sided(t: float, df: float) -> float:
     """P(|T| >= |t|) for Student's t with ``df`` degrees of freedom."""
     if math.isnan(t):
         return float("nan")
-    if math.isinf(t):
-        return 0.0
-    return betainc_regularized(df / 2.0, 0.5, df / (df + t * t))
+    return f_sf(t * t, 1, df) if math.isfinite(t) else 0.0
 
 
 def t_cdf(t: float, df: float) -> float:
@@ -64,13 +76,6 @@ def t_quantile(p: float, df: float) -> float:
     return 0.5 * (lo + hi)
 
 
-def f_sf(f: float, d1: float, d2: float) -> float:
-    """P(F >= f) for the F distribution with (d1, d2) degrees of freedom."""
-    if f <= 0:
-        return 1.0
-    return betainc_regularized(d2 / 2.0, d1 / 2.0, d2 / (d2 + d1 * f))
-
-
 def normal_cdf(z: float) -> float:
     """Standard normal CDF."""
     return 0.5 * math.erfc(-z / math.sqrt(2.0))

@@ -2,8 +2,9 @@
 
 A payload is parsed into a VARIANT. Where that fails, because the array exceeds the type's
 size limit or one element repeats a key, the array is split first and each element parsed
-alone. A payload that is not a JSON array is quarantined with its file name. Array elements become one raw VARIANT row each, and
-typed fields are read from the element's top-level keys on demand (schema on read).
+alone. A payload that is not exactly one JSON array is quarantined with its file name. Array
+elements become one raw VARIANT row each, and typed fields are read from the element's
+top-level keys on demand (schema on read).
 """
 
 from __future__ import annotations
@@ -45,23 +46,41 @@ def first_delivery_per_file(batches: DataFrame) -> DataFrame:
     return batches.join(side, "batch_id", "left_anti").select("batch_id", "file_name", "arrived_at", "payload")
 
 
+# What plain JSON forbids and Spark's JSON functions allow by default.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _split_elements(payload: Column) -> Column:
+    """The elements of a payload that has to be split first, as array<variant>; NULL if it is no JSON array.
+
+    Splitting gives a string and an object with the same text alike. So the payload is split
+    twice, the second time with a blank before each brace that starts a string. Elements that
+    are no objects have no fields, and become JSON nulls.
+    """
+    def split(text: Column) -> Column:
+        whole = F.concat(F.lit('{"file":['), text, F.lit("]}"))
+        one = F.from_json(whole, "file array<array<string>>", STRICT)["file"]
+        return F.when((F.json_object_keys(whole) == F.array(F.lit("file"))) & (F.size(one) == 1), one[0])
+
+    fields = ", ".join(f"{name} string" for name, _ in COMMENT_FIELDS)
+    marked = F.regexp_replace(payload, r'"(\{|\\u007[bB])', '" $1')
+    return F.zip_with(split(payload), split(marked), lambda text, kind: F.when(
+        kind.startswith("{"), F.coalesce(F.try_parse_json(text), F.to_variant_object(F.from_json(text, fields)))
+    ).otherwise(F.parse_json(F.lit("null"))))
+
+
 def parse_payloads(files: DataFrame) -> DataFrame:
     """Add ``elements``: the payload's top-level JSON array as array<variant>, or
-    NULL when the payload does not parse or is not an array.
+    NULL when the payload is anything but exactly one JSON array.
 
     Of an element that repeats a key, only the typed fields stay, each with its last value.
     """
-    doc = F.expr("try_parse_json(payload)")
-    # Inside an object, text after the array is an error instead of being ignored.
-    wrapped = F.concat(F.lit('{"elements":'), F.col("payload"), F.lit("}"))
-    split = F.from_json(wrapped, "elements array<string>")["elements"]
-    fields = ", ".join(f"{name} string" for name, _ in COMMENT_FIELDS)
-    alone = F.transform(
-        split, lambda e: F.coalesce(F.try_parse_json(e), F.to_variant_object(F.from_json(e, fields)))
-    )
-    return files.withColumn(
-        "elements", F.when(doc.isNull(), alone).otherwise(F.try_variant_get(doc, "$", "array<variant>"))
-    )
+    # Within an array of an object, text before or after the payload's array is an error or a further value.
+    doc = F.try_parse_json(F.concat(F.lit('{"file":['), F.col("payload"), F.lit("]}")))
+    held = F.try_variant_get(doc, "$", "map<string,variant>")
+    values = F.try_variant_get(doc, "$.file", "array<variant>")
+    one = F.when((F.size(held) == 1) & (F.size(values) == 1), F.try_variant_get(values[0], "$", "array<variant>"))
+    return files.withColumn("elements", F.when(doc.isNull(), _split_elements(F.col("payload"))).otherwise(one))
 
 
 def quarantine_reason() -> Column:

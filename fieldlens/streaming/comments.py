@@ -3,9 +3,9 @@
 Source: a landing folder of Parquet files whose rows are comment-file deliveries
 (batch_id, file_name, arrived_at, payload). Files are picked up in arrival order.
 
-* ``dropDuplicates(["file_name"])`` with no watermark keeps every loaded file name
-  in the checkpointed state store, so a redelivery is skipped however late it comes,
-  across stops and restarts. The state is one small row per distinct file name.
+* Every loaded file name stays in the checkpointed state store, so a redelivery is
+  skipped however late it comes, across stops and restarts. The state is one small row per
+  distinct file name. Of deliveries that arrive together, the lowest batch id counts.
 * Payloads are parsed into VARIANT; a payload that is not a JSON array becomes a
   quarantine row (``reason`` set, no comment) in the same output.
 * The Parquet file sink commits each micro-batch through its metadata log, and the
@@ -15,9 +15,11 @@ Source: a landing folder of Parquet files whose rows are comment-file deliveries
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from fieldlens.sources import comments as cm
@@ -30,6 +32,20 @@ BATCH_SCHEMA = StructType([
 ])
 
 
+def first_deliveries(deliveries: DataFrame) -> DataFrame:
+    """The streamed deliveries without those whose file name was met before."""
+
+    def first(_, batches, state):
+        if not state.exists:
+            state.update((True,))
+            rows = pd.concat([batch.nsmallest(1, "batch_id") for batch in batches])
+            yield rows.nsmallest(1, "batch_id")
+
+    return deliveries.groupBy("file_name").applyInPandasWithState(
+        first, BATCH_SCHEMA, "met boolean", "append", GroupStateTimeout.NoTimeout
+    )
+
+
 def landed_comment_stream(
     spark: SparkSession, landing_dir: str, file_glob: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -40,7 +56,7 @@ def landed_comment_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     deliveries = reader.parquet(landing_dir)
-    parsed = cm.parse_payloads(deliveries.dropDuplicates(["file_name"]))
+    parsed = cm.parse_payloads(first_deliveries(deliveries))
     reason = F.when(F.col("elements").isNull(), cm.quarantine_reason())
     rows = parsed.withColumn("reason", reason).select(
         "file_name", "batch_id", "arrived_at", F.posexplode_outer("elements").alias("element_index", "v"), "reason"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 import math
 
 import numpy as np
@@ -123,12 +124,15 @@ def test_normality_scores_are_odd_and_zero_at_the_normal_value():
     assert _skewtest_z(0.3, 100) == -_skewtest_z(-0.3, 100) > 0
 
 
-def test_incomplete_beta_known_values():
-    from fieldlens.operators.stats import betainc_regularized
-
-    assert abs(betainc_regularized(2, 3, 0.5) - 0.6875) < 1e-14
-    assert abs(betainc_regularized(0.5, 0.5, 0.25) - 1 / 3) < 1e-14
-    assert abs(betainc_regularized(5000, 5000, 0.5) - 0.5) < 1e-11
+def test_distribution_functions_at_any_degrees_of_freedom():
+    # Closed forms: F with 2 numerator degrees, Student's t with 1 and 2, and the normal limit.
+    for f, d in ((0.3, 3), (5.0, 7), (2.0, 10**9)):
+        assert stats.f_sf(f, 2, d) == pytest.approx(math.exp(-d / 2 * math.log1p(2 * f / d)), rel=1e-9)
+    assert stats.t_sf_two_sided(1, 1) == pytest.approx(0.5)
+    assert stats.t_sf_two_sided(2, 2) == pytest.approx(1 - 2 / math.sqrt(6))
+    start = time.perf_counter()
+    assert stats.t_quantile(0.975, 10**9) == pytest.approx(stats.normal_quantile(0.975), abs=1e-8)
+    assert time.perf_counter() - start < 1
 
 
 def test_placebo_cutoffs_ignore_the_true_jump(spark):

@@ -34,6 +34,27 @@ def test_one_bad_element_does_not_lose_its_file(deliveries):
     assert {r.file_name for r in cm.quarantined(parsed).collect()} == {"cut.json", "object.json", "nothing.json"}
 
 
+def test_only_a_single_json_array_is_loaded(spark):
+    # Made up: text, keys and arrays beside the array, and looser notations than JSON.
+    refused = [
+        '[{"comment_id": 1}] trailing', '[{"comment_id": 1}], "x": 2', '[1]],"f":[2', '[1]],"file":[[2]', "[1],[2]", "[1] [2]", "",
+        " ", "null", '"[]"', "5", "[1,]", "[{'comment_id': 1}]", '[{"comment_id": NaN}]', '[{"a": 1, "a": 2}] x', '[{"a": 1, "a": 2}], []',
+    ]
+    loaded = [" [ ] ", '\n[{"comment_id": 1}]\n']
+    rows = [(i, text) for i, text in enumerate(refused + loaded)]
+    parsed = cm.parse_payloads(spark.createDataFrame(rows, "batch_id long, payload string")).where("elements IS NOT NULL")
+    assert {r.payload for r in parsed.select("payload").collect()} == set(loaded)
+
+
+def test_a_string_that_looks_like_a_comment_has_no_fields(spark):
+    # Made up; the repeated key makes the file take the second way of parsing.
+    strings = r'"{\"comment_id\": 5}", "\u007b\"comment_id\": 6}", " {\"comment_id\": 7}"'
+    files = [(1, "plain", f"[{strings}]"), (2, "split", f'[{strings}, {{"comment_id": 8, "text": "\\"{{", "text": "\\"{{b"}}]')]
+    parsed = cm.parse_payloads(spark.createDataFrame(files, "batch_id long, file_name string, payload string"))
+    found = cm.typed_comments(cm.raw_comments(parsed)).select("comment_id", "text").collect()
+    assert len(found) == 7 and [tuple(r) for r in found if r.comment_id or r.text] == [(8, '"{b')]
+
+
 def test_an_array_above_the_variant_limit_loads(spark, tmp_path):
     element = F.concat(F.lit('{"comment_id": 7, "text": "'), F.repeat(F.lit("x"), 1_000_000), F.lit('"}'))
     payload = F.concat(F.lit("["), F.array_join(F.array_repeat(element, 140), ","), F.lit("]"))

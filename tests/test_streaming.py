@@ -56,3 +56,12 @@ def test_stream_reads_a_folder_of_part_files(spark, sf001):
     batches.repartition(3).write.parquet(os.path.join(tables, "forum_comment_batches.parquet"))
     got = warehouse.forum_comments_stream_ingest(spark, tables)
     assert got.count() == warehouse.forum_comments_load(spark, sf001).count()
+
+
+def test_the_lowest_batch_id_counts_among_files_of_one_name(spark, tmp_path):
+    # Made-up deliveries: one name with different contents, the later delivery stored first.
+    rows = [(9, "a.json", '[{"comment_id": 99}]'), (2, "a.json", '[{"comment_id": 1}]'), (5, "a.json", '[{"comment_id": 50}]')]
+    made = spark.createDataFrame(rows, "batch_id long, file_name string, payload string")
+    made = made.selectExpr("batch_id", "file_name", "timestamp_ntz'2024-01-01' AS arrived_at", "payload")
+    made.coalesce(1).write.parquet(str(tmp_path / "forum_comment_batches.parquet"))
+    assert [r.comment_id for r in warehouse.forum_comments_stream_ingest(spark, str(tmp_path)).collect()] == [1]
