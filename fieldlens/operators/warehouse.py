@@ -9,13 +9,16 @@ fails, and the backup is dropped only after success.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+import uuid
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from fieldlens.session import unique_name
+from fieldlens.sources.delimited import read_delimited
+from fieldlens.sources.landing import list_landed_files
 
 
 def sibling_name(table: str, prefix: str) -> str:
@@ -47,11 +50,13 @@ def create_table(
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({cols}) USING parquet{layout}")
 
 
-def load_table(df: DataFrame, table: str, schema: StructType) -> None:
+def load_table(df: DataFrame, table: str, schema: StructType, bucket_by: str | None = None, buckets: int = 0) -> None:
     """Replace the table's rows with ``df``, matched to the declared columns by position."""
     if len(df.columns) != len(schema.fields):
         raise ValueError(f"{table}: {len(df.columns)} fields for {len(schema.fields)} columns")
     typed = df.select(*[F.col(c).cast(f.dataType).alias(f.name) for c, f in zip(df.columns, schema.fields)])
+    if bucket_by:  # each task then writes one bucket, so there is one file for each
+        typed = typed.repartition(buckets, bucket_by)
     typed.write.insertInto(table, overwrite=True)
 
 
@@ -101,42 +106,84 @@ def row_count(spark: SparkSession, table: str) -> int:
     return spark.table(table).count()
 
 
+def create_loadable_table(spark: SparkSession, table: str, schema: StructType) -> None:
+    """An empty table for ``copy_into`` (created only if absent).
+
+    ``table`` is a view of the rows in ``<table>_rows`` whose load is in ``<table>_loaded_files``.
+    So the rows of a load and the record of its files appear together, with the record's one
+    small file. Rows of a load that stopped before it are never seen.
+    """
+    names = ", ".join(f"`{f.name}`" for f in schema.fields)
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table}_rows ({columns}, load_id STRING) USING parquet PARTITIONED BY (load_id)")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table}_loaded_files (path STRING, bytes BIGINT, load_id STRING) USING parquet")
+    spark.sql(f"CREATE OR REPLACE VIEW {table} AS SELECT {names} FROM {table}_rows "
+              f"WHERE load_id IN (SELECT load_id FROM {table}_loaded_files)")
+
+
+def strict_cast(value: Column, field: StructField) -> Column:
+    """The value as the field's type; text that is none fails the job, whatever the session's settings."""
+    typed = value.try_cast(field.dataType)
+    fault = F.concat(F.lit(f"{field.name} is not of type {field.dataType.simpleString()}: "), value.cast("string"))
+    return F.when(typed.isNull() & value.isNotNull(), F.raise_error(fault)).otherwise(typed).alias(field.name)
+
+
 def copy_into(
     spark: SparkSession,
     table: str,
     uri: str,
-    schema: StructType,
+    fields: Sequence[str],
     fmt: str = "comma",
-    ledger: str | None = None,
     transform: Callable[[DataFrame], DataFrame] | None = None,
     glob: str | None = None,
 ) -> int:
-    """Append every not-yet-loaded delimited file under ``uri`` to ``table``.
-
-    Files are listed from storage metadata only; paths already recorded in the
-    ledger table (``<table>_loaded_files`` by default) are skipped, so reloading a
-    prefix adds nothing. Rows are matched to the table's columns by position. A
-    malformed row fails the load before anything is appended. ``transform`` maps the
-    raw positional rows (read with ``schema``) to the table's columns. Returns the
-    number of files loaded.
+    """Append every not-yet-loaded delimited file under ``uri`` to a loadable table.
+
+    A file's fields are text under the names ``fields``, by position. ``transform`` may map
+    them to the table's columns, which they then must fit by position and type. A malformed
+    row fails the load and leaves the table as it was. Files are known by their path, so
+    loading them again adds nothing. Returns the number of files loaded; their paths pass
+    through the driver, as for any read of listed files.
     """
-    from fieldlens.sources.delimited import read_delimited
-    from fieldlens.sources.landing import list_landed_files
-
-    ledger = ledger or f"{table}_loaded_files"
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {ledger} (path STRING, bytes BIGINT) USING parquet")
-    listed = list_landed_files(spark, uri, glob)
-    fresh = listed.join(spark.table(ledger).select("path"), "path", "left_anti").select("path", "bytes")
-    paths = [r.path for r in fresh.collect()]
-    if not paths:
+    rows, ledger = f"{table}_rows", f"{table}_loaded_files"
+    fresh = list_landed_files(spark, uri, glob).join(spark.table(ledger), "path", "left_anti").select("path", "bytes").collect()
+    if not fresh:
         return 0
-    rows = read_delimited(spark, paths, schema, fmt)
+    load_id = uuid.uuid4().hex
+    raw = StructType([StructField(name, StringType()) for name in fields])
+    loaded = read_delimited(spark, [f.path for f in fresh], raw, fmt)
     if transform is not None:
-        rows = transform(rows)
-    target = spark.table(table).schema
-    typed = rows.select(*[F.col(c).cast(f.dataType).alias(f.name) for c, f in zip(rows.columns, target.fields)])
-    typed.write.insertInto(table)
-    spark.createDataFrame([(p,) for p in paths], "path STRING").join(fresh, "path").select(
-        "path", "bytes"
-    ).write.insertInto(ledger)
-    return len(paths)
+        loaded = transform(loaded)
+    target = spark.table(table).schema.fields
+    typed = loaded.select(*[strict_cast(F.col(c), f) for c, f in zip(loaded.columns, target, strict=True)], F.lit(load_id).alias("load_id"))
+    typed.write.insertInto(rows)
+    record = spark.createDataFrame([(f.path, f.bytes, load_id) for f in fresh], "path STRING, bytes BIGINT, load_id STRING")
+    record.coalesce(1).write.insertInto(ledger)
+    return len(fresh)
+
+
+def column_audit(df: DataFrame, table_name: str) -> DataFrame:
+    """Per column: rows, NULLs, distinct values and, for text, the total length in characters.
+
+    All columns are counted in one scan. Long values are compared by their SHA-256, so they
+    never travel.
+    """
+    def value(field: StructField) -> Column:
+        text = F.col(field.name).cast("string")
+        known = F.when(F.octet_length(text) > 64, F.concat(F.lit("long value "), F.sha2(text, 256))).otherwise(text)
+        length = F.length(text).cast("bigint") if isinstance(field.dataType, StringType) else F.lit(None).cast("bigint")
+        return F.struct(F.lit(field.name).alias("column_name"), known.alias("value"), length.alias("length"))
+
+    is_text = F.col("column_name").isin([f.name for f in df.schema.fields if isinstance(f.dataType, StringType)])
+    values = df.select(F.inline(F.array(*map(value, df.schema.fields)))).groupBy("column_name", "value").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("length").alias("length")
+    )
+    counted = values.groupBy("column_name").agg(
+        F.sum("n").alias("row_count"), F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("null_count"),
+        F.count("value").alias("distinct_count"), F.coalesce(F.sum("length"), F.lit(0)).alias("length"),
+    )
+    names = df.sparkSession.createDataFrame([(f.name,) for f in df.schema.fields], "column_name STRING")
+    counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("row_count", "null_count", "distinct_count")]
+    return names.join(counted, "column_name", "left").select(
+        F.lit(table_name).alias("table_name"), "column_name", *counts, F.when(is_text, F.coalesce("length", F.lit(0))).alias("text_length")
+    )

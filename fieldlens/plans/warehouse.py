@@ -7,6 +7,9 @@ working folder, so reruns never touch an earlier run's tables.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -53,43 +56,68 @@ SOURCES = {
     "posts": "forum_posts", "post_history": "forum_post_history", "users": "forum_users",
     "votes": "forum_votes", "badges": "forum_badges", "tags": "forum_tags",
 }
-# Join and grouping keys of the KPIs: posts, their history and votes meet on post_id;
-# badges are counted per user. Bucketing on these keys co-locates those joins.
-BUCKET_KEYS = {"posts": "post_id", "post_history": "post_id", "votes": "post_id", "badges": "user_id"}
-LEDGER_SCHEMA = _schema("file_name string, batch_id bigint")
+# Join and grouping keys of the KPIs: posts and their history meet on post_id, and badges are
+# counted per user. Bucketing on these keys co-locates those joins. Votes are only counted;
+# in buckets, one would hold all votes of the most popular post.
+BUCKET_KEYS = {"posts": "post_id", "post_history": "post_id", "badges": "user_id"}
+FILE_FORMATS = {"posts": "comma", "post_history": "comma", "users": "comma", "badges": "comma", "votes": "pipe", "tags": "tab"}
+LEDGER_SCHEMA = _schema("file_name string, batch_id bigint, load bigint, status string, rows_loaded bigint")
+LOG_ROWS_PER_FILE = 5_000_000
 QUARANTINE_SCHEMA = _schema("batch_id bigint, file_name string, arrived_at timestamp, reason string")
 
 
-def badge_file_rows(raw: DataFrame) -> DataFrame:
-    """Positional badge fields _c0.._c4 of a landed file, the class code decoded."""
-    return kpi.decode_badges(raw.select(
-        F.col("_c0").alias("badge_id"), F.col("_c1").alias("user_id"), F.col("_c2").alias("name"),
-        F.col("_c3").alias("date"), F.col("_c4").alias("class"),
-    ))
-
-
 def new_database(spark: SparkSession, purpose: str, location: str | None = None) -> str:
     """A fresh catalog database in its own folder under the shared working folder."""
     return wh.create_database(spark, unique_name(purpose), location or new_run_dir(spark, purpose))
 
 
-def load_forum_table(spark: SparkSession, db: str, name: str, source: DataFrame) -> str:
+def load_forum_table(spark: SparkSession, db: str, name: str, source: DataFrame, table: str | None = None) -> str:
     """Create the typed table and load ``source`` into it by position."""
-    table = f"{db}.{name}"
+    table = table or f"{db}.{name}"
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     wh.create_table(spark, table, SCHEMAS[name], BUCKET_KEYS.get(name), buckets)
     if name == "badges":
         source = kpi.decode_badges(source)
-    wh.load_table(source, table, SCHEMAS[name])
+    wh.load_table(source, table, SCHEMAS[name], BUCKET_KEYS.get(name), buckets)
     return table
 
 
-def load_comments(spark: SparkSession, db: str, batches: DataFrame) -> str:
+def replace_forum_table(spark: SparkSession, db: str, name: str, source: DataFrame) -> None:
+    """Load ``source`` beside an existing table of any layout, then put it in that table's place."""
+    table = f"{db}.{name}"
+    if spark.catalog.tableExists(table):
+        wh.promote(spark, load_forum_table(spark, db, name, source, wh.sibling_name(table, "new")), table)
+    else:
+        load_forum_table(spark, db, name, source)
+
+
+def load_forum_files(spark: SparkSession, db: str, folder: str) -> dict[str, int]:
+    """Load the files not loaded yet from ``folder``/<table> into typed tables; files per table.
+
+    Badge class codes are decoded on the way.
+    """
+    loaded = {}
+    for name, fmt in FILE_FORMATS.items():
+        wh.create_loadable_table(spark, f"{db}.{name}", SCHEMAS[name])
+        loaded[name] = wh.copy_into(
+            spark, f"{db}.{name}", f"{folder.rstrip('/')}/{name}", SCHEMAS[name].names, fmt,
+            transform=kpi.decode_badges if name == "badges" else None, glob="*.csv",
+        )
+    return loaded
+
+
+def audit_forum_tables(spark: SparkSession, db: str) -> DataFrame:
+    """Rows, NULLs, distinct values and text length of every column of the loaded tables."""
+    return reduce(DataFrame.unionByName, [wh.column_audit(spark.table(f"{db}.{name}"), name) for name in FILE_FORMATS])
+
+
+def load_comments(spark: SparkSession, db: str, batches: DataFrame, load: int = 0) -> str:
     """Load each not-yet-loaded comment file once; returns the typed comments view.
 
     Tables: ``comment_files_loaded`` (ledger of file names), ``comment_quarantine``
     (unparsable payloads), ``comments_raw`` (one VARIANT per array element) and the
-    view ``comments``. The ledger is written last. After a load that stopped before it, the
+    view ``comments``. The ledger also says what became of each file, in which ``load``, and is
+    written last. After a load that stopped before it, the
     next one adds only the files that each table still lacks.
     """
     ledger, quarantine, raw = f"{db}.comment_files_loaded", f"{db}.comment_quarantine", f"{db}.comments_raw"
@@ -106,10 +134,14 @@ def load_comments(spark: SparkSession, db: str, batches: DataFrame) -> str:
     def missing_from(table: str) -> DataFrame:
         return parsed.join(spark.table(table).select("file_name").distinct(), "file_name", "left_anti")
 
+    status = F.when(F.col("elements").isNull(), "quarantined").otherwise("loaded")
     try:
         cm.raw_comments(missing_from(raw)).select("file_name", "batch_id", "element_index", "v").write.insertInto(raw)
         cm.quarantined(missing_from(quarantine)).write.insertInto(quarantine)
-        parsed.select("file_name", "batch_id").write.insertInto(ledger)
+        parsed.select(
+            "file_name", "batch_id", F.lit(load).cast("bigint").alias("load"), status.alias("status"),
+            F.coalesce(F.size("elements"), F.lit(0)).cast("bigint").alias("rows_loaded"),
+        ).write.insertInto(ledger)
     finally:
         parsed.unpersist()
     view = f"{db}.comments"
@@ -117,6 +149,29 @@ def load_comments(spark: SparkSession, db: str, batches: DataFrame) -> str:
     return view
 
 
+def refresh_warehouse(spark: SparkSession, db: str, tables: Mapping[str, DataFrame], batches: DataFrame) -> None:
+    """One load into a warehouse, which may exist: replace its tables, and add new comment files.
+
+    ``load_log`` gets a row for each delivery seen: loaded, quarantined, or skipped because its
+    name was met before. The log closes a load. One that stopped earlier has no log; run
+    again, it takes the same number, keeps what it had added, and adds the rest.
+    """
+    log = f"{db}.load_log"
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {log} (batch_id BIGINT, file_name STRING, status STRING, rows_loaded BIGINT, load INT) "
+              "USING parquet PARTITIONED BY (load)")
+    load = (spark.table(log).agg(F.max("load")).first()[0] or 0) + 1
+    for name, source in tables.items():
+        replace_forum_table(spark, db, name, source)
+    migrate_users_tenure(spark, db)
+    load_comments(spark, db, batches, load)
+    met = spark.table(f"{db}.comment_files_loaded").where(F.col("load") == load).drop("load", "file_name")
+    seen = batches.select("batch_id", "file_name").join(met, "batch_id", "left").select(
+        "batch_id", "file_name", F.coalesce("status", F.lit("skipped")).alias("status"),
+        F.coalesce("rows_loaded", F.lit(0)).alias("rows_loaded"), F.lit(load).alias("load"),
+    )
+    seen.coalesce(1 + seen.count() // LOG_ROWS_PER_FILE).write.insertInto(log)
+
+
 def migrate_users_tenure(spark: SparkSession, db: str, prod: str | None = None, between=None) -> str:
     """Add years_of_activity to a working copy of users, then promote it."""
     prod = prod or f"{db}.users"
@@ -161,6 +216,35 @@ def forum_comments_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.table(load_comments(spark, db, read_table(spark, tables_dir, "forum_comment_batches")))
 
 
+def forum_warehouse_refresh(spark: SparkSession, tables_dir: str, cut: str = "2023-01-01 00:00:00") -> DataFrame:
+    """Two loads into one warehouse, and what became of each comment file in either.
+
+    The first load sees the files that arrived before ``cut``, the second all files.
+    """
+    db = new_database(spark, "forum_refresh")
+    tables = {name: read_table(spark, tables_dir, source) for name, source in SOURCES.items()}
+    batches = read_table(spark, tables_dir, "forum_comment_batches")
+    for landed in (batches.where(F.col("arrived_at") < F.lit(cut).cast("timestamp_ntz")), batches):
+        refresh_warehouse(spark, db, tables, landed)
+    return spark.table(f"{db}.load_log").select("load", "batch_id", "file_name", "status", "rows_loaded")
+
+
+FORUM_WAREHOUSE_REFRESH_SQL = """
+WITH seen AS (
+  SELECT 1 AS load, * FROM forum_comment_batches WHERE arrived_at < TIMESTAMP '2023-01-01'
+  UNION ALL SELECT 2, * FROM forum_comment_batches),
+told AS (
+  SELECT load, batch_id, file_name,
+         CASE WHEN row_number() OVER (PARTITION BY file_name ORDER BY load, batch_id) > 1 THEN 'skipped'
+              WHEN json_valid(payload) AND json_type(CASE WHEN json_valid(payload) THEN payload END) = 'ARRAY' THEN 'loaded'
+              ELSE 'quarantined' END AS status, payload
+  FROM seen)
+SELECT load::INTEGER AS load, batch_id, file_name, status,
+       CASE WHEN status = 'loaded' THEN json_array_length(payload) ELSE 0 END::BIGINT AS rows_loaded
+FROM told
+"""
+
+
 def forum_comment_activity_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Comments per calendar year of writing, from the loaded comment files: how many,
     on how many distinct posts, and their mean score."""

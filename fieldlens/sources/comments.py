@@ -50,21 +50,23 @@ def first_delivery_per_file(batches: DataFrame) -> DataFrame:
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+def _sole_array(text: Column, kind: str) -> Column:
+    """The elements, as array<kind>, of a text that is exactly one JSON array; else NULL."""
+    whole = F.concat(F.lit('{"file":['), text, F.lit("]}"))
+    values = F.when(F.json_object_keys(whole) == F.array(F.lit("file")), F.from_json(whole, f"file array<array<{kind}>>", STRICT)["file"])
+    return F.transform(F.array(values), lambda v: F.when(F.size(v) == 1, v[0]))[0]  # parses once for both uses
+
+
 def _split_elements(payload: Column) -> Column:
-    """The elements of a payload that has to be split first, as array<variant>; NULL if it is no JSON array.
+    """The elements, as array<variant>, of a payload of which one repeats a key; NULL if it is no JSON array.
 
     Splitting gives a string and an object with the same text alike. So the payload is split
     twice, the second time with a blank before each brace that starts a string. Elements that
     are no objects have no fields, and become JSON nulls.
     """
-    def split(text: Column) -> Column:
-        whole = F.concat(F.lit('{"file":['), text, F.lit("]}"))
-        one = F.from_json(whole, "file array<array<string>>", STRICT)["file"]
-        return F.when((F.json_object_keys(whole) == F.array(F.lit("file"))) & (F.size(one) == 1), one[0])
-
     fields = ", ".join(f"{name} string" for name, _ in COMMENT_FIELDS)
     marked = F.regexp_replace(payload, r'"(\{|\\u007[bB])', '" $1')
-    return F.zip_with(split(payload), split(marked), lambda text, kind: F.when(
+    return F.zip_with(_sole_array(payload, "string"), _sole_array(marked, "string"), lambda text, kind: F.when(
         kind.startswith("{"), F.coalesce(F.try_parse_json(text), F.to_variant_object(F.from_json(text, fields)))
     ).otherwise(F.parse_json(F.lit("null"))))
 
@@ -80,7 +82,9 @@ def parse_payloads(files: DataFrame) -> DataFrame:
     held = F.try_variant_get(doc, "$", "map<string,variant>")
     values = F.try_variant_get(doc, "$.file", "array<variant>")
     one = F.when((F.size(held) == 1) & (F.size(values) == 1), F.try_variant_get(values[0], "$", "array<variant>"))
-    return files.withColumn("elements", F.when(doc.isNull(), _split_elements(F.col("payload"))).otherwise(one))
+    return files.withColumn("elements", F.when(
+        doc.isNull(), F.coalesce(_sole_array(F.col("payload"), "variant"), _split_elements(F.col("payload")))
+    ).otherwise(one))
 
 
 def quarantine_reason() -> Column:

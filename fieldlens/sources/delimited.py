@@ -10,7 +10,8 @@ extracts should land as many moderate files rather than one huge one).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 from fieldlens.session import MissingInputError
@@ -33,6 +34,15 @@ def landing_options(sep: str, multi_line: bool = True, mode: str = "FAILFAST") -
     }
 
 
+def write_delimited(df: DataFrame, path: str, fmt: str = "comma") -> None:
+    """Land ``df`` as files with a header line, from which every value but '' reads back unchanged.
+
+    Values are written as Spark casts them to text, so times keep their microseconds.
+    """
+    options = landing_options(DELIMITERS.get(fmt, fmt)) | {"quoteAll": "true", "emptyValue": ""}
+    df.select([F.col(c).cast("string") for c in df.columns]).write.options(**options).csv(path)
+
+
 def read_delimited(
     spark: SparkSession, path, schema: StructType, fmt: str = "comma", multi_line: bool = True,
     mode: str = "FAILFAST",
@@ -42,15 +52,6 @@ def read_delimited(
     return spark.read.schema(schema).options(**landing_options(sep, multi_line, mode)).csv(path)
 
 
-def read_positional_strings(
-    spark: SparkSession, path, width: int, fmt: str = "comma", multi_line: bool = True
-) -> DataFrame:
-    """Read landed files as ``width`` string fields ``_c0 .. _c{width-1}``, for loads that
-    transform fields by position before typing them."""
-    schema = StructType([StructField(f"_c{i}", StringType()) for i in range(width)])
-    return read_delimited(spark, path, schema, fmt, multi_line)
-
-
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Header CSV with inferred column types; a missing file is an error."""
     try:

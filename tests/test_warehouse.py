@@ -11,6 +11,7 @@ from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 import pytest
 
 from fieldlens.operators import warehouse as wh
+from fieldlens.operators.forum import decode_badges
 from fieldlens.plans import warehouse
 from fieldlens.sources.delimited import read_delimited
 from fieldlens.sources.tables import read_table
@@ -21,6 +22,7 @@ SQL_CASES = [
     (warehouse.forum_gold_badges, warehouse.FORUM_GOLD_BADGES_SQL),
     (warehouse.forum_users_tenure_migration, warehouse.FORUM_USERS_TENURE_MIGRATION_SQL),
     (warehouse.forum_long_tenure_users, warehouse.FORUM_LONG_TENURE_USERS_SQL),
+    (warehouse.forum_warehouse_refresh, warehouse.FORUM_WAREHOUSE_REFRESH_SQL),
 ]
 
 
@@ -180,12 +182,12 @@ def test_copy_into_loads_each_file_once(spark):
         f.write("Id|PostId|VoteTypeId|CreationDate\n1|10|2|2020-01-01\n2|10|12|2020-01-02\n")
     db = warehouse.new_database(spark, "copy_test")
     table = f"{db}.votes"
-    wh.create_table(spark, table, warehouse.SCHEMAS["votes"])
-    assert wh.copy_into(spark, table, folder, warehouse.SCHEMAS["votes"], fmt="pipe") == 1
-    assert wh.copy_into(spark, table, folder, warehouse.SCHEMAS["votes"], fmt="pipe") == 0
+    wh.create_loadable_table(spark, table, warehouse.SCHEMAS["votes"])
+    assert wh.copy_into(spark, table, folder, warehouse.SCHEMAS["votes"].names, fmt="pipe") == 1
+    assert wh.copy_into(spark, table, folder, warehouse.SCHEMAS["votes"].names, fmt="pipe") == 0
     with open(os.path.join(folder, "votes_2.csv"), "w", encoding="utf-8") as f:
         f.write("Id|PostId|VoteTypeId|CreationDate\n3|11|4|2020-02-01\n")
-    assert wh.copy_into(spark, table, folder, warehouse.SCHEMAS["votes"], fmt="pipe") == 1
+    assert wh.copy_into(spark, table, folder, warehouse.SCHEMAS["votes"].names, fmt="pipe") == 1
     assert spark.table(table).count() == 3
     assert spark.table(table).where("vote_type_id = 12").count() == 1
 
@@ -194,10 +196,8 @@ def test_copy_into_loads_each_file_once(spark):
         f.write("Id,UserId,Name,Date,Class\n1,5,Teacher,2020-01-01 10:00:00,1\n2,,Student,2020-01-02 00:00:00,4\n"
                 "3,6,Critic,2020-01-03 00:00:00,\n")
     btable = f"{db}.badges"
-    wh.create_table(spark, btable, warehouse.SCHEMAS["badges"])
-    from pyspark.sql.types import StringType, StructField, StructType
-    raw = StructType([StructField(f"_c{i}", StringType()) for i in range(5)])
-    wh.copy_into(spark, btable, bfolder, raw, transform=warehouse.badge_file_rows)
+    wh.create_loadable_table(spark, btable, warehouse.SCHEMAS["badges"])
+    wh.copy_into(spark, btable, bfolder, warehouse.SCHEMAS["badges"].names, transform=decode_badges)
     got = {r.badge_id: r["class"] for r in spark.table(btable).collect()}
     assert got == {1: "Gold", 2: "Unknown", 3: "Unknown"}
 
