@@ -7,15 +7,16 @@ account, the most popular post) collapse to one row early instead of skewing a j
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldlens.functions.columns import calendar_year, decode_badge_class, year_boundary_diff
-from fieldlens.operators.relational import ranked_top, safe_pct
+from fieldlens.operators.relational import ranked_top, safe_pct, top_n_per_group
 
-QUESTION = 1
+QUESTION, ANSWER = 1, 2
 SPAM_OR_OFFENSIVE = (12, 4)
 GOLD_CODE = 1
 
@@ -268,3 +269,73 @@ def time_to_first_gold(users: DataFrame, badges: DataFrame) -> DataFrame:
         F.avg(days).alias("mean_days"),
         F.max(days).cast("bigint").alias("max_days"),
     )
+
+
+def tag_experts(posts: DataFrame, n: int = 5) -> DataFrame:
+    """Per tag, the n users whose answers to its questions earned the highest total score.
+
+    Answers are summed per question and author before they meet the question's tags, so a
+    question with very many answers joins as one row per author.
+    """
+    tags = F.array_distinct(F.regexp_extract_all(F.col("tags"), F.lit("<([^>]+)>"), 1))
+    questions = _questions(posts).select(F.col("post_id").alias("parent_id"), tags.alias("tags")).where(F.size("tags") > 0)
+    answers = posts.where((F.col("post_type_id") == ANSWER) & F.col("owner_user_id").isNotNull()).groupBy(
+        "parent_id", F.col("owner_user_id").alias("user_id")
+    ).agg(F.count(F.lit(1)).alias("answers"), F.coalesce(F.sum("score"), F.lit(0)).alias("total_score"))
+    by_tag = answers.join(questions, "parent_id").select(F.explode("tags").alias("tag"), "user_id", "answers", "total_score")
+    totals = by_tag.groupBy("tag", "user_id").agg(F.sum("answers").alias("answers"), F.sum("total_score").alias("total_score"))
+    order = [F.col("total_score").desc(), F.col("answers").desc(), F.col("user_id")]
+    return top_n_per_group(totals, ["tag"], order, n).select("tag", "rank", "user_id", "answers", "total_score")
+
+
+# Columns that refer to an account or to a post, by table.
+REFERENCES = {
+    "posts": {"owner_user_id": "user", "last_editor_user_id": "user", "accepted_answer_id": "post", "parent_id": "post"},
+    "post_history": {"user_id": "user", "post_id": "post"},
+    "votes": {"post_id": "post"},
+    "badges": {"user_id": "user"},
+    "comments": {"user_id": "user", "post_id": "post"},
+    "tags": {"excerpt_post_id": "post", "wiki_post_id": "post"},
+}
+
+
+def reference_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per referring column: rows, NULLs, rows that point to nothing, and distinct missing ids.
+
+    ``tables`` has ``users`` and those of ``REFERENCES``. Each is scanned once for all its columns and
+    reduced to counts per value, and all columns share one join with the existing ids.
+    """
+    def counted(table: str, columns: Mapping[str, str]) -> DataFrame:
+        refs = [F.struct(F.lit(c).alias("column_name"), F.lit(to).alias("target"), F.col(c).alias("id")) for c, to in columns.items()]
+        return tables[table].select(F.inline(F.array(*refs))).groupBy("column_name", "target", "id").agg(
+            F.count(F.lit(1)).alias("n")
+        ).withColumn("table_name", F.lit(table))
+
+    values = reduce(DataFrame.unionByName, [counted(t, columns) for t, columns in REFERENCES.items()])
+    users = tables["users"].select(F.lit("user").alias("target"), F.col("user_id").alias("id"))
+    known = users.union(tables["posts"].select(F.lit("post"), "post_id")).distinct().withColumn("known", F.lit(True))
+    dangling = F.col("id").isNotNull() & F.col("known").isNull()
+    found = values.join(known, ["target", "id"], "left").groupBy("table_name", "column_name").agg(
+        F.sum("n").alias("row_count"), F.sum(F.when(F.col("id").isNull(), F.col("n"))).alias("null_count"),
+        F.sum(F.when(dangling, F.col("n"))).alias("dangling_rows"), F.count_if(dangling).alias("dangling_ids"),
+    )
+    every = tables["users"].sparkSession.createDataFrame(
+        [(t, c) for t, columns in REFERENCES.items() for c in columns], "table_name STRING, column_name STRING"
+    )
+    counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("row_count", "null_count", "dangling_rows", "dangling_ids")]
+    return every.join(found, ["table_name", "column_name"], "left").select("table_name", "column_name", *counts)
+
+
+def retention_cohorts(users: DataFrame, posts: DataFrame, history: DataFrame) -> DataFrame:
+    """Of the accounts created in each year, how many wrote or edited so many years later."""
+    accounts = users.where(F.col("creation_date").isNotNull()).select("user_id", calendar_year(F.col("creation_date")).alias("cohort"))
+    sizes = accounts.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_size"))
+
+    def active(df: DataFrame, user: str) -> DataFrame:
+        return df.select(F.col(user).alias("user_id"), calendar_year(F.col("creation_date")).alias("year")).distinct()
+
+    years = active(posts, "owner_user_id").union(active(history, "user_id")).distinct()
+    kept = accounts.join(years, "user_id").where("year >= cohort").groupBy("cohort", (F.col("year") - F.col("cohort")).alias("years_since"))
+    return kept.agg(F.count(F.lit(1)).alias("active_users")).join(sizes, "cohort").select(
+        "cohort", "years_since", "cohort_size", "active_users", safe_pct(F.col("active_users"), F.col("cohort_size")).alias("retention_pct")
+    )

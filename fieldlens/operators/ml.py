@@ -54,6 +54,23 @@ def train_test_split(
     )
 
 
+def with_folds(df: DataFrame, features: Sequence[str], folds: int = 3, seed: int = 42) -> DataFrame:
+    """``df`` with ``fold``, from 0. Rows with equal features share a fold, whatever their order."""
+    if folds < 2:
+        raise ValueError("cross-validation needs at least two folds")
+    values = [F.col(c) + F.lit(0.0) for c in features]  # -0.0 and 0.0 are equal
+    return df.withColumn("fold", F.pmod(F.xxhash64(F.lit(seed), *values), F.lit(folds)).cast("int"))
+
+
+def training_partitions(rows: int) -> int:
+    """Partitions for so many rows: some thousand rows each, and more where there would be over 1,000.
+
+    Forests draw their samples partition by partition. Since the number depends on the rows
+    alone, the same trees grow on any number of cores.
+    """
+    return 1 + max(min(rows // 2_000, 1_000), rows // 1_000_000)
+
+
 def assemble(df: DataFrame, features: Sequence[str], out: str = "features") -> DataFrame:
     """Drop rows with a NULL feature and add the feature vector."""
     complete = df.dropna(subset=list(features))

@@ -7,11 +7,15 @@ are closed-form weighted least squares from per-side kernel-weighted moments.
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldlens.functions.columns import floor_bin, safe_ratio, within_band
 from fieldlens.operators.relational import histogram
+from fieldlens.operators.stats import normal_sf_two_sided
 
 
 def prepare(rides: DataFrame, cutoff: float = 15.0) -> DataFrame:
@@ -149,3 +153,38 @@ def placebo_cutoffs(collapsed: DataFrame, shifts: tuple[float, ...], h: float =
         "intercept_left", "intercept_right",
         (F.col("intercept_right") - F.col("intercept_left")).alias("estimate"),
     )
+
+
+def density_test(prepared: DataFrame, width: float = 0.25, h: float = 5.0) -> DataFrame:
+    """Whether the density of margins jumps at 0: straight lines fitted to bin heights on each side.
+
+    The bins within the bandwidth, at most 2 h / width + 2 of them, are all that leaves the
+    executors. Empty ones count as height 0.
+    """
+    if width <= 0 or h <= 0:
+        raise ValueError("bin width and bandwidth must be positive")
+    x, guess = F.col("margin"), F.floor(F.col("margin") / width)
+    # Division can round across an edge; the product decides.
+    at = F.when(x < guess * F.lit(width), guess - 1).when(x >= (guess + 1) * F.lit(width), guess + 1).otherwise(guess)
+    reach = math.ceil(h / width)
+    near = F.when((x >= -h - width) & (x <= h + width), at)
+    counts = {r["bin"]: r["n"] for r in prepared.where(x.isNotNull()).groupBy(near.alias("bin")).agg(F.count(F.lit(1)).alias("n")).collect()}
+    n = sum(counts.values())
+
+    def at_cutoff(bins: range) -> float:
+        middle = width * (np.array(bins) + 0.5)
+        weight = np.sqrt(np.maximum(0, 1 - np.abs(middle) / h))
+        if (weight > 0).sum() < 2:
+            raise ValueError("each side needs two bins within the bandwidth")
+        heights = np.array([counts.get(b, 0) for b in bins]) / (n * width)
+        return float(np.linalg.lstsq(np.column_stack([weight, weight * middle]), weight * heights, rcond=None)[0][0])
+
+    left, right = (at_cutoff(range(-reach, 0)), at_cutoff(range(reach))) if n else (None, None)
+    tested = (None,) * 4
+    if n and left > 0 and right > 0:
+        jump, error = math.log(right) - math.log(left), math.sqrt(4.8 / (n * h) * (1 / left + 1 / right))
+        tested = (jump, error, jump / error, round(normal_sf_two_sided(jump / error), 6))
+    return prepared.sparkSession.createDataFrame(
+        [(n, left, right, *tested)],
+        "n BIGINT, density_left DOUBLE, density_right DOUBLE, log_jump DOUBLE, std_err DOUBLE, z DOUBLE, p_value DOUBLE",
+    )

@@ -289,3 +289,22 @@ def reposted_reviews(reviews: DataFrame) -> DataFrame:
         "restaurant", "reviews", "distinct_texts",
         (F.col("reviews") - F.col("distinct_texts")).alias("reposts"),
     )
+
+
+def collocations(scored: DataFrame, min_count: int = 5) -> DataFrame:
+    """Neighbouring words, and how much more often they meet than chance would have it (pmi).
+
+    Each token is counted once with the token after it, or with none at a review's end. All
+    other figures are sums of these counts, so reviews are read once.
+    """
+    following = F.arrays_zip(F.col("tokens").alias("first_word"), F.slice("tokens", 2, F.greatest(F.size("tokens"), F.lit(1))).alias("second_word"))
+    pairs = materialize(scored.select(F.inline(following)).groupBy("first_word", "second_word").agg(F.count(F.lit(1)).alias("count")))
+    words = pairs.groupBy("first_word").agg(F.sum("count").alias("n"))
+    total = words.agg(F.sum("n")).first()[0]
+    often = pairs.where(F.col("second_word").isNotNull() & (F.col("count") >= min_count))
+    found = often.join(words.withColumnRenamed("n", "first_count"), "first_word").join(
+        words.select(F.col("first_word").alias("second_word"), F.col("n").alias("second_count")), "second_word"
+    )
+    # Logarithms are added up, since the products can pass 64 bits.
+    pmi = F.log2("count") + F.log2(F.lit(total)) - F.log2("first_count") - F.log2("second_count")
+    return found.select("first_word", "second_word", "count", "first_count", "second_count", pmi.alias("pmi"))

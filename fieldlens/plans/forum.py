@@ -303,3 +303,36 @@ SELECT year(creation_date)::BIGINT AS year, count(*)::BIGINT AS gold_users, avg(
        max(days)::BIGINT AS max_days
 FROM d GROUP BY 1
 """
+
+
+def tag_experts(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
+    """The n best answerers of each tag."""
+    return ops.tag_experts(_t(spark, tables_dir, "forum_posts"), n)
+
+
+TAG_EXPERTS_SQL = """
+WITH q AS (SELECT post_id, unnest(list_distinct(regexp_extract_all(tags, '<([^>]+)>', 1))) AS tag
+           FROM forum_posts WHERE post_type_id = 1),
+s AS (SELECT tag, a.owner_user_id AS user_id, count(*) AS answers, coalesce(sum(a.score), 0)::BIGINT AS total_score
+      FROM q JOIN forum_posts a ON a.parent_id = q.post_id
+      WHERE a.post_type_id = 2 AND a.owner_user_id IS NOT NULL GROUP BY ALL)
+SELECT tag, (row_number() OVER (PARTITION BY tag ORDER BY total_score DESC, answers DESC, user_id))::INTEGER AS rank,
+       user_id, answers, total_score
+FROM s QUALIFY rank <= 5
+"""
+
+
+def retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts by year of creation that still contributed so many years later."""
+    return ops.retention_cohorts(*(_t(spark, tables_dir, t) for t in ("forum_users", "forum_posts", "forum_post_history")))
+
+
+RETENTION_COHORTS_SQL = """
+WITH a AS (SELECT owner_user_id AS user_id, year(creation_date) AS y FROM forum_posts
+           UNION SELECT user_id, year(creation_date) FROM forum_post_history),
+u AS (SELECT user_id, year(creation_date) AS cohort FROM forum_users WHERE creation_date IS NOT NULL),
+s AS (SELECT cohort, count(*) AS cohort_size FROM u GROUP BY cohort),
+n AS (SELECT cohort, y - cohort AS years_since, count(*) AS active_users FROM u JOIN a USING (user_id) WHERE y >= cohort GROUP BY 1, 2)
+SELECT cohort, years_since, cohort_size, active_users, 100.0::DOUBLE * active_users / cohort_size AS retention_pct
+FROM n JOIN s USING (cohort)
+"""

@@ -153,3 +153,9 @@ SELECT restaurant, count(*)::BIGINT AS reviews,
 FROM restaurant_reviews WHERE restaurant IS NOT NULL AND review IS NOT NULL
 GROUP BY restaurant
 """
+
+
+def review_collocations(spark: SparkSession, tables_dir: str, min_count: int = 5) -> DataFrame:
+    """Two-word phrases that reviews use more often than chance would explain."""
+    scored, _ = scored_reviews(spark, tables_dir)
+    return ops.collocations(scored, min_count)

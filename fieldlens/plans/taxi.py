@@ -179,3 +179,23 @@ SELECT l.off + 15 AS cutoff, l.n::BIGINT AS n_left, rr.n::BIGINT AS n_right, l.a
        rr.a AS intercept_right, rr.a - l.a AS estimate
 FROM i l JOIN i rr ON l.off = rr.off AND NOT l.r AND rr.r
 """
+
+
+def tips_density_test(spark: SparkSession, tables_dir: str, width: float = 0.25, h: float = 5.0) -> DataFrame:
+    """Whether the density of fares jumps at the cutoff, as it does where fares are steered."""
+    return rd.density_test(_prepared(spark, tables_dir), width, h)
+
+
+# All but the p-value, which needs the normal distribution.
+_DENSITY_SIDE_SQL = """(sum(w * x * x) * sum(w * y) - sum(w * x) * sum(w * x * y)) / (sum(w) * sum(w * x * x) - sum(w * x) ^ 2)"""
+TIPS_DENSITY_TEST_SQL = f"""
+WITH m AS (SELECT fare - 15 AS m FROM taxi_rides WHERE fare IS NOT NULL),
+t AS (SELECT count(*) AS n FROM m),
+b AS (SELECT j, 0.25 * (j + 0.5) AS x, greatest(0, 1 - abs(0.25 * (j + 0.5)) / 5) AS w,
+             coalesce(c, 0) / (t.n * 0.25) AS y
+      FROM range(-20, 20) r(j) CROSS JOIN t LEFT JOIN (SELECT floor(m / 0.25) AS j, count(*) AS c FROM m GROUP BY 1) USING (j)),
+d AS (SELECT (SELECT n FROM t) AS n, (SELECT {_DENSITY_SIDE_SQL} FROM b WHERE j < 0) AS l, (SELECT {_DENSITY_SIDE_SQL} FROM b WHERE j >= 0) AS r),
+z AS (SELECT *, ln(r) - ln(l) AS jump, sqrt(4.8 / (n * 5) * (1 / l + 1 / r)) AS se FROM d)
+SELECT n, l::DOUBLE AS density_left, r::DOUBLE AS density_right, jump AS log_jump, se AS std_err, jump / se AS z
+FROM z
+"""

@@ -245,6 +245,12 @@ FROM told
 """
 
 
+def forum_reference_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows whose references to accounts and posts are empty or point to nothing."""
+    tables = {name: read_table(spark, tables_dir, source) for name, source in SOURCES.items()}
+    return kpi.reference_audit(tables | {"comments": forum_comments_load(spark, tables_dir)})
+
+
 def forum_comment_activity_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Comments per calendar year of writing, from the loaded comment files: how many,
     on how many distinct posts, and their mean score."""

@@ -89,3 +89,27 @@ def test_roc_on_hand_scores(spark):
     assert aucs["b"] is None
     with pytest.raises(ml.LabelNotBinary):
         ml.validate_binary_label(df.withColumn("quality", F.lit(2)), "quality")
+
+
+def test_cross_validation_keeps_equal_samples_together(spark, sf001):
+    samples = read_table(spark, sf001, "wine_samples")
+    features = ml.feature_columns(samples, wine.KEY, wine.LABEL)
+    used = samples.dropna(subset=features)
+    folds = ml.with_folds(used.repartition(5, "ph"), features).toPandas()
+    assert folds.groupby(features).fold.nunique().max() == 1 and len(folds.drop_duplicates(features)) < len(folds)
+    sizes = folds.fold.value_counts()
+    assert sorted(sizes.index) == [0, 1, 2] and sizes.min() > 0.85 * sizes.max()
+    again = ml.with_folds(used, features).toPandas()
+    assert dict(zip(folds.sample_id, folds.fold)) == dict(zip(again.sample_id, again.fold))
+    got = wine.wine_cross_validation(spark, sf001).toPandas()
+    assert len(got) == 6 and all(dict(zip(g.fold, g.test_rows)) == sizes.to_dict() for _, g in got.groupby("model"))
+    assert got.groupby("model").auc.mean().min() >= 0.8
+
+
+def test_the_same_forest_grows_on_any_number_of_cores(spark, sf001):
+    samples = read_table(spark, sf001, "wine_samples").limit(400)
+    features = ml.feature_columns(samples, wine.KEY, wine.LABEL)
+    ready = ml.assemble(samples, features).withColumn(wine.LABEL, F.col(wine.LABEL).cast("double")).persist()
+    model = ml.random_forest(wine.LABEL).setNumTrees(5)
+    trees = {model.fit(wine._dealt(ready.repartition(n), 5_000)).toDebugString.split("\n", 1)[1] for n in (1, 3, 8)}
+    assert len(trees) == 1
