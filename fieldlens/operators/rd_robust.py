@@ -1,25 +1,20 @@
-"""Robust sharp regression discontinuity: MSE-optimal bandwidths and bias-corrected
-inference (Calonico, Cattaneo and Titiunik 2014; local linear fit, local quadratic
-bias correction, triangular kernel, one common bandwidth for both sides, 3-nearest-
-neighbour residual variance, 95% intervals).
-
-Layout of the computation:
-
-* Points are the collapsed (margin, mean tip share) pairs; x is centred at the cutoff.
-* Each point's three nearest neighbours on either side are found once, by ranking
-  points within their side (distributed ``global_row_number``) and joining each point
-  to the ranks r-3..r+3. No window runs over a whole side.
-* For any bandwidth, neighbour residuals are computed per row from that gathered
-  neighbourhood, restricted to the points inside the bandwidth.
-* Every fit needs only kernel-weighted moment sums per side (powers of x/h times
-  1, y, residual squared); one aggregation returns them and the small matrix algebra
-  runs on the driver. x is scaled by the bandwidth before taking powers.
+"""Data-driven bandwidths and robust inference for a sharp regression discontinuity.
+
+After Calonico, Cattaneo and Titiunik (2014), with a triangular kernel: a straight line on
+each side of the cutoff gives the jump, a quadratic its leading bias, and a point's squared
+residual comes from its nearest neighbours.
+
+Every fitted coefficient is a weighted sum of the outcomes. A point's weight is its kernel
+weight times a polynomial in x, whose coefficients follow from sums of powers of x. So each
+bandwidth takes one aggregation; polynomials, biases and variances are made from its sums on
+the driver. The points are written once, with their neighbours, and the source is not
+scanned again.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from collections.abc import Mapping
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,9 +23,10 @@ from pyspark.sql import functions as F
 from fieldlens.operators import stats
 from fieldlens.operators.relational import global_row_number, materialize
 
-NN_MATCHES = 3
-PILOT_CONSTANT = 2.576  # triangular kernel
+NEIGHBOURS = 3
+PILOT_CONSTANT = 2.576  # rule of thumb for the triangular kernel
 SIDES = ("left", "right")
+LINE, QUADRATIC = 1, 2
 
 
 def side_points(collapsed: DataFrame, x: str = "margin", y: str = "tip_pct", cutoff: float = 0.0) -> DataFrame:
@@ -41,267 +37,174 @@ def side_points(collapsed: DataFrame, x: str = "margin", y: str = "tip_pct", cut
     return pts.withColumn("side", F.when(F.col("x") < 0, F.lit("left")).otherwise(F.lit("right")))
 
 
-def neighbourhoods(points: DataFrame) -> DataFrame:
-    """Each point with arrays of its up-to-3 left and right neighbours on its side,
-    nearest first: (side, x, y, left_nb, right_nb), neighbours as struct(x, y)."""
-    ranked = global_row_number(points, [F.col("x")], partition_by=["side"], name="r")
-    offsets = F.array(*[F.lit(o) for o in (-3, -2, -1, 1, 2, 3)])
-    probe = ranked.select("side", "r", F.explode(offsets).alias("off")).withColumn("nr", F.col("r") + F.col("off"))
-    nb = ranked.select(F.col("side").alias("nside"), F.col("r").alias("nr2"), F.col("x").alias("nx"), F.col("y").alias("ny"))
-    found = probe.join(nb, (F.col("side") == F.col("nside")) & (F.col("nr") == F.col("nr2")), "inner")
-    gathered = found.groupBy("side", "r").agg(
-        F.collect_list(F.struct("off", "nx", "ny")).alias("nbs")
-    )
-    full = ranked.join(gathered, ["side", "r"], "left")
+def with_neighbours(points: DataFrame) -> DataFrame:
+    """The points with ``near``: the (x, y) of up to 3 points before and after them on their side.
+
+    Points are ranked within their side, and each is sent to the ranks around its own.
+    """
+    ranked = global_row_number(points, [F.col("x"), F.col("y")], partition_by=["side"], name="r")
+    around = F.array(*[F.col("r") + i for i in range(-NEIGHBOURS, NEIGHBOURS + 1) if i])
+    sent = ranked.select("side", F.explode(around).alias("r"), F.struct("x", "y").alias("other"))
+    near = sent.groupBy("side", "r").agg(F.collect_list("other").alias("near"))
+    return materialize(ranked.join(near, ["side", "r"], "left").select("side", "x", "y", F.coalesce("near", F.array()).alias("near")))
+
+
+def with_residuals(points: DataFrame, h: float) -> DataFrame:
+    """Points within ``h`` of the cutoff, with ``res``: how far y is from that of the nearest neighbours.
+
+    These are all neighbours within ``h`` that are no further away than the third nearest. The
+    factor makes the expected square that of a single error.
+    """
+    def distance(n: Column) -> Column:
+        return F.abs(n["x"] - F.col("x"))
+
+    within = points.where(F.abs("x") < h).withColumn("near", F.filter("near", lambda n: F.abs(n["x"]) < h))
+    third = F.get(F.array_sort(F.transform("near", distance)), F.least(F.size("near"), F.lit(NEIGHBOURS)) - 1)
+    nearest = within.withColumn("third", third).withColumn("near", F.filter("near", lambda n: distance(n) <= F.col("third")))
+    n = F.size("near")
+    mean = F.aggregate("near", F.lit(0.0), lambda total, other: total + other["y"]) / n
+    return nearest.select("side", "x", "y", F.when(n > 0, F.sqrt(n / (n + 1)) * (F.col("y") - mean)).alias("res"))
+
+
+def _of_side(values: Mapping[str, float]) -> Column:
+    return F.when(F.col("side") == "left", F.lit(float(values["left"]))).otherwise(F.lit(float(values["right"])))
+
 
-    def at_offset(o: int) -> Column:
-        return F.filter(F.coalesce(F.col("nbs"), F.array()), lambda n: n["off"] == F.lit(o))
+class LocalFit:
+    """A kernel-weighted polynomial in x on one side, known by its sums of powers of u = x / h."""
 
-    def ordered(sign: int) -> Column:
-        picks = [at_offset(o) for o in ((-1, -2, -3) if sign < 0 else (1, 2, 3))]
-        flat = F.flatten(F.array(*picks))
-        return F.transform(flat, lambda n: F.struct(n["nx"].alias("x"), n["ny"].alias("y")))
+    def __init__(self, sums: Mapping[str, float], h: float, degree: int):
+        self.h, self.degree, self._powers = h, degree, np.arange(degree + 1)
+        self._sums = sums
+        self._inverse = np.linalg.pinv(self._matrix("x"))
 
-    return materialize(full.select("side", "x", "y", ordered(-1).alias("left_nb"), ordered(1).alias("right_nb")))
+    def _matrix(self, name: str) -> np.ndarray:
+        return np.array([[self._sums[f"{name}{i + j}"] for j in self._powers] for i in self._powers])
 
+    def polynomial(self, k: int) -> np.ndarray:
+        """Times the kernel, at u: the weight of a point's outcome in the coefficient of x^k."""
+        return self._inverse[k] / self.h**k
 
-def with_nn_residuals(nbh: DataFrame, h: float) -> DataFrame:
-    """Points with |x| < h and their nearest-neighbour residual ``res`` within that window.
+    def coefficient(self, k: int) -> float:
+        return float(self.polynomial(k) @ [self._sums[f"y{i}"] for i in self._powers])
 
-    Walks outwards from each point taking the nearer neighbour (both on a tie) until
-    min(3, n - 1) neighbours are taken; res = sqrt(J/(J+1)) * (y - mean of their y).
+    def variance(self, k: int) -> float:
+        return float(self.polynomial(k) @ self._matrix("res") @ self.polynomial(k))
+
+    def bias(self, k: int) -> float:
+        """What a term x^(degree + 1) with coefficient 1, which the polynomial lacks, adds to the coefficient of x^k."""
+        return float(self.polynomial(k) @ [self._sums[f"x{i + self.degree + 1}"] for i in self._powers]) * self.h ** (self.degree + 1)
+
+
+def local_fits(points: DataFrame, windows: list[tuple[Mapping[str, float], int]]) -> list[dict[str, LocalFit]]:
+    """Fits on both sides for each (bandwidths by side, degree), from one aggregation."""
+    sums = []
+    for i, (h, degree) in enumerate(windows):
+        u = F.col("x") / _of_side(h)
+        weight = F.greatest(F.lit(0.0), 1 - F.abs(u))
+        res = F.col("res") if "res" in points.columns else F.lit(0.0)
+        for k in range(2 * degree + 2):
+            power = F.pow(u, F.lit(k))
+            for name, value in (("x", weight), ("y", weight * F.col("y")), ("res", weight * weight * res * res)):
+                sums.append(F.coalesce(F.sum(value * power), F.lit(0.0)).alias(f"{i} {name}{k}"))
+    found = {r["side"]: r.asDict() for r in points.groupBy("side").agg(*sums).collect()}
+    return [
+        {s: LocalFit({k.split()[1]: v for k, v in found[s].items() if k.startswith(f"{i} ")}, h[s], degree) for s in SIDES}
+        for i, (h, degree) in enumerate(windows)
+    ]
+
+
+def optimal_bandwidth(fits: Mapping[str, LocalFit], k: int, lacking: Mapping[str, LocalFit], regularised: bool = True) -> float:
+    """The bandwidth with the least mean squared error for the jump in the coefficient of x^k.
+
+    The squared bias grows as h^(2 * (degree + 1 - k)), the variance falls as h^-(2 * k + 1), and the
+    least sum has a closed form. ``lacking`` fits give the next power's coefficient, which makes
+    the bias. Three times its variance is added to the squared bias, so that a bias that is near 0
+    by chance does not give a huge bandwidth.
     """
-    inside = nbh.where(F.abs("x") < F.lit(h))
-    in_window = {s: 0 for s in SIDES} | {r["side"]: int(r["count"]) for r in inside.groupBy("side").count().collect()}
-    n_col = F.when(F.col("side") == "left", F.lit(in_window["left"])).otherwise(F.lit(in_window["right"]))
-    left = F.filter("left_nb", lambda n: F.abs(n["x"]) < F.lit(h))
-    right = F.filter("right_nb", lambda n: F.abs(n["x"]) < F.lit(h))
-    staged = inside.select("side", "x", "y", left.alias("L"), right.alias("R"),
-                           F.least(F.lit(NN_MATCHES), n_col - 1).alias("J"))
-
-    def step(acc: Column, _: Column) -> Column:
-        lpos, rpos = acc["l"], acc["r"]
-        done = lpos + rpos >= F.col("J")
-        no_left = lpos >= F.size("L")
-        no_right = rpos >= F.size("R")
-        dl = F.col("x") - F.get(F.col("L"), lpos)["x"]
-        dr = F.get(F.col("R"), rpos)["x"] - F.col("x")
-
-        def st(lv: Column, rv: Column) -> Column:
-            return F.struct(lv.alias("l"), rv.alias("r"))
-
-        return (
-            F.when(done, acc)
-            .when(no_left & no_right, acc)
-            .when(no_left, st(lpos, rpos + 1))
-            .when(no_right, st(lpos + 1, rpos))
-            .when(dl > dr, st(lpos, rpos + 1))
-            .when(dl < dr, st(lpos + 1, rpos))
-            .otherwise(st(lpos + 1, rpos + 1))
-        )
-
-    start = F.struct(F.lit(0).alias("l"), F.lit(0).alias("r"))
-    walked = staged.withColumn("_w", F.aggregate(F.sequence(F.lit(1), F.lit(NN_MATCHES + 1)), start, step))
-    take = F.concat(F.slice("L", 1, F.col("_w")["l"]), F.slice("R", 1, F.col("_w")["r"]))
-    walked = walked.withColumn("_t", take)
-    j = F.size("_t").cast("double")
-    total = F.aggregate("_t", F.lit(0.0), lambda a, n: a + n["y"])
-    res = F.when(j > 0, F.sqrt(j / (j + 1)) * (F.col("y") - total / j))
-    return walked.select("side", "x", "y", res.alias("res"))
-
-
-def _kernel(x: Column, h: float) -> Column:
-    """Triangular kernel weight (1 - |x/h|)/h on |x/h| <= 1."""
-    u = F.abs(x) / F.lit(h)
-    return F.when(u <= 1, (F.lit(1.0) - u) / F.lit(h)).otherwise(F.lit(0.0))
-
-
-def _moments(df: DataFrame, specs: dict[str, Column]) -> dict[str, dict[str, float]]:
-    """Sum each named expression per side; returns {side: {name: value}}."""
-    rows = df.groupBy("side").agg(*[F.coalesce(F.sum(e), F.lit(0.0)).alias(k) for k, e in specs.items()]).collect()
-    out = {s: {k: 0.0 for k in specs} for s in SIDES}
-    for r in rows:
-        out[r["side"]] = {k: float(r[k]) for k in specs}
-    return out
-
-
-def _gram(m: dict[str, float], prefix: str, size: int) -> np.ndarray:
-    return np.array([[m[f"{prefix}{i + j}"] for j in range(size)] for i in range(size)])
-
-
-@dataclass
-class BwTerms:
-    """Variance, bias and regularisation terms of one plug-in step on one side."""
-
-    V: float
-    B: float
-    R: float
-    rate: float
-
-
-def _bw_terms(
-    pts: DataFrame, nbh: DataFrame, o: int, nu: int, o_b: int,
-    h_v: float, h_b: dict[str, float], scale: float,
-) -> dict[str, BwTerms]:
-    """Variance, bias and regularisation constants of one plug-in step, per side."""
-    # Variance part at h_v, with neighbour residuals inside that window.
-    rv = with_nn_residuals(nbh, h_v)
-    u = F.col("x") / F.lit(h_v)
-    w = _kernel(F.col("x"), h_v)
-    specs = {f"s{p}": w * F.pow(u, p) for p in range(2 * o + 2)}
-    specs.update({f"m{p}": F.col("res") * F.col("res") * w * w * F.pow(u, p) for p in range(2 * o + 1)})
-    mv = _moments(rv.where(w > 0), specs)
-
-    # Bias part at h_b (per side), residuals only when the regulariser is used.
-    hb = F.when(F.col("side") == "left", F.lit(h_b["left"])).otherwise(F.lit(h_b["right"]))
-    wb = F.when(F.abs(F.col("x")) <= hb, (F.lit(1.0) - F.abs(F.col("x")) / hb) / hb).otherwise(F.lit(0.0))
-    ub = F.col("x") / hb
-    bspecs = {f"s{p}": wb * F.pow(ub, p) for p in range(2 * o_b + 1)}
-    bspecs.update({f"t{p}": wb * F.pow(ub, p) * F.col("y") for p in range(o_b + 1)})
-    if scale > 0:
-        if h_b["left"] != h_b["right"]:
-            raise ValueError("a regularised step needs one bias bandwidth for both sides")
-        rb = with_nn_residuals(nbh, h_b["left"])
-        bspecs.update({f"m{p}": F.col("res") * F.col("res") * wb * wb * F.pow(ub, p) for p in range(2 * o_b + 1)})
-        mb = _moments(rb.where(wb > 0), bspecs)
-    else:
-        mb = _moments(pts.where(wb > 0), bspecs)
-
-    out = {}
-    for side in SIDES:
-        g = _gram(mv[side], "s", o + 1)
-        inv_g = np.linalg.pinv(g)
-        mm = _gram(mv[side], "m", o + 1)
-        v_v = (inv_g @ mm @ inv_g)[nu, nu] / h_v ** (2 * nu)
-        vvec = np.array([mv[side][f"s{j + o + 1}"] for j in range(o + 1)])
-        b_const = (inv_g @ vvec)[nu]
-        hbs = h_b[side]
-        gb = _gram(mb[side], "s", o_b + 1)
-        inv_gb = np.linalg.pinv(gb)
-        beta_b = inv_gb @ np.array([mb[side][f"t{j}"] for j in range(o_b + 1)])
-        beta_b_o1 = beta_b[o + 1] / hbs ** (o + 1)
-        bw_reg = 0.0
-        if scale > 0:
-            mmb = _gram(mb[side], "m", o_b + 1)
-            v_b = (inv_gb @ mmb @ inv_gb)[o + 1, o + 1] / hbs ** (2 * (o + 1))
-            bw_reg = 3 * b_const ** 2 * v_b
-        out[side] = BwTerms(
-            V=(2 * nu + 1) * h_v ** (2 * nu + 1) * v_v,
-            B=math.sqrt(2 * (o + 1 - nu)) * b_const * beta_b_o1,
-            R=scale * (2 * (o + 1 - nu)) * bw_reg,
-            rate=1.0 / (2 * o + 3),
-        )
-    return out
-
-
-@dataclass
+    degree = fits["left"].degree
+    power = degree + 1 - k
+    rate = {s: f.bias(k) / f.h**power for s, f in fits.items()}
+    missing = {s: f.coefficient(degree + 1) for s, f in lacking.items()}
+    squared = (rate["right"] * missing["right"] - rate["left"] * missing["left"]) ** 2
+    if regularised:
+        squared += 3 * sum(rate[s] ** 2 * lacking[s].variance(degree + 1) for s in SIDES)
+    variance = sum(f.variance(k) * f.h ** (2 * k + 1) for f in fits.values())
+    return ((2 * k + 1) * variance / (2 * power * squared)) ** (1 / (2 * degree + 3))
+
+
 class Bandwidths:
-    """Selected bandwidths: pilot, preliminary d, bias b and estimation h."""
-
-    pilot: float
-    d: float
-    b: float
-    h: float
-    n_left: int
-    n_right: int
-
-
-def select_bandwidths(points: DataFrame, nbh: DataFrame | None = None, p: int = 1, q: int = 2) -> Bandwidths:
-    """Common MSE-optimal bandwidths h (estimation) and b (bias) for both sides."""
-    nbh = nbh if nbh is not None else neighbourhoods(points)
-    g = points.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.stddev_samp("x").alias("sd"),
-        F.percentile_approx("x", [0.25, 0.75], 100000).alias("q"),
-        F.min("x").alias("lo"), F.max("x").alias("hi"),
-        F.count_if(F.col("side") == "left").alias("nl"),
-        F.count_if(F.col("side") == "right").alias("nr"),
-    ).collect()[0]
-    n, nl, nr = int(g["n"]), int(g["nl"]), int(g["nr"])
-    if nl < q + 3 or nr < q + 3:
-        raise ValueError(f"too few points per side for bandwidth selection ({nl} left, {nr} right)")
-    iqr = g["q"][1] - g["q"][0]
-    range_l, range_r = abs(g["lo"]), abs(g["hi"])
-    bw_max = max(range_l, range_r)
-    spread = min(g["sd"], iqr / 1.349) if iqr > 0 else g["sd"]
-    pilot = min(PILOT_CONSTANT * spread * n ** (-1 / 5), bw_max)
-
-    c_d = _bw_terms(points, nbh, o=q + 1, nu=q + 1, o_b=q + 2, h_v=pilot,
-                    h_b={"left": range_l + 1e-8, "right": range_r + 1e-8}, scale=0.0)
-    d = ((c_d["left"].V + c_d["right"].V) / (c_d["right"].B - c_d["left"].B) ** 2) ** c_d["left"].rate
-    c_b = _bw_terms(points, nbh, o=q, nu=p + 1, o_b=q + 1, h_v=pilot, h_b={"left": d, "right": d}, scale=1.0)
-    b = ((c_b["left"].V + c_b["right"].V)
-         / ((c_b["right"].B - c_b["left"].B) ** 2 + (c_b["right"].R + c_b["left"].R))) ** c_b["left"].rate
-    c_h = _bw_terms(points, nbh, o=p, nu=0, o_b=q, h_v=pilot, h_b={"left": b, "right": b}, scale=1.0)
-    h = ((c_h["left"].V + c_h["right"].V)
-         / ((c_h["right"].B - c_h["left"].B) ** 2 + (c_h["right"].R + c_h["left"].R))) ** c_h["left"].rate
-    return Bandwidths(pilot=float(pilot), d=float(d), b=float(min(b, bw_max)), h=float(min(h, bw_max)),
-                      n_left=nl, n_right=nr)
-
-
-def robust_estimate(
-    spark: SparkSession, points: DataFrame, h: float | None = None, b: float | None = None,
-    level: float = 0.95, p: int = 1, q: int = 2,
-) -> DataFrame:
+    """Bandwidths of the line (h) and of its bias (b), and what they were found with."""
+
+    def __init__(self, pilot: float, d: float, b: float, h: float, n_left: int, n_right: int):
+        self.pilot, self.d, self.b, self.h, self.n_left, self.n_right = pilot, d, b, h, n_left, n_right
+
+
+def select_bandwidths(points: DataFrame) -> Bandwidths:
+    """Bandwidths for both sides, from points or points with neighbours.
+
+    Each needs the coefficient of the next power, whose own bandwidth is found before: first d for
+    the cubic term, then b for the quadratic one, then h for the jump.
+    """
+    near = points if "near" in points.columns else with_neighbours(points)
+    g = near.agg(
+        F.stddev_samp("x").alias("sd"), F.percentile_approx("x", [0.25, 0.75], 100000).alias("quartiles"), F.count(F.lit(1)).alias("n"),
+        (-F.min("x")).alias("left"), F.max("x").alias("right"), F.count_if(F.col("side") == "left").alias("n_left"),
+    ).first()
+    n_left, n_right = g["n_left"], g["n"] - g["n_left"]
+    if min(n_left, n_right) < QUADRATIC + 3:
+        raise ValueError(f"too few points per side for bandwidth selection ({n_left} left, {n_right} right)")
+    between, most = g["quartiles"][1] - g["quartiles"][0], max(g["left"], g["right"])
+    spread = min(g["sd"], between / 1.349) if between > 0 else g["sd"]
+    pilot = min(PILOT_CONSTANT * spread * g["n"] ** -0.2, most)
+
+    def both(h: float) -> dict[str, float]:
+        return dict.fromkeys(SIDES, h)
+
+    line, quadratic, cubic = local_fits(with_residuals(near, pilot), [(both(pilot), degree) for degree in (LINE, QUADRATIC, 3)])
+    (quartic,) = local_fits(near, [({s: g[s] + 1e-8 for s in SIDES}, 4)])
+    d = optimal_bandwidth(cubic, 3, quartic, regularised=False)
+    b = optimal_bandwidth(quadratic, 2, *local_fits(with_residuals(near, d), [(both(d), 3)]))
+    h = optimal_bandwidth(line, 0, *local_fits(with_residuals(near, b), [(both(b), QUADRATIC)]))
+    return Bandwidths(pilot=pilot, d=d, b=min(b, most), h=min(h, most), n_left=n_left, n_right=n_right)
+
+
+def robust_estimate(spark: SparkSession, points: DataFrame, h: float | None = None, b: float | None = None, level: float = 0.95) -> DataFrame:
     """Conventional, bias-corrected and robust estimates of the jump at 0.
 
-    Columns: method, estimate, std_err, z, p_value, ci_low, ci_high, h, b,
-    n_h_left, n_h_right, n_b_left, n_b_right.
+    The correction subtracts the line's bias from curvature, which a quadratic within ``b``
+    estimates. The robust standard error counts the correction's own error as well. Columns:
+    method, estimate, std_err, z, p_value, ci_low, ci_high, h, b, n_h_left, n_h_right, n_b_left, n_b_right.
     """
-    nbh = neighbourhoods(points)
+    near = with_neighbours(points)
     if h is None:
-        bws = select_bandwidths(points, nbh, p, q)
-        h = bws.h
-        b = bws.b if b is None else b
+        found = select_bandwidths(near)
+        h, b = found.h, found.b if b is None else b
     b = h if b is None else b
-    window = max(h, b)
-    res = with_nn_residuals(nbh, window)
-    wh, wb = _kernel(F.col("x"), h), _kernel(F.col("x"), b)
-    uh, ub = F.col("x") / F.lit(h), F.col("x") / F.lit(b)
-    r2 = F.col("res") * F.col("res")
-    specs = {f"gp{k}": wh * F.pow(uh, k) for k in range(2 * p + 2)}
-    specs.update({f"gq{k}": wb * F.pow(ub, k) for k in range(2 * q + 1)})
-    specs.update({f"tp{k}": wh * F.pow(uh, k) * F.col("y") for k in range(p + 1)})
-    specs.update({f"tq{k}": wb * F.pow(ub, k) * F.col("y") for k in range(q + 1)})
-    specs.update({f"mh{k}": r2 * wh * wh * F.pow(uh, k) for k in range(2 * p + 1)})
-    specs.update({f"mb{k}": r2 * wb * wb * F.pow(ub, k) for k in range(2 * q + 1)})
-    specs.update({f"x{j}_{k}": r2 * wh * wb * F.pow(uh, j) * F.pow(ub, k)
-                  for j in range(p + 1) for k in range(q + 1)})
-    specs["nh"] = F.when(wh > 0, F.lit(1.0)).otherwise(F.lit(0.0))
-    specs["nb"] = F.when(wb > 0, F.lit(1.0)).otherwise(F.lit(0.0))
-    m = _moments(res, specs)
-
-    kappa = (h / b) ** (p + 1)
-    est, v_cl, v_bc = {}, {}, {}
-    for side in SIDES:
-        s = m[side]
-        inv_gp = np.linalg.pinv(_gram(s, "gp", p + 1))
-        inv_gq = np.linalg.pinv(_gram(s, "gq", q + 1))
-        beta_p = inv_gp @ np.array([s[f"tp{k}"] for k in range(p + 1)])
-        beta_q = inv_gq @ np.array([s[f"tq{k}"] for k in range(q + 1)])
-        lvec = np.array([s[f"gp{j + p + 1}"] for j in range(p + 1)])
-        beta_bc = beta_p - kappa * (inv_gp @ lvec) * beta_q[p + 1]
-        m_cl = _gram(s, "mh", p + 1)
-        gq_row = inv_gq[p + 1]
-        c = np.array([sum(gq_row[k] * s[f"x{j}_{k}"] for k in range(q + 1)) for j in range(p + 1)])
-        dd = sum(gq_row[k] * gq_row[l2] * s[f"mb{k + l2}"] for k in range(q + 1) for l2 in range(q + 1))
-        sq = m_cl - kappa * (np.outer(c, lvec) + np.outer(lvec, c)) + kappa ** 2 * dd * np.outer(lvec, lvec)
-        est[side] = (beta_p[0], beta_bc[0])
-        v_cl[side] = (inv_gp @ m_cl @ inv_gp)[0, 0]
-        v_bc[side] = (inv_gp @ sq @ inv_gp)[0, 0]
-    tau_cl = est["right"][0] - est["left"][0]
-    tau_bc = est["right"][1] - est["left"][1]
-    se_cl = math.sqrt(v_cl["left"] + v_cl["right"])
-    se_rb = math.sqrt(v_bc["left"] + v_bc["right"])
-    zq = stats.normal_quantile(0.5 + level / 2)
-    rows = []
-    for method, tau, se in (("Conventional", tau_cl, se_cl), ("Bias-corrected", tau_bc, se_cl), ("Robust", tau_bc, se_rb)):
-        z = tau / se if se > 0 else float("nan")
-        rows.append((
-            method, float(tau), float(se), float(z), stats.normal_sf_two_sided(z),
-            float(tau - zq * se), float(tau + zq * se), float(h), float(b),
-            int(m["left"]["nh"]), int(m["right"]["nh"]), int(m["left"]["nb"]), int(m["right"]["nb"]),
-        ))
+    within = with_residuals(near, max(h, b))
+    lines, curves = local_fits(within, [(dict.fromkeys(SIDES, h), LINE), (dict.fromkeys(SIDES, b), QUADRATIC)])
+
+    def weight(fits: Mapping[str, LocalFit], k: int, width: float) -> Column:
+        """The weight of a point's outcome in the coefficient of x^k."""
+        u = F.col("x") / F.lit(width)
+        by_side = np.column_stack([fits[s].polynomial(k) for s in SIDES])
+        return F.greatest(F.lit(0.0), 1 - F.abs(u)) * sum((_of_side(dict(zip(SIDES, c))) * F.pow(u, F.lit(i)) for i, c in enumerate(by_side)), F.lit(0.0))
+
+    plain = weight(lines, 0, h)
+    corrected = plain - _of_side({s: lines[s].bias(0) for s in SIDES}) * weight(curves, 2, b)
+    res, left = F.col("res"), F.col("side") == "left"
+    counts = {f"n_{name}_{s}": F.count_if((F.abs("x") < width) & (F.col("side") == s)) for name, width in (("h", h), ("b", b)) for s in SIDES}
+    signed = F.when(left, -F.col("y")).otherwise(F.col("y"))
+    r = within.agg(
+        F.sum(plain * signed).alias("plain"), F.sum(corrected * signed).alias("corrected"), F.sqrt(F.sum((plain * res) ** 2)).alias("plain_error"),
+        F.sqrt(F.sum((corrected * res) ** 2)).alias("corrected_error"), *[c.cast("bigint").alias(name) for name, c in counts.items()],
+    ).first()
+    reach, rows = stats.normal_quantile(0.5 + level / 2), []
+    for method, jump, error in (
+        ("Conventional", r["plain"], r["plain_error"]), ("Bias-corrected", r["corrected"], r["plain_error"]), ("Robust", r["corrected"], r["corrected_error"]),
+    ):
+        z = jump / error if error > 0 else math.nan
+        rows.append((method, jump, error, z, stats.normal_sf_two_sided(z), jump - reach * error, jump + reach * error, float(h), float(b), *(r[n] for n in counts)))
     return spark.createDataFrame(
         rows,
         "method STRING, estimate DOUBLE, std_err DOUBLE, z DOUBLE, p_value DOUBLE, ci_low DOUBLE, "

@@ -10,85 +10,34 @@ import pytest
 from fieldlens.operators import rd_robust
 
 
-def _kw(x, h):
-    u = np.abs(x) / h
-    return np.where(u <= 1, (1 - u) / h, 0.0)
-
-
-def _nn_res(x, y, matches=3):
-    n = len(x)
-    res = np.empty(n)
-    for pos in range(n):
-        lpos = rpos = 0
-        while lpos + rpos < min(matches, n - 1):
-            if pos - lpos - 1 < 0:
-                rpos += 1
-            elif pos + rpos + 1 > n - 1:
-                lpos += 1
-            else:
-                dl, dr = x[pos] - x[pos - lpos - 1], x[pos + rpos + 1] - x[pos]
-                if dl > dr:
-                    rpos += 1
-                elif dl < dr:
-                    lpos += 1
-                else:
-                    rpos += 1
-                    lpos += 1
-        idx = list(range(pos - lpos, pos)) + list(range(pos + 1, pos + rpos + 1))
-        j = len(idx)
-        res[pos] = math.sqrt(j / (j + 1)) * (y[pos] - y[idx].mean())
-    return res
-
-
-def _bw(x, y, o, nu, ob, hv, hb, scale):
-    w = _kw(x, hv)
-    i = w > 0
-    ex, ey, ew = x[i], y[i], w[i]
-    r = np.vander(ex, o + 1, increasing=True)
-    rw = r * ew[:, None]
-    inv_g = np.linalg.inv(r.T @ rw)
-    res = _nn_res(ex, ey)
-    m = (rw * res[:, None] ** 2).T @ rw
-    v_v = (inv_g @ m @ inv_g)[nu, nu]
-    v = rw.T @ ((ex / hv) ** (o + 1))
-    b_const = ((hv ** np.arange(o + 1)) * (inv_g @ v))[nu]
-    w = _kw(x, hb)
-    i = w > 0
-    ex, ey, ew = x[i], y[i], w[i]
-    rb = np.vander(ex, ob + 1, increasing=True)
-    rbw = rb * ew[:, None]
-    inv_gb = np.linalg.inv(rb.T @ rbw)
-    beta_b = inv_gb @ rbw.T @ ey
-    reg = 0.0
-    if scale > 0:
-        res_b = _nn_res(ex, ey)
-        mb = (rbw * res_b[:, None] ** 2).T @ rbw
-        reg = 3 * b_const ** 2 * (inv_gb @ mb @ inv_gb)[o + 1, o + 1]
-    return ((2 * nu + 1) * hv ** (2 * nu + 1) * v_v, math.sqrt(2 * (o + 1 - nu)) * b_const * beta_b[o + 1],
-            scale * 2 * (o + 1 - nu) * reg, 1 / (2 * o + 3))
-
-
-def _estimate(xl, yl, xr, yr, h, b, p=1, q=2):
-    out = {}
-    for side, x, y in (("l", xl, yl), ("r", xr, yr)):
-        i = (_kw(x, h) > 0) | (_kw(x, b) > 0) if h != b else _kw(x, h) > 0
-        ex, ey = x[i], y[i]
-        wh, wb = _kw(ex, h), _kw(ex, b)
-        rq = np.vander(ex, q + 1, increasing=True)
-        rp = rq[:, : p + 1]
-        inv_gp = np.linalg.inv(rp.T @ (rp * wh[:, None]))
-        inv_gq = np.linalg.inv(rq.T @ (rq * wb[:, None]))
-        lvec = (rp * wh[:, None]).T @ ((ex / h) ** (p + 1))
-        qq = (rp * wh[:, None]).T - h ** (p + 1) * np.outer(lvec, (inv_gq @ rq.T)[p + 1] * wb)
-        beta_p = inv_gp @ (rp * wh[:, None]).T @ ey
-        beta_bc = inv_gp @ qq @ ey
-        res = _nn_res(ex, ey)
-        a = rp * wh[:, None]
-        v_cl = inv_gp @ ((a * res[:, None] ** 2).T @ a) @ inv_gp
-        v_bc = inv_gp @ ((qq * res[None, :] ** 2) @ qq.T) @ inv_gp
-        out[side] = (beta_p[0], beta_bc[0], v_cl[0, 0], v_bc[0, 0])
-    return (out["r"][0] - out["l"][0], out["r"][1] - out["l"][1],
-            math.sqrt(out["r"][2] + out["l"][2]), math.sqrt(out["r"][3] + out["l"][3]))
+def smoother(x, h, degree):
+    """Row k: the weight of each outcome in the coefficient of x^k of a kernel-weighted fit."""
+    root = np.sqrt(np.clip(1 - np.abs(x) / h, 0, None))
+    return np.linalg.pinv(np.vander(x, degree + 1, increasing=True) * root[:, None]) * root
+
+
+def residuals(x, y, h):
+    """Distance of y from the mean of the neighbours within h that are no further than the third nearest."""
+    out = np.zeros(len(x))
+    for i in np.flatnonzero(np.abs(x) < h):
+        others = np.flatnonzero((np.abs(x) < h) & (np.arange(len(x)) != i))
+        away = np.abs(x[others] - x[i])
+        near = others[away <= np.sort(away)[:3][-1]]
+        out[i] = math.sqrt(len(near) / (len(near) + 1)) * (y[i] - y[near].mean())
+    return out
+
+
+def best_bandwidth(sides, window, degree, k, wider, regularised=True):
+    """The minimum, on a fine grid, of squared bias plus variance of the jump in the coefficient of x^k."""
+    bias = doubt = variance = 0.0
+    for (x, y), sign, wide in zip(sides, (-1, 1), wider):
+        fit, more = smoother(x, window, degree), smoother(x, wide, degree + 1)
+        rate = fit[k] @ x ** (degree + 1) / window ** (degree + 1 - k)
+        bias += sign * rate * (more[degree + 1] @ y)
+        doubt += 3 * rate**2 * np.sum((more[degree + 1] * residuals(x, y, wide)) ** 2) * regularised
+        variance += np.sum((fit[k] * residuals(x, y, window)) ** 2) * window ** (2 * k + 1)
+    grid = np.geomspace(0.01, 1000, 2_000_001)
+    return grid[np.argmin(grid ** (2 * (degree + 1 - k)) * (bias**2 + doubt) + variance / grid ** (2 * k + 1))]
 
 
 @pytest.fixture(scope="module")
@@ -106,28 +55,28 @@ def test_bandwidths_match_numpy(planted):
     xl, yl, xr, yr = x[x < 0], y[x < 0], x[x >= 0], y[x >= 0]
     assert abs(bws.pilot - min(2.576 * min(np.std(x, ddof=1), (np.quantile(x, .75) - np.quantile(x, .25)) / 1.349)
                                * len(x) ** (-0.2), max(-x.min(), x.max()))) < 1e-2
-    c_bw = bws.pilot
-    dl, dr = _bw(xl, yl, 3, 3, 4, c_bw, -xl.min() + 1e-8, 0), _bw(xr, yr, 3, 3, 4, c_bw, xr.max() + 1e-8, 0)
-    d = ((dl[0] + dr[0]) / (dr[1] - dl[1]) ** 2) ** dl[3]
-    assert abs(bws.d - d) < 1e-6 * d
-    bl, br = _bw(xl, yl, 2, 2, 3, c_bw, d, 1), _bw(xr, yr, 2, 2, 3, c_bw, d, 1)
-    b = ((bl[0] + br[0]) / ((br[1] - bl[1]) ** 2 + br[2] + bl[2])) ** bl[3]
-    hl, hr = _bw(xl, yl, 1, 0, 2, c_bw, b, 1), _bw(xr, yr, 1, 0, 2, c_bw, b, 1)
-    h = ((hl[0] + hr[0]) / ((hr[1] - hl[1]) ** 2 + hr[2] + hl[2])) ** hl[3]
-    assert abs(bws.b - min(b, 10)) < 1e-6 * b
-    assert abs(bws.h - min(h, 10)) < 1e-6 * h
+    sides = ((xl, yl), (xr, yr))
+    d = best_bandwidth(sides, bws.pilot, 3, 3, (-xl.min() + 1e-8, xr.max() + 1e-8), regularised=False)
+    b = best_bandwidth(sides, bws.pilot, 2, 2, (bws.d, bws.d))
+    h = best_bandwidth(sides, bws.pilot, 1, 0, (b, b))
+    assert bws.d == pytest.approx(d, rel=1e-4)
+    assert (bws.b, bws.h) == pytest.approx((min(b, 10), min(h, 10)), rel=1e-4)
 
 
 @pytest.mark.parametrize("h,b", [(3.0, 3.0), (2.5, 4.0)])
 def test_estimates_match_numpy(spark, planted, h, b):
     x, y, pts = planted
     got = {r.method: r for r in rd_robust.robust_estimate(spark, pts, h=h, b=b).collect()}
-    tau_cl, tau_bc, se_cl, se_rb = _estimate(x[x < 0], y[x < 0], x[x >= 0], y[x >= 0], h, b)
-    assert abs(got["Conventional"].estimate - tau_cl) < 1e-9
-    assert abs(got["Bias-corrected"].estimate - tau_bc) < 1e-9
-    assert abs(got["Conventional"].std_err - se_cl) < 1e-9
-    assert abs(got["Robust"].std_err - se_rb) < 1e-9
-    assert got["Robust"].ci_low < 0.05 < got["Robust"].ci_high
+    jump, corrected, error, robust = 0.0, 0.0, 0.0, 0.0
+    for side, sign in ((x < 0, -1), (x >= 0, 1)):
+        u, v = x[side], y[side]
+        plain, res = smoother(u, h, 1)[0], residuals(u, v, max(h, b))
+        better = plain - (plain @ u**2) * smoother(u, b, 2)[2]
+        jump, corrected = jump + sign * plain @ v, corrected + sign * better @ v
+        error, robust = error + np.sum((plain * res) ** 2), robust + np.sum((better * res) ** 2)
+    assert (got["Conventional"].estimate, got["Conventional"].std_err) == pytest.approx((jump, math.sqrt(error)), abs=1e-9)
+    assert (got["Robust"].estimate, got["Robust"].std_err) == pytest.approx((corrected, math.sqrt(robust)), abs=1e-9)
+    assert got["Robust"].n_h_right == np.sum((x >= 0) & (x < h)) and got["Robust"].ci_low < 0.05 < got["Robust"].ci_high
 
 
 def test_data_driven_run_recovers_jump(spark, planted):
