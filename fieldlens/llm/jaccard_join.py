@@ -53,7 +53,7 @@ class Settings:
 
     words: int = 4
     percent: int = 85
-    block: int = 1_000_000
+    block: int = 4_000_000
 
 
 def word_ngrams(text: str | None, words: int) -> np.ndarray:
@@ -62,6 +62,13 @@ def word_ngrams(text: str | None, words: int) -> np.ndarray:
     return np.unique(Runs(found).windows(min(words, len(found)))) if len(found) else found
 
 
+def set_key(items: np.ndarray) -> str | None:
+    """128 bits that tell a set from others; an empty one has none."""
+    if not len(items):
+        return None
+    return f"{int(mix(items).sum(dtype=np.uint64)):x}:{int(np.bitwise_xor.reduce(mix(items + np.uint64(1)))):x}"
+
+
 def size_classes(percent: int, most: int = 1 << 40) -> np.ndarray:
     """The largest size of each class. Linked sets lie in one class or in neighbouring ones."""
     tops = [1]
@@ -121,8 +128,7 @@ def _described(source: DataFrame, settings: Settings) -> DataFrame:
         rows = []
         for text in texts:
             items = word_ngrams(text, settings.words)
-            key = f"{int(mix(items).sum(dtype=np.uint64)):x}:{int(np.bitwise_xor.reduce(mix(items + np.uint64(1)))):x}" if len(items) else None
-            rows.append((len(items), key, part_fingerprints(items, classes, settings.percent, common).view(np.int64)))
+            rows.append((len(items), set_key(items), part_fingerprints(items, classes, settings.percent, common).view(np.int64)))
         return pd.DataFrame(rows, columns=["size", "key", "parts"])
 
     return source.select("id", describe("text").alias("set")).select("id", "set.*")
@@ -149,7 +155,7 @@ def linked(items: list[np.ndarray], groups: np.ndarray, asks: np.ndarray, held:
     owner = np.repeat(rows, sizes[rows])[order]
     values, starts = np.unique(every[order], return_index=True)
     ends = np.append(starts[1:], len(owner))
-    lookup = owner.tolist()
+    lookup = memoryview(owner)
     for asking in np.flatnonzero(asks):
         mine = items[asking]
         at = np.searchsorted(values, mine).clip(max=len(values) - 1)
@@ -218,7 +224,15 @@ def _across(pieces: DataFrame, settings: Settings) -> DataFrame:
 def similar_groups(docs: DataFrame, key: str = "doc_id", text: Column | None = None, settings: Settings = Settings()) -> DataFrame:
     """(key, n_shingles, component_id) for every row; a component is its smallest id."""
     source = docs.select(F.col(key).alias("id"), (F.col("text") if text is None else text).alias("text"))
-    described = written(_described(source, settings), "sets")
+    return grouped(source, written(_described(source, settings), "sets"), settings).withColumnRenamed("id", key)
+
+
+def grouped(source: DataFrame, described: DataFrame, settings: Settings) -> DataFrame:
+    """(id, n_shingles, component_id) for texts (id, text), of which those that may be linked share a part.
+
+    ``described`` has each text's (id, size, key, parts): the size of its set, a fingerprint of the
+    whole set, and those of its parts.
+    """
     known = described.where("id IS NOT NULL AND size > 0")
     sets = known.groupBy("key").agg(F.min("id").alias("first"), F.first("size").alias("size"))
     copies = known.join(sets.select("key", "first"), "key").where("id != first").select(F.col("id").alias("a"), F.col("first").alias("b"))
@@ -236,5 +250,5 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: Column | None = N
         links = links.union(_across(written(_with_items(source, cut_up, settings), "pieces"), settings))
     groups = connected_components(links)
     return described.join(groups, "id", "left").select(
-        F.col("id").alias(key), F.col("size").alias("n_shingles"), F.coalesce("component", "id").alias("component_id")
+        "id", F.col("size").alias("n_shingles"), F.coalesce("component", "id").alias("component_id")
     )

@@ -6,50 +6,37 @@ bin each, so filling is certain. Two sketches agree in a bin with a probability
 the Jaccard similarity of the sets. Sets that agree in a whole band of bins become
 candidates, and full sets decide.
 
-Equal sets are joined into one before banding. In a bucket, members are first compared with
-one leader. Where a bucket still holds several components, more and more of its members
-lead, and each is compared with the members of other components. This ends when the members
-that have not led lie in one component, so every two candidates are compared or linked
-through others. With the standard bands two sets of similarity 0.75 miss each other with a
-probability of about 2 in 100,000.
-
-Documents without words have an empty set and are linked with nothing.
+Candidates that meet directly or through others form clusters. In bounded blocks, every
+document of a cluster is compared with all those outside its own group, by full sets, so the
+work on a large group of edited copies stays near its size. With the standard bands two sets
+of similarity 0.75 miss each other with a probability of about 2 in 100,000.
+
+Documents without words have an empty set and are linked with nothing. Rows that repeat an
+id are one document with several texts. Rows without an id have no component and are kept.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from fieldlens.llm.components import connected_components
-from fieldlens.llm.fingerprints import Runs, mix, utf8, word_hashes
-from fieldlens.operators.relational import materialize
 
-SMALL_SIDE = 2_000_000  # ids that are sent to every executor; more are joined by a shuffle
-SMALL_TEXTS = 16_000_000  # bytes of texts that are sent to every executor
-FIRST_LEADERS, MORE_LEADERS = 4, 8  # leaders of a bucket in the first round, and how many times as many in each further one
+from fieldlens.llm import jaccard_join
+from fieldlens.llm.fingerprints import mix
+from fieldlens.llm.repeats import written
 
 
 @dataclass(frozen=True)
-class Settings:
+class Settings(jaccard_join.Settings):
     words: int = 5
     percent: int = 75
     bands: int = 40
     rows: int = 5
 
 
-def shingles(text: str | None, words: int) -> np.ndarray:
-    """Distinct fingerprints of all runs of ``words`` words; a shorter text is one run."""
-    found = word_hashes(utf8(text).lower())
-    return np.unique(Runs(found).windows(min(words, len(found)))) if len(found) else found
-
-
 def similarity_sketch(items: np.ndarray, bins: int) -> np.ndarray:
     """The smallest (round, hash) that falls into each bin."""
     out = np.full(bins, np.iinfo(np.uint64).max, dtype=np.uint64)
@@ -66,106 +53,32 @@ def similarity_sketch(items: np.ndarray, bins: int) -> np.ndarray:
 
 
 def banded(settings: Settings):
-    """Column function: a text's set size, set fingerprint and one hash for each band."""
-    kind = T.StructType().add("size", T.LongType()).add("key", T.StringType()).add("bands", T.ArrayType(T.LongType()))
+    """Column function: a text's set size, set fingerprint and one fingerprint for each band."""
 
-    @F.pandas_udf(kind)
+    @F.pandas_udf("size long, key string, parts array<long>")
     def sketch(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for text in texts:
-            items = shingles(text, settings.words)
+            items = jaccard_join.word_ngrams(text, settings.words)
             if not len(items):
                 rows.append((0, None, []))
                 continue
             bins = similarity_sketch(items, settings.bands * settings.rows).reshape(settings.bands, settings.rows)
-            bands = np.zeros(settings.bands, np.uint64)
+            bands = np.arange(settings.bands, dtype=np.uint64)
             for column in bins.T:
                 bands = mix(bands * np.uint64(31) + column)
-            key = f"{len(items)}:{int(mix(items).sum(dtype=np.uint64)):x}:{int(np.bitwise_xor.reduce(mix(items + np.uint64(1)))):x}"
-            rows.append((len(items), key, bands.view(np.int64)))
-        return pd.DataFrame(rows, columns=["size", "key", "bands"])
+            rows.append((len(items), jaccard_join.set_key(items), bands.view(np.int64)))
+        return pd.DataFrame(rows, columns=["size", "key", "parts"])
 
     return sketch
 
 
-def linked(settings: Settings):
-    """Column function: whether the full shingle sets of two texts are similar enough."""
-
-    @F.pandas_udf(T.BooleanType())
-    def similar(left: pd.Series, right: pd.Series) -> pd.Series:
-        known = lru_cache(maxsize=2048)(lambda text: shingles(text, settings.words))
-        out = []
-        for a, b in zip(left, right):
-            x, y = known(b), known(a)
-            both = len(np.intersect1d(x, y, assume_unique=True))
-            out.append(100 * both >= settings.percent * (len(x) + len(y) - both))
-        return pd.Series(out, dtype=bool)
-
-    return similar
-
-
-def _among(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows whose id is in ``ids``; few ids go to the rows rather than rows to ids."""
-    small = ids.count() <= SMALL_SIDE
-    return rows.join(F.broadcast(ids) if small else ids, "id", "left_semi")
-
-
-def _verified(pairs: DataFrame, texts: DataFrame, settings: Settings) -> DataFrame:
-    """The pairs (a, b) whose texts' full sets are similar enough."""
-    some = materialize(_among(texts, pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()))
-    if (some.agg(F.sum(F.octet_length("text"))).first()[0] or 0) <= SMALL_TEXTS:
-        some = F.broadcast(some)  # else each pair would take its texts through the shuffle
-    left = pairs.join(some.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-    joined = left.join(some.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-    return joined.where(linked(settings)("text_a", "text_b")).select("a", "b")
-
-
-def _led(members: DataFrame, reach: int) -> DataFrame:
-    """Pairs (a, b) of a leader and a member of another component, from the first bucket that they share."""
-    a, b = members.alias("a"), members.where(F.col("turn") < reach).alias("b")
-    common = F.zip_with("a.bands", "b.bands", lambda x, y: x == y)
-    return a.join(
-        b,
-        (F.col("a.band") == F.col("b.band")) & (F.col("a.value") == F.col("b.value"))
-        & (F.col("a.component") != F.col("b.component"))
-        & ((F.col("a.turn") >= reach) | (F.col("a.id") > F.col("b.id")))
-        & (F.array_position(common, True) == F.col("a.band") + 1),
-    ).select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
-
-
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: Column | None = None, settings: Settings = Settings()) -> DataFrame:
-    """(key, n_shingles, component_id, kept) for every document.
+    """(key, n_shingles, component_id, kept) for every row.
 
     ``component_id`` is the smallest id reachable over links, and that document is kept.
-    Rows that repeat an id have one component, the smallest.
     """
     source = docs.select(F.col(key).alias("id"), (F.col("text") if text is None else text).alias("text"))
-    sketched = materialize(source.select("id", banded(settings)("text").alias("s")).select("id", "s.*"))
-    sets = materialize(
-        sketched.where("size > 0").groupBy("key").agg(F.min("id").alias("id"), F.first("bands").alias("bands"))
-    )
-    buckets = sets.select("id", F.posexplode("bands").alias("band", "value"))
-    shared = buckets.groupBy("band", "value").agg(F.min("id").alias("leader"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    # A member leads its bucket once this share of the bucket's size is below the round's reach.
-    share = F.shiftrightunsigned(F.xxhash64("id"), 11) / F.lit(2.0**53) * F.col("n")
-    members = materialize(buckets.join(shared, ["band", "value"]).withColumn("turn", share))
-    pairs = materialize(members.where("id != leader").select(F.col("id").alias("a"), F.col("leader").alias("b")).distinct())
-    links = materialize(_verified(pairs, source, settings))
-    groups, tried, reach = connected_components(links), 0, FIRST_LEADERS
-    while True:
-        untried = members.where((F.col("id") != F.col("leader")) & (F.col("turn") >= tried)).select("band", "value", "id", "turn")
-        placed = untried.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        mixed = placed.groupBy("band", "value").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-        unsettled = materialize(placed.join(mixed.select("band", "value"), ["band", "value"], "left_semi").join(sets.select("id", "bands"), "id"))
-        if unsettled.isEmpty():
-            break
-        found = materialize(_verified(materialize(_led(unsettled, reach)), source, settings))
-        if not found.isEmpty():
-            links = links.union(found)
-            groups = connected_components(links)
-        tried, reach = reach, reach * MORE_LEADERS
-    sets = sets.join(groups, "id", "left").select(F.col("key"), F.coalesce("component", "id").alias("component_id"))
-    placed = sketched.join(sets, "key", "left").select(
-        F.col("id").alias(key), F.col("size").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id")
-    )
-    return placed.withColumn("kept", F.col(key) == F.col("component_id"))
+    sketched = written(source.select("id", banded(settings)("text").alias("set")).select("id", "set.*"), "sketches")
+    groups = jaccard_join.grouped(source, sketched, settings)
+    return groups.withColumn("kept", F.col("id").eqNullSafe(F.col("component_id"))).withColumnRenamed("id", key)
