@@ -16,6 +16,11 @@ from fieldlens.llm.repeats import written
 from fieldlens.sources.tables import read_table
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """The texts beside their whole rows, so that new columns cannot clash with any of theirs."""
+    return docs.select("text", F.struct(*docs.columns).alias("record"))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the classifier does not call toxic.
 
@@ -23,19 +28,21 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """
     usable = linear.fold(F.col("doc_id"), 5) != 0
     weights = toxicity.fit_toxicity(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"), usable)
-    return toxicity.score_toxicity(docs, weights).where("score < 0.5").select(*docs.columns)
+    return toxicity.score_toxicity(_packed(docs), weights).where("score < 0.5").select("record.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates."""
-    kept = near_duplicates.near_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """The document with the smallest id of each group of near-duplicates, and those without an id."""
+    gone = near_duplicates.near_duplicates(docs).where("NOT kept").select("doc_id")
+    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with each secret replaced by its kind."""
-    found = secret_scan.find_secrets(docs, output="_spans").withColumn("text", secret_scan.redact(F.col("text"), F.col("_spans")))
-    return found.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    found = secret_scan.find_secrets(_packed(docs), output="found")
+    masked = found.select("record", secret_scan.redact(F.col("text"), F.col("found")).alias("masked"))
+    new = {"text": F.col("masked"), "n_chars": F.length("masked").cast(docs.schema["n_chars"].dataType)}
+    return masked.select(*[new.get(c, F.col("record")[c]).alias(c) for c in docs.columns])
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
