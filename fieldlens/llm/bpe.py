@@ -24,9 +24,11 @@ from functools import lru_cache
 import ahocorasick
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # The split pattern that belongs to the rank files.
 SPLIT_PATTERN = (
@@ -34,7 +36,7 @@ SPLIT_PATTERN = (
 )
 # What one process remembers: encoded strings of fewer than MAX_LENGTH characters, and pair checks.
 MAX_REMEMBERED, MAX_LENGTH, MAX_PAIRS = 100_000, 64, 200_000
-DECODED_AT_ONCE = 65_536
+DECODED_AT_ONCE, ROWS_AT_ONCE = 65_536, 256
 _WIDE_GAP = re.compile(r" \s|\s |^ | \Z")
 
 
@@ -73,7 +75,7 @@ class BytePairCodec:
         self.shorter = [self._shorter(token.decode("latin-1")) for token in self.vocabulary]
         self.split = regex.compile(pattern).findall
         self.parts, self.pieces = Memory(), Memory()
-        self.fits = lru_cache(maxsize=MAX_PAIRS)(self._fits)
+        self.pairs: dict[int, bool] = {}
         self.halves = lru_cache(maxsize=None)(self._halves)
 
     def _halves(self, token: bytes) -> tuple[bytes, bytes]:
@@ -84,6 +86,16 @@ class BytePairCodec:
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
         return parts[0], parts[1]
 
+    def fits(self, left: int, right: int) -> bool:
+        """Whether two tokens may stand side by side; what was asked lately is remembered."""
+        pair = left << 32 | right
+        found = self.pairs.get(pair)
+        if found is None:
+            if len(self.pairs) >= MAX_PAIRS:
+                self.pairs.clear()
+            found = self.pairs[pair] = self._fits(left, right)
+        return found
+
     def _fits(self, left: int, right: int) -> bool:
         ranks, never = self.ranks, len(self.vocabulary)
         a, b = self.vocabulary[left], self.vocabulary[right]
@@ -204,20 +216,27 @@ class Tokenizer:
 
         return ids(text)
 
-    def round_trip(self, text: Column) -> Column:
-        """A struct of a text's token ids and the bytes that they decode to.
+    def with_tokens(self, rows: DataFrame, text: str = "text") -> DataFrame:
+        """``rows`` with ``token_ids`` in place of ``text``, and ``decoded``, the bytes that these stand for.
 
-        ``decode(encode(text))`` beside ``encode(text)`` would encode every text twice.
+        Few rows at a time are tokens and bytes in a task's memory.
         """
         ranks = self._ranks
+        kept = rows.drop(text, "token_ids", "decoded")
+        schema = T.StructType([*kept.schema.fields, T.StructField("token_ids", T.ArrayType(T.IntegerType())), T.StructField("decoded", T.BinaryType())])
 
-        @F.pandas_udf("ids array<int>, decoded binary")
-        def both(texts: pd.Series) -> pd.DataFrame:
+        def task(batches):
             tool = codec(ranks.value)
-            ids = [tool.encode(t) for t in texts]
-            return pd.DataFrame({"ids": pd.Series(ids, dtype=object), "decoded": pd.Series([tool.decode(i) for i in ids], dtype=object)})
-
-        return both(text)
+            for batch in batches:
+                for at in range(0, len(batch), ROWS_AT_ONCE):
+                    some = batch.slice(at, ROWS_AT_ONCE)
+                    ids = [tool.encode(t) for t in some[text].to_pylist()]
+                    ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                    lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
+                    decoded = pa.array([tool.decode(i) for i in ids], pa.binary())
+                    yield pa.RecordBatch.from_arrays([*(some[c] for c in kept.columns), lists, decoded], names=schema.names)
+
+        return rows.select(*kept.columns, text).mapInArrow(task, schema)
 
     def decode(self, ids: Column) -> Column:
         """The bytes that token ids stand for; missing ids give empty bytes."""

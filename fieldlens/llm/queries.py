@@ -92,11 +92,11 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Byte-level BPE tokens of each document, decoded again."""
     tokenizer = bpe.Tokenizer(spark, rank_file())
-    docs = read_table(spark, tables_dir, "documents")
-    return docs.select("doc_id", tokenizer.round_trip(F.col("text")).alias("tokens")).select("doc_id", "tokens.*").select(
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return tokenizer.with_tokens(docs).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("token_ids", ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
