@@ -54,10 +54,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids, and the text that they decode to."""
     tokenizer = bpe.Tokenizer(spark, rank_file())
-    encoded = docs.select("doc_id", "lang", "source", tokenizer.round_trip(F.col("text")).alias("tokens"))
-    return encoded.select(
-        "doc_id", "lang", "source", F.col("tokens.ids").alias("token_ids"),
-        F.col("tokens.decoded").cast("string").alias("text"), F.size("tokens.ids").alias("n_tokens"),
+    return tokenizer.with_tokens(docs.select("doc_id", "lang", "source", "text")).select(
+        "doc_id", "lang", "source", "token_ids", F.col("decoded").cast("string").alias("text"), F.size("token_ids").alias("n_tokens")
     )
 
 
