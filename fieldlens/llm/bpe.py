@@ -222,8 +222,9 @@ class Tokenizer:
         Few rows at a time are tokens and bytes in a task's memory.
         """
         ranks = self._ranks
-        kept = rows.drop(text, "token_ids", "decoded")
-        schema = T.StructType([*kept.schema.fields, T.StructField("token_ids", T.ArrayType(T.IntegerType())), T.StructField("decoded", T.BinaryType())])
+        kept = [f for f in rows.schema.fields if f.name not in (text, "token_ids", "decoded")]
+        names = [f.name for f in kept]
+        schema = T.StructType([*kept, T.StructField("token_ids", T.ArrayType(T.IntegerType())), T.StructField("decoded", T.BinaryType())])
 
         def task(batches):
             tool = codec(ranks.value)
@@ -234,9 +235,9 @@ class Tokenizer:
                     ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
                     lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
                     decoded = pa.array([tool.decode(i) for i in ids], pa.binary())
-                    yield pa.RecordBatch.from_arrays([*(some[c] for c in kept.columns), lists, decoded], names=schema.names)
+                    yield pa.RecordBatch.from_arrays([*(some[c] for c in names), lists, decoded], names=[*names, "token_ids", "decoded"])
 
-        return rows.select(*kept.columns, text).mapInArrow(task, schema)
+        return rows.select(*names, text).mapInArrow(task, schema)
 
     def decode(self, ids: Column) -> Column:
         """The bytes that token ids stand for; missing ids give empty bytes."""
