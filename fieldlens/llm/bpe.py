@@ -35,7 +35,7 @@ SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
 # What one process remembers: encoded strings of fewer than MAX_LENGTH characters, and pair checks.
-MAX_REMEMBERED, MAX_LENGTH, MAX_PAIRS = 100_000, 64, 200_000
+MAX_REMEMBERED, MAX_LENGTH, MAX_PAIRS = 300_000, 64, 500_000
 DECODED_AT_ONCE, ROWS_AT_ONCE = 65_536, 256
 _WIDE_GAP = re.compile(r" \s|\s |^ | \Z")
 
@@ -123,7 +123,7 @@ class BytePairCodec:
         """Token ids of one match of the split pattern."""
         if data in self.ranks:
             return [self.ranks[data]]
-        piece, fits, shorter = data.decode("latin-1"), self.fits, self.shorter
+        piece, known, fits, shorter = data.decode("latin-1"), self.pairs.get, self.fits, self.shorter
         longest: list = [None] * (len(piece) + 1)
         for last, match in self.matches.iter(piece):  # of one start, the longest comes last
             longest[last + 1 - match[0]] = match
@@ -131,7 +131,13 @@ class BytePairCodec:
         dead: set[int] = set()  # positions from which no sequence reaches the end
         at, match = 0, longest[0]
         while at < len(piece):
-            while match and (tokens and not fits(tokens[-1], match[1]) or at + match[0] in dead):
+            while match:
+                if at + match[0] not in dead:
+                    if not tokens:
+                        break
+                    fit = known(tokens[-1] << 32 | match[1])
+                    if fits(tokens[-1], match[1]) if fit is None else fit:
+                        break
                 match = shorter[match[1]]
             if match:
                 tokens.append(match[1])
