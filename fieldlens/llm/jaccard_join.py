@@ -165,6 +165,7 @@ def linked(items: list[np.ndarray], groups: np.ndarray, asks: np.ndarray, held:
         least = -(-len(mine) * percent // 100)
         cut = min(least - 1, int((lengths > PROBED_LENGTH).sum()))
         long, short = by_length[:cut], by_length[cut:]
+        short = short[ends[short] - starts[short] > held[asking]]  # else the list holds the asking document alone
         lists = [other[label[other] != label[asking]].tolist() for other in (owner[starts[i] : ends[i]] for i in short)]
         for other, hits in groupby(merge(*filter(None, lists))):
             if label[other] == label[asking]:
