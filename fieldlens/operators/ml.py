@@ -21,6 +21,9 @@ from fieldlens.functions.columns import indicator
 from fieldlens.operators.relational import global_row_number, running_totals
 
 
+SPLIT_BITS = 16  # so at most 65,536 counts reach the driver
+
+
 class LabelNotBinary(ValueError):
     """The label column holds values other than 0 and 1."""
 
@@ -40,18 +43,26 @@ def validate_binary_label(df: DataFrame, label: str) -> None:
 def train_test_split(
     df: DataFrame, key: str, test_size: float = 0.25, seed: int = 42
 ) -> DataFrame:
-    """(key, split): exactly ceil(test_size * n) rows are 'test'.
+    """(key, split): exactly ceil(test_size * n) rows are 'test'; ``key`` must be unique.
 
-    Rows are ranked by a 64-bit hash of (seed, key), ties broken by the key, so the
-    choice depends on the key and seed alone, not on partitioning or row order.
+    Rows are ordered by a 64-bit hash of (seed, key), ties broken by the key, so the
+    choice depends on the key and seed alone, not on partitioning or row order. Counts of
+    the hash's leading bits tell in which narrow range the cut lies. Only the rows of that
+    range are sorted, and every row is then compared with the cut where it stands.
     """
-    n = df.count()
-    n_test = math.ceil(test_size * n)
-    hashed = df.select(F.col(key), F.xxhash64(F.lit(seed), F.col(key)).alias("_h"))
-    ranked = global_row_number(hashed, [F.col("_h"), F.col(key)], name="_rank")
-    return ranked.select(
-        key, F.when(F.col("_rank") <= n_test, F.lit("test")).otherwise(F.lit("train")).alias("split")
-    )
+    place = F.struct(F.xxhash64(F.lit(seed), F.col(key)).alias("hash"), F.col(key).alias("key"))
+    lead = F.shiftright(place["hash"], 64 - SPLIT_BITS)
+    counts = df.groupBy(lead.alias("lead")).agg(F.count(F.lit(1)).alias("n")).orderBy("lead").collect()
+    left = math.ceil(test_size * sum(r["n"] for r in counts))
+    if left <= 0:
+        return df.select(key, F.lit("train").alias("split"))
+    for cut, n in counts:
+        if left <= n:
+            break
+        left -= n
+    last = df.where(lead == cut).select(place.alias("place")).orderBy("place").offset(left - 1).limit(1).first()["place"]
+    edge = F.struct(F.lit(last["hash"]).alias("hash"), F.lit(last["key"]).cast(df.schema[key].dataType).alias("key"))
+    return df.select(key, F.when(place <= edge, F.lit("test")).otherwise(F.lit("train")).alias("split"))
 
 
 def with_folds(df: DataFrame, features: Sequence[str], folds: int = 3, seed: int = 42) -> DataFrame:

@@ -11,9 +11,10 @@ import re
 from dataclasses import dataclass, field
 
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fieldlens.functions import text as tx
 from fieldlens.operators.relational import crosstab, global_row_number, materialize, melt, spread_over_cores
@@ -219,22 +220,32 @@ def term_matrix(docs: DataFrame, vocab: DataFrame) -> DataFrame:
     return counts.join(side, "term", "inner").select("review_id", "term", "term_index", "count")
 
 
+def term_vectors(matrix: DataFrame, size: int) -> DataFrame:
+    """One sparse vector of ``size`` term counts per document of a term matrix."""
+    entries = F.array_sort(F.collect_list(F.struct("term_index", F.col("count").cast("double").alias("count"))))
+    rows = matrix.groupBy("review_id").agg(entries.alias("e")).sortWithinPartitions("review_id")
+    vector = F.struct(F.lit(0).alias("type"), F.lit(size).alias("size"), F.col("e.term_index").alias("indices"), F.col("e.count").alias("values"))
+    # SQL has no function that makes a sparse vector, but reading JSON can.
+    made = F.from_json(F.to_json(F.struct(vector.alias("features"))), StructType().add("features", VectorUDT()))
+    return rows.select("review_id", made["features"].alias("features"))
+
+
 def topic_top_words(
     docs: DataFrame, vocab: DataFrame, k: int = 3, top_n: int = 8, seed: int = 42, max_iter: int = 10
 ) -> DataFrame:
     """Fit k LDA topics on the documents and list each topic's strongest words.
 
-    Batch-style variational updates (every document each pass, fixed symmetric prior
-    1/k). Output: topic (1-based), rank (1 = strongest), term, weight. Empty when
-    there are no documents or no vocabulary.
+    Variational updates with a fixed symmetric prior 1/k. Each of the ``max_iter`` passes
+    draws as many documents as there are, with replacement: a single pass misses about a
+    third of them, ten passes together almost none. Output: topic (1-based), rank
+    (1 = strongest), term, weight. Empty when there are no documents or no vocabulary.
     """
-    spark = docs.sparkSession
-    schema = "topic INT, rank INT, term STRING, weight DOUBLE"
-    terms = [r[0] for r in vocab.orderBy("term_index").select("term").collect()]
-    if not terms or docs.limit(1).count() == 0:
-        return spark.createDataFrame([], schema)
-    cv = CountVectorizerModel.from_vocabulary(terms, inputCol="tokens", outputCol="features")
-    features = cv.transform(docs).select("features").cache()
+    vocab = materialize(vocab)
+    size = vocab.count()
+    features = term_vectors(term_matrix(docs, vocab), size).select("features").cache()
+    if features.isEmpty():
+        features.unpersist()
+        return docs.sparkSession.createDataFrame([], "topic INT, rank INT, term STRING, weight DOUBLE")
     lda = LDA(
         k=k,
         seed=seed,
@@ -246,11 +257,9 @@ def topic_top_words(
         docConcentration=[1.0 / k],
         topicConcentration=1.0 / k,
     )
-    model = lda.fit(features)
+    topics = lda.fit(features).describeTopics(top_n)
     features.unpersist()
-    topics = model.describeTopics(top_n)
-    vocab_df = spark.createDataFrame([(i, t) for i, t in enumerate(terms)], "term_index INT, term STRING")
-    exploded = topics.select(
+    strongest = topics.select(
         (F.col("topic") + 1).cast("int").alias("topic"),
         F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("pos", "tw"),
     ).select(
@@ -259,7 +268,7 @@ def topic_top_words(
         F.col("tw.termIndices").cast("int").alias("term_index"),
         F.col("tw.termWeights").alias("weight"),
     )
-    return exploded.join(vocab_df, "term_index").select("topic", "rank", "term", "weight")
+    return vocab.join(F.broadcast(strongest), "term_index").select("topic", "rank", "term", "weight")
 
 
 def sentiment_by_aspect(scored: DataFrame, lists: WordLists) -> DataFrame:

@@ -40,7 +40,7 @@ def write_delimited(df: DataFrame, path: str, fmt: str = "comma") -> None:
     Values are written as Spark casts them to text, so times keep their microseconds.
     """
     options = landing_options(DELIMITERS.get(fmt, fmt)) | {"quoteAll": "true", "emptyValue": ""}
-    df.select([F.col(c).cast("string") for c in df.columns]).write.options(**options).csv(path)
+    df.select([F.col(f"`{c}`").cast("string").alias(c) for c in df.columns]).write.options(**options).csv(path)
 
 
 def read_delimited(
@@ -52,12 +52,40 @@ def read_delimited(
     return spark.read.schema(schema).options(**landing_options(sep, multi_line, mode)).csv(path)
 
 
+WHOLE = r"\A[+-]?[0-9]+\z"
+NUMBER = r"\A([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|-?Infinity)\z"
+
+
+def inferred_types(rows: DataFrame) -> dict[str, str]:
+    """The narrowest type that holds every value of each text column, from one scan.
+
+    BIGINT for whole numbers (DECIMAL(38,0) if some pass 64 bits), DOUBLE for other numbers,
+    else STRING, also for a column without values. Dates and truth values stay text.
+    """
+    checks = []
+    for i, name in enumerate(rows.columns):
+        c = F.col(f"`{name}`")
+        checks += [F.bool_and(c.rlike(WHOLE)).alias(f"whole{i}"), F.bool_and(c.rlike(NUMBER)).alias(f"number{i}"),
+                   F.bool_and(F.when(c.isNotNull(), c.try_cast("bigint").isNotNull())).alias(f"fits{i}")]
+    found = rows.agg(*checks).first()
+    types = {}
+    for i, name in enumerate(rows.columns):
+        if found[f"whole{i}"]:
+            types[name] = "bigint" if found[f"fits{i}"] else "decimal(38,0)"
+        else:
+            types[name] = "double" if found[f"number{i}"] else "string"
+    return types
+
+
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """Header CSV with inferred column types; a missing file is an error."""
+    """Comma-delimited files by their header line, with inferred column types.
+
+    A missing file is an error that names it.
+    """
     try:
-        return spark.read.options(header="true", inferSchema="true", multiLine="true",
-                                  quote='"', escape='"').csv(path)
+        rows = spark.read.options(**landing_options(",")).csv(path)
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             raise MissingInputError(f"input file not found: {path}") from exc
         raise
+    return rows.select([F.col(f"`{name}`").cast(kind).alias(name) for name, kind in inferred_types(rows).items()])

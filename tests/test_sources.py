@@ -8,9 +8,10 @@ import tempfile
 
 import pytest
 
+from fieldlens.plans.intake import intake_files
 from fieldlens.session import MissingInputError
 from fieldlens.sources.comments import read_json_array_files, typed_comments
-from fieldlens.sources.delimited import read_csv_inferred
+from fieldlens.sources.delimited import read_csv_inferred, write_delimited
 from fieldlens.sources.landing import list_landed_files
 from fieldlens.sources.tables import read_table
 
@@ -30,6 +31,22 @@ def test_inferred_csv_and_missing_file(spark):
         read_table(spark, folder, "absent")
 
 
+def test_types_come_from_all_values(spark):
+    # Made-up rows: codes beyond 64 bits, a number followed by a newline, dates, and no values at all.
+    rows = [("1", "12345678901234567890", "1e3", "7\n", "2020-01-01", None, "-4", ' "a", b '),
+            (None, "2", "-.5", "7", None, None, "+5", "true")]
+    folder = tempfile.mkdtemp(prefix="fieldlens-csv-")
+    names = ["whole", "long", "number", "line", "date", "none", "signed", "a.b c"]
+    write_delimited(spark.createDataFrame(rows, ", ".join(f"`{n}` string" for n in names)), f"{folder}/t")
+    df = read_csv_inferred(spark, f"{folder}/t")
+    assert [t for _, t in df.dtypes] == ["bigint", "decimal(38,0)", "double", "string", "string", "string", "bigint", "string"]
+    got = {tuple(r) for r in df.collect()}
+    assert got == {(1, 12345678901234567890, 1000.0, "7\n", "2020-01-01", None, -4, ' "a", b '), (None, 2, -0.5, "7", None, None, 5, "true")}
+    with pytest.raises(MissingInputError, match="absent"):
+        intake_files(spark, folder, ["t", "absent"], f"{folder}/out")
+    assert not os.path.exists(f"{folder}/out")
+
+
 def test_json_array_files_and_listing(spark):
     # Made-up landed comment files: one with two comments, one empty array.
     folder = tempfile.mkdtemp(prefix="fieldlens-json-")

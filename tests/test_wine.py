@@ -26,6 +26,13 @@ def test_split_is_exact_and_partition_free(spark, sf001):
     assert set(a[a.split == "test"].sample_id) != set(c[c.split == "test"].sample_id)
 
 
+def test_split_takes_the_smallest_hashes(spark):
+    for n, size in ((0, 0.25), (1, 0.25), (10, 0.0), (10, 1.0), (999, 0.1)):
+        split = ml.train_test_split(spark.range(n), "id", size)
+        order = [r.split for r in split.orderBy(F.xxhash64(F.lit(42), "id"), "id").collect()]
+        assert order == ["test"] * math.ceil(size * n) + ["train"] * (n - math.ceil(size * n))
+
+
 def _pairwise_auc(pos, neg):
     pos, neg = np.asarray(pos), np.asarray(neg)
     wins = (pos[:, None] > neg[None, :]).sum() + 0.5 * (pos[:, None] == neg[None, :]).sum()
