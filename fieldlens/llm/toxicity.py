@@ -1,11 +1,11 @@
 """Toxicity by weak supervision: voters, a generative label model, a linear classifier.
 
 Many simple voters look at each training text: fixed insult lists, writing patterns, and
-lexicons of words and word beginnings found more in texts that annotators call toxic.
-The annotation itself is one more voter. None is taken as the truth: a generative model
-estimates how often each voter fires on toxic and on clean texts, and how far voters that
-see the same thing repeat each other. Its posterior labels train a linear classifier,
-which alone scores texts.
+lexicons of words and word beginnings found more in texts that annotators call toxic. A
+lexicon votes only on texts whose annotation it was not built from, and the annotation has
+no vote of its own. A generative model estimates how often each voter fires on toxic and on
+clean texts, and how far voters that see the same thing repeat each other. Its posterior
+labels, not the annotation, train a linear classifier, which alone scores texts.
 
 Empty and missing texts get the score of a text without words.
 """
@@ -13,6 +13,7 @@ Empty and missing texts get the score of a text without words.
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
@@ -22,7 +23,8 @@ from fieldlens.llm import linear
 from fieldlens.llm.fingerprints import Runs, byte_symbols, utf8, word_bounds
 
 SETTINGS = linear.Settings(alpha=0.3, l1=4.0)
-STEM_LENGTHS = (4, 5, 6, 7, 8)
+STEM_LENGTHS = (4, 5, 6, 7, 8)  # in bytes, for the classifier
+VOTER_STEM_LENGTHS = (7, 8, 9, 10, 12)
 
 INSULT_LISTS = (
     "idiot moron stupid dumb imbecile fool clown loser brainless",
@@ -36,13 +38,13 @@ PATTERNS = (
 )
 
 
-def families(text: str | None) -> list[np.ndarray]:
+def families(text: str | None, stem_lengths: Sequence[int] = STEM_LENGTHS) -> list[np.ndarray]:
     """Fingerprints of the lower-cased words, then of their beginnings by length."""
     data = utf8(text).lower()
     starts, ends = word_bounds(data)
     runs = Runs(byte_symbols(data))
     found = [runs.of(starts, ends)]
-    for n in STEM_LENGTHS:
+    for n in stem_lengths:
         long = starts[ends - starts >= n]
         found.append(runs.of(long, long + n) * np.uint64(2) + np.uint64(1))
     return found
@@ -54,28 +56,35 @@ def features(text: str | None, settings: linear.Settings = SETTINGS) -> linear.R
     return at, np.ones(len(at))
 
 
-def lexicon_votes(found: list[list[np.ndarray]], toxic: np.ndarray, bits: int, precision: float = 0.8) -> np.ndarray:
-    """One voter for each family: fires on terms that mostly occur in texts called toxic."""
-    votes = []
+def lexicon_votes(found: list[list[np.ndarray]], toxic: np.ndarray, bits: int, precision: float = 0.7,
+                  share: float = 0.003, folds: int = 5) -> np.ndarray:
+    """One voter for each family: fires on terms that mostly occur in texts called toxic.
+
+    The texts are dealt into folds, and each fold is judged by the lexicon of the others. A
+    voter fires when such terms are at least ``share`` of a text's, so that one rare word does
+    not decide on a long text.
+    """
+    fold, votes = np.arange(len(toxic)) % folds, []
     for family in zip(*found):
         numbers = [np.unique(linear.hashed([f], bits)) for f in family]
-        bad, all_ = np.zeros(1 << bits), np.zeros(1 << bits)
-        for at, y in zip(numbers, toxic):
-            all_[at] += 1
-            bad[at] += y
-        lexicon = (bad >= 3) & (bad / (all_ + 1) >= precision)
-        votes.append([lexicon[at].any() for at in numbers])
+        bad, seen = np.zeros((folds, 1 << bits)), np.zeros((folds, 1 << bits))
+        for at, y, f in zip(numbers, toxic, fold):
+            seen[f, at] += 1
+            bad[f, at] += y
+        bad, seen = bad.sum(axis=0) - bad, seen.sum(axis=0) - seen
+        lexicon = (bad >= 3) & (bad / (seen + 1) >= precision)
+        votes.append([lexicon[f, at].sum() >= max(1, share * len(at)) for at, f in zip(numbers, fold)])
     return np.array(votes, dtype=float).T
 
 
-def label_model(votes: np.ndarray, start: np.ndarray, rounds: int = 25) -> np.ndarray:
+def label_model(votes: np.ndarray, rounds: int = 25) -> np.ndarray:
     """Posterior probabilities of toxicity from 0/1 votes (texts by voters).
 
-    Expectation maximisation over each voter's firing rates in both classes. A voter
+    It starts from the texts on which two voters or more fire. Expectation maximisation over each voter's firing rates in both classes. A voter
     whose errors correlate with those of others counts for less, so that a crowd of
     near-copies weighs like one voice.
     """
-    posterior = np.clip(start.astype(float), 0.05, 0.95)
+    posterior = np.where(votes.sum(axis=1) >= 2, 0.95, 0.05)
     for _ in range(rounds):
         mass = np.array([(1 - posterior).sum(), posterior.sum()])
         rates = (np.stack([(1 - posterior) @ votes, posterior @ votes]) + 0.5) / (mass[:, None] + 1)
@@ -89,13 +98,16 @@ def label_model(votes: np.ndarray, start: np.ndarray, rounds: int = 25) -> np.nd
     return posterior
 
 
+def posterior_labels(texts: list[str | None], toxic: np.ndarray, bits: int = SETTINGS.bits) -> np.ndarray:
+    """How likely each annotated text is toxic, by the votes on it."""
+    lowered = [(t or "").lower() for t in texts]
+    patterns = np.array([[bool(p.search(t)) for p in PATTERNS] for t in lowered], dtype=float)
+    return label_model(np.hstack([lexicon_votes([families(t, VOTER_STEM_LENGTHS) for t in texts], toxic, bits), patterns]))
+
+
 def learn(texts: list[str | None], toxic: np.ndarray, settings: linear.Settings = SETTINGS) -> np.ndarray:
     """Classifier weights from annotated texts, by way of posterior labels."""
-    votes = [lexicon_votes([families(t) for t in texts], toxic, settings.bits)]
-    lowered = [(t or "").lower() for t in texts]
-    votes += [np.array([[bool(p.search(t)) for p in PATTERNS] for t in lowered], dtype=float), toxic[:, None]]
-    posterior = label_model(np.hstack(votes), toxic)
-    return linear.train([features(t, settings) for t in texts], posterior, settings)
+    return linear.train([features(t, settings) for t in texts], posterior_labels(texts, toxic, settings.bits), settings)
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, usable: Column, label: str = "toxic",
