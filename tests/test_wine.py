@@ -120,3 +120,15 @@ def test_the_same_forest_grows_on_any_number_of_cores(spark, sf001):
     model = ml.random_forest(wine.LABEL).setNumTrees(5)
     trees = {model.fit(wine._dealt(ready.repartition(n), 5_000)).toDebugString.split("\n", 1)[1] for n in (1, 3, 8)}
     assert len(trees) == 1
+
+
+def test_models_trained_together_equal_those_trained_alone(spark, sf001):
+    samples = read_table(spark, sf001, "wine_samples").limit(300)
+    features = ml.feature_columns(samples, wine.KEY, wine.LABEL)
+    rows = wine._dealt(ml.assemble(samples, features).withColumn(wine.LABEL, F.col(wine.LABEL).cast("double")), 300)
+    small = {"forest": ml.random_forest(wine.LABEL).setNumTrees(3), "boosted": ml.gradient_boosting(wine.LABEL).setMaxIter(3)}
+    together = ml.fit_together(spark, {name: (estimator, rows) for name, estimator in small.items()})
+    for name, estimator in small.items():
+        trees = [m.toDebugString.split("\n", 1)[1] for m in (together[name], estimator.fit(rows))]
+        assert trees[0] == trees[1]
+    rows.unpersist()
