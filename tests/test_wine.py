@@ -122,6 +122,11 @@ def test_the_same_forest_grows_on_any_number_of_cores(spark, sf001):
     assert len(trees) == 1
 
 
+def test_training_partitions_stay_few():
+    assert [ml.training_partitions(n) for n in (0, 160, 16_000, 160_000, 1_600_000)] == [1, 1, 4, 8, 8]
+    assert ml.training_partitions(100_000_000) == 500
+
+
 def test_models_trained_together_equal_those_trained_alone(spark, sf001):
     samples = read_table(spark, sf001, "wine_samples").limit(300)
     features = ml.feature_columns(samples, wine.KEY, wine.LABEL)
