@@ -39,8 +39,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with each secret replaced by its kind."""
-    found = secret_scan.find_secrets(_packed(docs), output="found")
-    masked = found.select("record", secret_scan.redact(F.col("text"), F.col("found")).alias("masked"))
+    masked = secret_scan.find_secrets(_packed(docs), output="found", masked="masked")
     new = {"text": F.col("masked"), "n_chars": F.length("masked").cast(docs.schema["n_chars"].dataType)}
     return masked.select(*[new.get(c, F.col("record")[c]).alias(c) for c in docs.columns])
 

@@ -143,6 +143,21 @@ def _meetings(described: DataFrame) -> DataFrame:
     return parts.select(F.col("id").alias("a"), F.coalesce("leader", first).alias("b")).where("a != b").distinct()
 
 
+def inverted_lists(items: list[np.ndarray], rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted distinct items of the sets at ``rows``, where each one's list starts, and the lists: positions of sets.
+
+    A block has millions of items, and a machine works on several blocks, so each array is
+    dropped as soon as the next one is made.
+    """
+    every = np.concatenate([items[i] for i in rows])
+    order = np.argsort(every, kind="stable")
+    every = every[order]
+    owner = np.repeat(rows.astype(np.int32), [len(items[i]) for i in rows])[order]
+    del order
+    starts = np.flatnonzero(np.append(True, every[1:] != every[:-1])) if len(every) else np.zeros(0, np.int64)
+    return every[starts], starts, owner
+
+
 def linked(items: list[np.ndarray], groups: np.ndarray, asks: np.ndarray, held: np.ndarray, percent: int) -> Iterator[tuple[int, int]]:
     """Links (by position) that join the groups of similar sets: of those that ask with those that are held."""
     sizes = np.array([len(x) for x in items])
@@ -150,10 +165,7 @@ def linked(items: list[np.ndarray], groups: np.ndarray, asks: np.ndarray, held:
     rows = np.flatnonzero(held)
     if not len(rows):
         return
-    every = np.concatenate([items[i] for i in rows])
-    order = np.argsort(every, kind="stable")
-    owner = np.repeat(rows, sizes[rows])[order]
-    values, starts = np.unique(every[order], return_index=True)
+    values, starts, owner = inverted_lists(items, rows)
     ends = np.append(starts[1:], len(owner))
     lookup = memoryview(owner)
     for asking in np.flatnonzero(asks):

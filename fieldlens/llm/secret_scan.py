@@ -125,15 +125,24 @@ def redacted(text: str, spans: list) -> str:
     return "".join([*out, text[at:]])
 
 
-@F.pandas_udf(T.StringType())
-def redact(texts: pd.Series, spans: pd.Series) -> pd.Series:
-    """Texts without their secrets; missing texts stay missing."""
-    return pd.Series([t if t is None or s is None or not len(s) else redacted(t, s) for t, s in zip(texts, spans)], dtype=object)
+@F.pandas_udf(T.StructType().add("spans", SPANS_TYPE).add("masked", T.StringType()))
+def spans_and_masked(texts: pd.Series) -> pd.DataFrame:
+    """Each text's spans, and the text without its secrets; missing texts stay missing."""
+    found = [[{"kind": k, "start": a, "end": b} for k, a, b in secret_spans(t)] for t in texts]
+    masked = [redacted(t, s) if s else t for t, s in zip(texts, found)]
+    return pd.DataFrame({"spans": pd.Series(found, dtype=object), "masked": pd.Series(masked, dtype=object)})
 
 
-def find_secrets(docs: DataFrame, text: str = "text", output: str = "secret_spans") -> DataFrame:
-    """``docs`` with the column ``output``: each text's secret spans. Other columns stay."""
-    return docs.withColumn(output, spans_of(F.col(text)))
+def find_secrets(docs: DataFrame, text: str = "text", output: str = "secret_spans", masked: str | None = None) -> DataFrame:
+    """``docs`` with the column ``output``: each text's secret spans. Other columns stay.
+
+    ``masked`` names a further column for the texts with every secret replaced by its kind.
+    One function finds and replaces, so that each task needs one Python process, not two.
+    """
+    if masked is None:
+        return docs.withColumn(output, spans_of(F.col(text)))
+    found = docs.select("*", spans_and_masked(F.col(text)).alias("_found"))
+    return found.withColumns({output: F.col("_found.spans"), masked: F.col("_found.masked")}).drop("_found")
 
 
 def listed(spans: Column) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -81,3 +82,15 @@ def test_linked_sets_share_a_part():
                 for common in ([0], a, np.sort(a[::3]), a[n // 9:]):
                     common = np.asarray(common, np.uint64)
                     assert np.intersect1d(*(jaccard_join.part_fingerprints(s, classes, 85, common) for s in (a, b))).size
+
+
+def test_inverted_lists_take_little_memory():
+    items = [np.unique(np.random.RandomState(i).randint(0, 1 << 62, 500)).astype(np.uint64) for i in range(1000)]
+    items[1] = items[0]
+    tracemalloc.start()
+    values, starts, owner = jaccard_join.inverted_lists(items, np.arange(len(items)))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 40 * sum(map(len, items))
+    lists = dict(zip(values.tolist(), np.split(owner, starts[1:])))
+    assert all(lists[v].tolist() == [0, 1] for v in items[0].tolist()) and all(lists[v].tolist() == [7] for v in items[7].tolist())
