@@ -2,9 +2,9 @@
 
 Two sets are linked when they have enough n-grams in common, which is a count: at least T
 of the inverted lists of one document's n-grams must hold the other. The search for such
-documents (DivideSkip) merges the short lists with a heap and looks up what they bring in
-the long ones by binary search. At most T - 1 lists count as long, so a document that
-reaches T is in a short list too.
+documents (DivideSkip) counts the short lists first, and the long ones only where a document
+could still reach T. At most T - 1 lists count as long, so a document that reaches T is in a
+short list too.
 
 One index over all documents would not fit a machine, so documents meet in blocks:
 
@@ -16,8 +16,8 @@ One index over all documents would not fit a machine, so documents meet in block
    searched together with the first one, and then the documents that are still outside
    the cluster's largest group ask every piece.
 
-A search passes over documents that are already in the asking one's group, so the work on
-a large group of edited copies stays near its size.
+Only documents of one cluster are compared. Those of its largest group leave the asking to
+the others, so the work on a large group of edited copies stays near its size.
 
 Missing texts count as empty. Documents without words have an empty set and are linked with
 nothing. Rows that repeat an id are one document with several texts. Rows without an id have
@@ -26,11 +26,9 @@ no component.
 
 from __future__ import annotations
 
-from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
-from heapq import merge
-from itertools import groupby
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -41,7 +39,6 @@ from fieldlens.llm.components import connected_components
 from fieldlens.llm.fingerprints import Runs, mix, utf8, word_hashes
 from fieldlens.llm.repeats import written
 
-PROBED_LENGTH = 8  # longer lists may be looked up instead of merged
 SMALL_SIDE = 2_000_000  # ids that are sent to every executor; more are joined by a shuffle
 # What this share of a sample's documents has in common is treated apart, which saves work and changes no result.
 SAMPLE, COMMON_SHARE = 0.01, 0.001
@@ -159,7 +156,11 @@ def inverted_lists(items: list[np.ndarray], rows: np.ndarray) -> tuple[np.ndarra
 
 
 def linked(items: list[np.ndarray], groups: np.ndarray, asks: np.ndarray, held: np.ndarray, percent: int) -> Iterator[tuple[int, int]]:
-    """Links (by position) that join the groups of similar sets: of those that ask with those that are held."""
+    """Links (by position) that join the groups of similar sets: of those that ask with those that are held.
+
+    Where every set both asks and is held, one of two linked sets need not ask. Sets of the
+    largest group then leave it to all others.
+    """
     sizes = np.array([len(x) for x in items])
     label = np.unique(groups, return_inverse=True)[1]
     rows = np.flatnonzero(held)
@@ -167,43 +168,56 @@ def linked(items: list[np.ndarray], groups: np.ndarray, asks: np.ndarray, held:
         return
     values, starts, owner = inverted_lists(items, rows)
     ends = np.append(starts[1:], len(owner))
-    lookup = memoryview(owner)
-    for asking in np.flatnonzero(asks):
-        mine = items[asking]
-        at = np.searchsorted(values, mine).clip(max=len(values) - 1)
-        at = at[values[at] == mine]
-        lengths = ends[at] - starts[at]
-        by_length = at[np.argsort(-lengths, kind="stable")]
-        least = -(-len(mine) * percent // 100)
-        cut = min(least - 1, int((lengths > PROBED_LENGTH).sum()))
-        long, short = by_length[:cut], by_length[cut:]
-        short = short[ends[short] - starts[short] > held[asking]]  # else the list holds the asking document alone
-        lists = [other[label[other] != label[asking]].tolist() for other in (owner[starts[i] : ends[i]] for i in short)]
-        for other, hits in groupby(merge(*filter(None, lists))):
-            if label[other] == label[asking]:
+    members, mutual = np.bincount(label), asks.all() and held.all()
+
+    def counted(lists: np.ndarray) -> np.ndarray:
+        """How many of the lists hold each set."""
+        return np.bincount(np.concatenate([owner[a:b] for a, b in zip(starts[lists].tolist(), ends[lists].tolist())]), minlength=len(items))
+
+    due = asks.astype(bool)
+    while len(waiting := np.flatnonzero(due & (label != members.argmax()) if mutual else due)):
+        for asking in waiting.tolist():
+            if mutual and label[asking] == members.argmax():
+                continue
+            due[asking] = False
+            mine = items[asking]
+            at = np.searchsorted(values, mine).clip(max=len(values) - 1)
+            at = at[values[at] == mine]
+            least = max(-(-len(mine) * percent // 100), 1)
+            if len(at) < least:
+                continue
+            by_length = at[np.argsort(starts[at] - ends[at], kind="stable")]
+            long, short = by_length[: least - 1], by_length[least - 1 :]
+            needed = -(-percent * (len(mine) + sizes) // (100 + percent))
+            common = counted(short)
+            near = (common > 0) & (common + len(long) >= needed) & (label != label[asking])
+            if not near.any():
                 continue
-            common = sum(1 for _ in hits)
-            needed = -(-percent * (len(mine) + sizes[other]) // (100 + percent))
-            for done, i in enumerate(long):
-                if common >= needed or common + cut - done < needed:
-                    break
-                place = bisect_left(lookup, other, starts[i], ends[i])
-                common += place < ends[i] and lookup[place] == other
-            if common >= needed:
-                label[label == label[other]] = label[asking]
-                yield asking, other
+            if len(long):
+                common += counted(long)
+            for other in np.flatnonzero(near & (common >= needed)).tolist():
+                own, joined = label[asking], label[other]
+                if own != joined:
+                    label[label == joined] = own
+                    members[own] += members[joined]
+                    members[joined] = 0
+                    yield asking, other
 
 
 def _searched(rows: DataFrame, settings: Settings) -> DataFrame:
-    """Links (a, b) found among the rows (task, id, grp, asks, held, items) of each task."""
+    """Links (a, b) found among the rows (task, cluster, id, grp, asks, held, items) of each task, within each cluster."""
 
     def search(block: pd.DataFrame) -> pd.DataFrame:
-        block = block.sort_values("id", ignore_index=True)
-        found = linked(block["items"].tolist(), block["grp"].to_numpy(), block["asks"].to_numpy(), block["held"].to_numpy(), settings.percent)
-        ids = block["id"].to_numpy()
-        return pd.DataFrame([(ids[a], ids[b]) for a, b in found], columns=["a", "b"])
+        block = block.sort_values(["cluster", "id"], ignore_index=True)
+        ids, groups, asks, held = (block[c].to_numpy() for c in ("id", "grp", "asks", "held"))
+        items, clusters, out = block["items"].tolist(), block["cluster"].to_numpy(), []
+        edges = [0, *(np.flatnonzero(clusters[1:] != clusters[:-1]) + 1).tolist(), len(items)]
+        for start, end in pairwise(edges):
+            some = slice(start, end)
+            out += [(ids[start + a], ids[start + b]) for a, b in linked(items[some], groups[some], asks[some], held[some], settings.percent)]
+        return pd.DataFrame(out, columns=["a", "b"])
 
-    return rows.select("task", "id", "grp", "asks", "held", "items").groupBy("task").applyInPandas(search, "a long, b long")
+    return rows.select("task", "cluster", "id", "grp", "asks", "held", "items").groupBy("task").applyInPandas(search, "a long, b long")
 
 
 def _with_items(source: DataFrame, wanted: DataFrame, settings: Settings) -> DataFrame:
@@ -255,7 +269,7 @@ def grouped(source: DataFrame, described: DataFrame, settings: Settings) -> Data
     members = written(members.join(totals.drop("n"), "cluster"), "clusters")
     small, large = members.where(F.col("total") <= settings.block), members.where(F.col("total") > settings.block)
     blocks = 4 * (small.agg(F.sum("size")).first()[0] or 0) // settings.block + 1
-    dealt = _with_items(source, small.select("id", F.pmod(F.xxhash64("cluster"), F.lit(blocks)).alias("task")), settings)
+    dealt = _with_items(source, small.select("id", "cluster", F.pmod(F.xxhash64("cluster"), F.lit(blocks)).alias("task")), settings)
     links = copies.union(_searched(dealt.withColumns({"grp": F.col("id"), "asks": F.lit(True), "held": F.lit(True)}), settings))
     if not large.isEmpty():
         cut = (F.ceil(F.col("total") / settings.block) + 1).cast("int")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 import tracemalloc
 
 import numpy as np
@@ -67,6 +68,32 @@ def test_other_settings(spark, rows):
     assert found(spark, rows, words=2, percent=60) == expected(rows, 2, 60)
 
 
+def test_a_large_cluster_of_edited_copies_takes_little_work():
+    items = [jaccard_join.word_ngrams(t, 5) for t in edited(5, 1500, 9, 400)]
+    every = np.ones(len(items), bool)
+    began = time.process_time()
+    links = list(jaccard_join.linked(items, np.arange(len(items)), every, every, 75))
+    assert time.process_time() - began < 10
+    group = np.arange(len(items))
+    for a, b in links:
+        assert 100 * len(np.intersect1d(items[a], items[b])) >= 75 * len(np.union1d(items[a], items[b]))
+        group[group == group[a]] = group[b]
+    assert len(set(group)) == len(items) - len(links)
+
+
+def test_groups_are_whole_whoever_asks():
+    for seed in range(30):
+        items = [jaccard_join.word_ngrams(t, 4) for t in edited(seed, 40, 2 + seed % 6, 100)]
+        sizes = np.array([[len(np.intersect1d(a, b)) / len(np.union1d(a, b)) for a in items] for b in items])
+        every = np.ones(len(items), bool)
+        want, got = np.arange(len(items)), np.arange(len(items))
+        for a, b in zip(*np.nonzero(sizes >= 0.75)):
+            want[want == want[a]] = want[b]
+        for a, b in jaccard_join.linked(items, np.arange(len(items)), every, every, 75):
+            got[got == got[a]] = got[b]
+        assert len(set(zip(want, got))) == len(set(want)) == len(set(got))
+
+
 def test_no_documents(spark):
     assert found(spark, []) == []
 
