@@ -28,11 +28,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldlens.llm.components import connected_components
@@ -42,6 +43,7 @@ from fieldlens.llm.repeats import written
 SMALL_SIDE = 2_000_000  # ids that are sent to every executor; more are joined by a shuffle
 # What this share of a sample's documents has in common is treated apart, which saves work and changes no result.
 SAMPLE, COMMON_SHARE = 0.01, 0.001
+PARTS_PER_TASK = 500_000
 
 
 @dataclass(frozen=True)
@@ -74,23 +76,35 @@ def size_classes(percent: int, most: int = 1 << 40) -> np.ndarray:
     return np.array(tops)
 
 
+@lru_cache(1024)
+def _cuts(parts: int, kind: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the range of hashes is cut into parts, and what tells the parts of one size class from all others."""
+    return np.arange(1, parts, dtype=np.uint64) * np.uint64((1 << 64) // parts), mix(np.arange(parts, dtype=np.uint64) + np.uint64(kind << 32))
+
+
 def part_fingerprints(items: np.ndarray, classes: np.ndarray, percent: int, common: np.ndarray) -> np.ndarray:
-    """Fingerprints of the parts of a sorted set, as of its own size class and of the next."""
+    """Fingerprints of parts of a sorted set, as of its own size class and of the next.
+
+    Linked sets differ in a bounded number of parts. If each names one part more than that, the
+    first ones in an order that is the same for all sets, they name one in common. Parts that
+    tell something come first in this order.
+    """
     n = len(items)
-    if n * 100 // percent <= n:  # too small for any set but an equal one
+    largest = n * 100 // percent  # set that can be linked with this one
+    if largest <= n:  # too small for any set but an equal one
         return np.zeros(0, np.uint64)
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(items), dtype=np.uint64)])
     telling = np.concatenate([[0], np.cumsum(common[np.searchsorted(common, items).clip(max=len(common) - 1)] != items)])
     own, out = int(np.searchsorted(classes, n)), []
     for kind in (own, own + 1):
-        differing = 2 * int(classes[kind]) * (100 - percent) // (100 + percent)
-        parts = differing + 4 + differing // 10
-        edges = np.arange(1, parts, dtype=np.uint64) * np.uint64((1 << 64) // parts)
+        top = int(classes[kind])
+        differing = 2 * top * (100 - percent) // (100 + percent)
+        edges, salts = _cuts(differing + 4 + differing // 10, kind)
         ends = np.concatenate([[0], np.searchsorted(items, edges), [n]])
-        found = mix((sums[ends[1:]] - sums[ends[:-1]]) ^ mix(np.arange(parts, dtype=np.uint64) + np.uint64(kind << 32)))
-        tells = telling[ends[1:]] > telling[ends[:-1]]
-        # Linked sets agree in parts - differing places. Parts that tell nothing only matter if they can be all of these.
-        out.append(found[tells] if (~tells).sum() < parts - differing else found)
+        found = mix((sums[ends[1:]] - sums[ends[:-1]]) ^ salts) >> np.uint64(1)
+        found |= (telling[ends[1:]] == telling[ends[:-1]]).astype(np.uint64) << np.uint64(63)
+        found.sort()
+        out.append(found[: (n + min(top, largest)) * (100 - percent) // (100 + percent) + 1])
     return np.concatenate(out)
 
 
@@ -104,21 +118,20 @@ def _ngrams(settings: Settings):
     return items
 
 
-def _often(some: DataFrame, column: str) -> DataFrame:
-    """(value, leader): what many documents of a sample have in their arrays, and the least of these documents.
+def _common(some: DataFrame) -> np.ndarray:
+    """Sorted n-grams that many documents (id, items) of a sample have; 0 is always among them.
 
-    A document has few values for its size, so there are at most (mean size / COMMON_SHARE).
+    A document has few n-grams for its size, so there are at most (mean size / COMMON_SHARE).
     """
     least = max(3, int(some.count() * COMMON_SHARE))
-    values = some.select("id", F.explode(column).alias("value")).groupBy("value")
-    return values.agg(F.min("id").alias("leader"), F.count(F.lit(1)).alias("n")).where(F.col("n") >= least).drop("n")
+    often = some.select(F.explode("items").alias("value")).groupBy("value").count().where(F.col("count") >= least)
+    return np.unique(np.array([0, *(r.value for r in often.collect())], np.int64).view(np.uint64))
 
 
 def _described(source: DataFrame, settings: Settings) -> DataFrame:
     """(id, size, key, parts): each text's set by size, fingerprint and fingerprints of parts."""
     classes = size_classes(settings.percent)
-    some = source.sample(SAMPLE, seed=1).select("id", _ngrams(settings)("text").alias("items"))
-    common = np.unique(np.array([0, *(r.value for r in _often(some, "items").collect())], np.int64).view(np.uint64))
+    common = _common(source.sample(SAMPLE, seed=1).select(_ngrams(settings)("text").alias("items")))
 
     @F.pandas_udf("size long, key string, parts array<long>")
     def describe(texts: pd.Series) -> pd.DataFrame:
@@ -131,13 +144,52 @@ def _described(source: DataFrame, settings: Settings) -> DataFrame:
     return source.select("id", describe("text").alias("set")).select("id", "set.*")
 
 
+def first_holders(parts: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, pd.DataFrame]:
+    """Distinct parts in order, the smallest id that has each, and pairs (a, b) of the other ids with that one."""
+    order = np.argsort(parts)
+    parts, ids = parts[order], ids[order]
+    starts = np.flatnonzero(np.append(True, parts[1:] != parts[:-1])[: len(parts)])
+    first = np.minimum.reduceat(ids, starts) if len(ids) else ids
+    of_each = np.repeat(first, np.diff(np.append(starts, len(ids))))
+    others = ids != of_each
+    return parts[starts], first, pd.DataFrame({"a": ids[others], "b": of_each[others]}).drop_duplicates()
+
+
+def packed(numbers: np.ndarray) -> bytes:
+    """The first bytes of all numbers, then the second ones and so on, which compress well for numbers of like size."""
+    return np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view(np.int64).ravel()
+
+
 def _meetings(described: DataFrame) -> DataFrame:
-    """(a, b) for documents that share a part, each with the smallest id or a common one."""
-    parts = described.select("id", F.explode("parts").alias("value"))
-    parts = parts.join(F.broadcast(_often(described.sample(SAMPLE, seed=1), "parts")), "value", "left")
-    # A part with a known leader is spread over the tasks instead of meeting in one.
-    first = F.min("id").over(Window.partitionBy("value", F.when(F.col("leader").isNotNull(), F.col("id"))))
-    return parts.select(F.col("id").alias("a"), F.coalesce("leader", first).alias("b")).where("a != b").distinct()
+    """(a, b) for documents that share a part, b being the smallest id known to have it.
+
+    There are many parts, and few are shared. Documents that are read together meet at once, so a
+    part that very many have is sent once for all of them. Parts travel packed, by slices of
+    their range, which takes a fraction of the room of a row for each.
+    """
+    slices = (described.agg(F.sum(F.size("parts"))).first()[0] or 0) // PARTS_PER_TASK + 1
+    edges = np.array([i * (1 << 64) // slices - (1 << 63) for i in range(1, slices)], np.int64)
+
+    def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            parts = np.concatenate(batch["parts"].tolist())
+            parts, first, pairs = first_holders(parts, np.repeat(batch["id"].to_numpy(), batch["parts"].map(len)))
+            ends = [0, *np.searchsorted(parts, edges).tolist(), len(parts)]
+            rows = [(i, packed(parts[a:b]), packed(first[a:b])) for i, (a, b) in enumerate(pairwise(ends)) if a < b]
+            if len(pairs):  # a negative slice holds pairs that have met
+                rows.append((-1 - int(pairs["a"].iloc[0]) % slices, packed(pairs["a"].to_numpy()), packed(pairs["b"].to_numpy())))
+            yield pd.DataFrame(rows, columns=["slice", "a", "b"])
+
+    def meet(rows: pd.DataFrame) -> pd.DataFrame:
+        a, b = (np.concatenate([unpacked(data) for data in rows[c]]) for c in ("a", "b"))
+        return pd.DataFrame({"a": a, "b": b}) if rows["slice"].iloc[0] < 0 else first_holders(a, b)[2]
+
+    sent = described.select("id", "parts").mapInPandas(send, "slice long, a binary, b binary")
+    return sent.groupBy("slice").applyInPandas(meet, "a long, b long").distinct()
 
 
 def inverted_lists(items: list[np.ndarray], rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

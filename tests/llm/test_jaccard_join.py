@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import time
 import tracemalloc
+import zlib
 
 import numpy as np
 import pytest
@@ -121,3 +122,32 @@ def test_inverted_lists_take_little_memory():
     assert peak < 40 * sum(map(len, items))
     lists = dict(zip(values.tolist(), np.split(owner, starts[1:])))
     assert all(lists[v].tolist() == [0, 1] for v in items[0].tolist()) and all(lists[v].tolist() == [7] for v in items[7].tolist())
+
+
+def test_a_set_names_few_parts():
+    rng, classes = np.random.default_rng(6), jaccard_join.size_classes(85)
+    for n in (100, 450, 2000):
+        items = np.unique(rng.integers(0, 2**63, n, dtype=np.uint64))
+        assert len(jaccard_join.part_fingerprints(items, classes, 85, np.zeros(1, np.uint64))) <= 0.36 * n
+
+
+def test_documents_with_a_common_part_meet(spark, monkeypatch):
+    parts = {i: [i, -i - 1, 1 << 62 if i % 3 else -(1 << 62)] for i in range(5, 300)} | {400: [7], 401: [401], 402: []}
+    docs = spark.createDataFrame(list(parts.items()), "id long, parts array<long>")
+    for size in (500_000, 20):
+        monkeypatch.setattr(jaccard_join, "PARTS_PER_TASK", size)
+        group = {i: i for i in parts}
+        pairs = [tuple(r) for r in jaccard_join._meetings(docs.repartition(5)).collect()]
+        assert all(b < a and set(parts[a]) & set(parts[b]) for a, b in pairs) and len(pairs) < 2 * len(parts)
+        for _ in range(5):
+            for a, b in pairs:
+                group[a] = group[b] = min(group[a], group[b])
+        assert group == {i: i if i > 400 else 5 if i % 3 else 6 for i in parts}
+
+
+def test_parts_travel_in_little_room():
+    parts = np.sort(np.random.default_rng(1).integers(-(1 << 63), 1 << 63, 9000))
+    ids = np.arange(9000) % 700
+    for numbers in (parts, ids, ids[:0]):
+        assert jaccard_join.unpacked(jaccard_join.packed(numbers)).tolist() == numbers.tolist()
+    assert len(zlib.compress(jaccard_join.packed(parts) + jaccard_join.packed(ids), 1)) < 10 * len(parts)
