@@ -43,7 +43,7 @@ from fieldlens.llm.repeats import written
 SMALL_SIDE = 2_000_000  # ids that are sent to every executor; more are joined by a shuffle
 # What this share of a sample's documents has in common is treated apart, which saves work and changes no result.
 SAMPLE, COMMON_SHARE = 0.01, 0.001
-PARTS_PER_TASK = 500_000
+PARTS_PER_TASK, DOCUMENTS_AT_ONCE = 500_000, 2_000
 
 
 @dataclass(frozen=True)
@@ -129,16 +129,16 @@ def _common(some: DataFrame) -> np.ndarray:
 
 
 def _described(source: DataFrame, settings: Settings) -> DataFrame:
-    """(id, size, key, parts): each text's set by size, fingerprint and fingerprints of parts."""
+    """(id, size, key, parts): each text's set by size, fingerprint and fingerprints of parts (8 bytes each)."""
     classes = size_classes(settings.percent)
     common = _common(source.sample(SAMPLE, seed=1).select(_ngrams(settings)("text").alias("items")))
 
-    @F.pandas_udf("size long, key string, parts array<long>")
+    @F.pandas_udf("size long, key string, parts binary")
     def describe(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for text in texts:
             items = word_ngrams(text, settings.words)
-            rows.append((len(items), set_key(items), part_fingerprints(items, classes, settings.percent, common).view(np.int64)))
+            rows.append((len(items), set_key(items), part_fingerprints(items, classes, settings.percent, common).tobytes()))
         return pd.DataFrame(rows, columns=["size", "key", "parts"])
 
     return source.select("id", describe("text").alias("set")).select("id", "set.*")
@@ -171,13 +171,13 @@ def _meetings(described: DataFrame) -> DataFrame:
     part that very many have is sent once for all of them. Parts travel packed, by slices of
     their range, which takes a fraction of the room of a row for each.
     """
-    slices = (described.agg(F.sum(F.size("parts"))).first()[0] or 0) // PARTS_PER_TASK + 1
+    slices = (described.agg(F.sum(F.octet_length("parts"))).first()[0] or 0) // (8 * PARTS_PER_TASK) + 1
     edges = np.array([i * (1 << 64) // slices - (1 << 63) for i in range(1, slices)], np.int64)
 
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            parts = np.concatenate(batch["parts"].tolist())
-            parts, first, pairs = first_holders(parts, np.repeat(batch["id"].to_numpy(), batch["parts"].map(len)))
+        for some in (batch[i : i + DOCUMENTS_AT_ONCE] for batch in batches for i in range(0, len(batch), DOCUMENTS_AT_ONCE)):
+            parts = np.frombuffer(b"".join(some["parts"]), np.int64)
+            parts, first, pairs = first_holders(parts, np.repeat(some["id"].to_numpy(), some["parts"].map(len) // 8))
             ends = [0, *np.searchsorted(parts, edges).tolist(), len(parts)]
             rows = [(i, packed(parts[a:b]), packed(first[a:b])) for i, (a, b) in enumerate(pairwise(ends)) if a < b]
             if len(pairs):  # a negative slice holds pairs that have met
@@ -310,7 +310,7 @@ def grouped(source: DataFrame, described: DataFrame, settings: Settings) -> Data
     """(id, n_shingles, component_id) for texts (id, text), of which those that may be linked share a part.
 
     ``described`` has each text's (id, size, key, parts): the size of its set, a fingerprint of the
-    whole set, and those of its parts.
+    whole set, and those of its parts (8 bytes each).
     """
     known = described.where("id IS NOT NULL AND size > 0")
     sets = known.groupBy("key").agg(F.min("id").alias("first"), F.first("size").alias("size"))

@@ -56,19 +56,19 @@ def similarity_sketch(items: np.ndarray, bins: int) -> np.ndarray:
 def banded(settings: Settings):
     """Column function: a text's set size, set fingerprint and one fingerprint for each band."""
 
-    @F.pandas_udf("size long, key string, parts array<long>")
+    @F.pandas_udf("size long, key string, parts binary")
     def sketch(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for text in texts:
             items = jaccard_join.word_ngrams(text, settings.words)
             if not len(items):
-                rows.append((0, None, []))
+                rows.append((0, None, b""))
                 continue
             bins = similarity_sketch(items, settings.bands * settings.rows).reshape(settings.bands, settings.rows)
             bands = np.arange(settings.bands, dtype=np.uint64)
             for column in bins.T:
                 bands = mix(bands * np.uint64(31) + column)
-            rows.append((len(items), jaccard_join.set_key(items), bands.view(np.int64)))
+            rows.append((len(items), jaccard_join.set_key(items), bands.tobytes()))
         return pd.DataFrame(rows, columns=["size", "key", "parts"])
 
     return sketch

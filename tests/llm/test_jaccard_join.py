@@ -133,7 +133,7 @@ def test_a_set_names_few_parts():
 
 def test_documents_with_a_common_part_meet(spark, monkeypatch):
     parts = {i: [i, -i - 1, 1 << 62 if i % 3 else -(1 << 62)] for i in range(5, 300)} | {400: [7], 401: [401], 402: []}
-    docs = spark.createDataFrame(list(parts.items()), "id long, parts array<long>")
+    docs = spark.createDataFrame([(i, np.array(p, np.int64).tobytes()) for i, p in parts.items()], "id long, parts binary")
     for size in (500_000, 20):
         monkeypatch.setattr(jaccard_join, "PARTS_PER_TASK", size)
         group = {i: i for i in parts}
