@@ -44,6 +44,7 @@ SMALL_SIDE = 2_000_000  # ids that are sent to every executor; more are joined b
 # What this share of a sample's documents has in common is treated apart, which saves work and changes no result.
 SAMPLE, COMMON_SHARE = 0.01, 0.001
 PARTS_PER_TASK, DOCUMENTS_AT_ONCE = 500_000, 2_000
+FIRST_PARTS = 8  # lowest parts of a document, by which most similar ones meet
 
 
 @dataclass(frozen=True)
@@ -192,6 +193,39 @@ def _meetings(described: DataFrame) -> DataFrame:
     return sent.groupBy("slice").applyInPandas(meet, "a long, b long").distinct()
 
 
+def lowest_parts(parts: bytes, most: int) -> bytes:
+    """The lowest ``most`` parts of a set; similar sets are likely to have one of them in common."""
+    every = np.frombuffer(parts, np.uint64)
+    return np.partition(every, most)[:most].tobytes() if len(every) > most else parts
+
+
+def _side(small: DataFrame) -> DataFrame:
+    """For a join with texts or sets: sent to every executor unless it is large."""
+    return F.broadcast(small) if small.count() <= SMALL_SIDE else small
+
+
+def _under_first_met(known: DataFrame, met: DataFrame) -> DataFrame:
+    """(id, parts) of ``known``, with the smallest id that a document has met in place of its own."""
+    first = met.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("first"))
+    return known.select("id", "parts").join(_side(first), "id", "left").select(F.coalesce("first", "id").alias("id"), "parts")
+
+
+def _clusters(known: DataFrame) -> DataFrame:
+    """(id, cluster) for documents that share a part, directly or through others.
+
+    Similar documents share many parts, which lie in many slices, and would meet in each of
+    them. So they meet by a few parts first. Those that have met then go by one id, and
+    only what is left to find out comes from the other parts.
+    """
+
+    @F.pandas_udf("binary")
+    def lowest(parts: pd.Series) -> pd.Series:
+        return pd.Series([lowest_parts(p, FIRST_PARTS) for p in parts], dtype=object)
+
+    met = written(_meetings(known.withColumn("parts", lowest("parts"))), "first-met")
+    return connected_components(met.union(_meetings(_under_first_met(known, met)))).withColumnRenamed("component", "cluster")
+
+
 def inverted_lists(items: list[np.ndarray], rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sorted distinct items of the sets at ``rows``, where each one's list starts, and the lists: positions of sets.
 
@@ -274,9 +308,7 @@ def _searched(rows: DataFrame, settings: Settings) -> DataFrame:
 
 def _with_items(source: DataFrame, wanted: DataFrame, settings: Settings) -> DataFrame:
     """The rows of ``wanted`` with the sets of their texts."""
-
-    side = F.broadcast(wanted) if wanted.count() <= SMALL_SIDE else wanted
-    return source.join(side, "id").withColumn("items", _ngrams(settings)("text")).drop("text")
+    return source.join(_side(wanted), "id").withColumn("items", _ngrams(settings)("text")).drop("text")
 
 
 def _across(pieces: DataFrame, settings: Settings) -> DataFrame:
@@ -315,8 +347,7 @@ def grouped(source: DataFrame, described: DataFrame, settings: Settings) -> Data
     known = described.where("id IS NOT NULL AND size > 0")
     sets = known.groupBy("key").agg(F.min("id").alias("first"), F.first("size").alias("size"))
     copies = known.join(sets.select("key", "first"), "key").where("id != first").select(F.col("id").alias("a"), F.col("first").alias("b"))
-    clusters = connected_components(_meetings(known)).withColumnRenamed("component", "cluster")
-    members = sets.groupBy(F.col("first").alias("id")).agg(F.sum("size").alias("size")).join(clusters, "id")
+    members = sets.groupBy(F.col("first").alias("id")).agg(F.sum("size").alias("size")).join(_clusters(known), "id")
     totals = members.groupBy("cluster").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("total")).where("n > 1")
     members = written(members.join(totals.drop("n"), "cluster"), "clusters")
     small, large = members.where(F.col("total") <= settings.block), members.where(F.col("total") > settings.block)

@@ -145,6 +145,23 @@ def test_documents_with_a_common_part_meet(spark, monkeypatch):
         assert group == {i: i if i > 400 else 5 if i % 3 else 6 for i in parts}
 
 
+def test_similar_documents_do_not_meet_in_every_slice(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "PARTS_PER_TASK", 500)
+    rng, made = np.random.default_rng(3), []
+    shared = rng.integers(-(1 << 63), 1 << 63, (2, 100))
+    for i in range(300):
+        own = rng.integers(-(1 << 63), 1 << 63, 100)
+        made.append((i, np.where(rng.random(100) < 0.7, shared[i % 2], own).tobytes()))
+    known = spark.createDataFrame(made, "id long, parts binary").repartition(20).cache()
+    kind, meetings = type(known), []
+    distinct = kind.distinct
+    with monkeypatch.context() as patch:  # counts pairs as the slices give them
+        patch.setattr(kind, "distinct", lambda df: meetings.append(df.count()) or distinct(df) if df.columns == ["a", "b"] else distinct(df))
+        clusters = jaccard_join._clusters(known).collect()
+    assert sorted(map(tuple, clusters)) == [(i, i % 2) for i in range(300)]
+    assert sum(meetings[:2]) < 10 * len(made)
+
+
 def test_parts_travel_in_little_room():
     parts = np.sort(np.random.default_rng(1).integers(-(1 << 63), 1 << 63, 9000))
     ids = np.arange(9000) % 700
