@@ -165,20 +165,30 @@ def unpacked(data: bytes) -> np.ndarray:
     return np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view(np.int64).ravel()
 
 
-def _meetings(described: DataFrame) -> DataFrame:
+def lowest_parts(parts: bytes, most: int) -> bytes:
+    """The lowest ``most`` parts of a set; similar sets are likely to have one of them in common."""
+    every = np.frombuffer(parts, np.uint64)
+    return np.partition(every, most)[:most].tobytes() if len(every) > most else parts
+
+
+def _meetings(described: DataFrame, most: int | None = None) -> DataFrame:
     """(a, b) for documents that share a part, b being the smallest id known to have it.
 
+    With ``most``, only the lowest parts of each document count.
+
     There are many parts, and few are shared. Documents that are read together meet at once, so a
     part that very many have is sent once for all of them. Parts travel packed, by slices of
     their range, which takes a fraction of the room of a row for each.
     """
-    slices = (described.agg(F.sum(F.octet_length("parts"))).first()[0] or 0) // (8 * PARTS_PER_TASK) + 1
+    length = F.octet_length("parts") if most is None else F.least(F.octet_length("parts"), F.lit(8 * most))
+    slices = (described.agg(F.sum(length)).first()[0] or 0) // (8 * PARTS_PER_TASK) + 1
     edges = np.array([i * (1 << 64) // slices - (1 << 63) for i in range(1, slices)], np.int64)
 
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for some in (batch[i : i + DOCUMENTS_AT_ONCE] for batch in batches for i in range(0, len(batch), DOCUMENTS_AT_ONCE)):
-            parts = np.frombuffer(b"".join(some["parts"]), np.int64)
-            parts, first, pairs = first_holders(parts, np.repeat(some["id"].to_numpy(), some["parts"].map(len) // 8))
+            held = some["parts"] if most is None else some["parts"].map(lambda parts: lowest_parts(parts, most))
+            parts = np.frombuffer(b"".join(held), np.int64)
+            parts, first, pairs = first_holders(parts, np.repeat(some["id"].to_numpy(), held.map(len) // 8))
             ends = [0, *np.searchsorted(parts, edges).tolist(), len(parts)]
             rows = [(i, packed(parts[a:b]), packed(first[a:b])) for i, (a, b) in enumerate(pairwise(ends)) if a < b]
             if len(pairs):  # a negative slice holds pairs that have met
@@ -193,12 +203,6 @@ def _meetings(described: DataFrame) -> DataFrame:
     return sent.groupBy("slice").applyInPandas(meet, "a long, b long").distinct()
 
 
-def lowest_parts(parts: bytes, most: int) -> bytes:
-    """The lowest ``most`` parts of a set; similar sets are likely to have one of them in common."""
-    every = np.frombuffer(parts, np.uint64)
-    return np.partition(every, most)[:most].tobytes() if len(every) > most else parts
-
-
 def _side(small: DataFrame) -> DataFrame:
     """For a join with texts or sets: sent to every executor unless it is large."""
     return F.broadcast(small) if small.count() <= SMALL_SIDE else small
@@ -217,12 +221,7 @@ def _clusters(known: DataFrame) -> DataFrame:
     them. So they meet by a few parts first. Those that have met then go by one id, and
     only what is left to find out comes from the other parts.
     """
-
-    @F.pandas_udf("binary")
-    def lowest(parts: pd.Series) -> pd.Series:
-        return pd.Series([lowest_parts(p, FIRST_PARTS) for p in parts], dtype=object)
-
-    met = written(_meetings(known.withColumn("parts", lowest("parts"))), "first-met")
+    met = written(_meetings(known, FIRST_PARTS), "first-met")
     return connected_components(met.union(_meetings(_under_first_met(known, met)))).withColumnRenamed("component", "cluster")
 
 
