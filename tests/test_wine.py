@@ -137,3 +137,16 @@ def test_models_trained_together_equal_those_trained_alone(spark, sf001):
         trees = [m.toDebugString.split("\n", 1)[1] for m in (together[name], estimator.fit(rows))]
         assert trees[0] == trees[1]
     rows.unpersist()
+
+
+def test_a_query_trains_only_the_models_it_needs(spark, sf001, monkeypatch):
+    small = {"random_forest": ml.random_forest(wine.LABEL).setNumTrees(3), "gradient_boosting": ml.gradient_boosting(wine.LABEL).setMaxIter(3)}
+    fit, fitted = ml.fit_together, []
+    monkeypatch.setattr(wine, "_CACHE", {})
+    monkeypatch.setattr(wine, "_estimators", lambda: small)
+    monkeypatch.setattr(ml, "fit_together", lambda session, fits: fitted.extend(fits) or fit(session, fits))
+    assert wine.wine_gradient_boosting_importance(spark, sf001).count() == 11
+    assert fitted == ["gradient_boosting"]
+    assert {r.model for r in wine.wine_roc_auc(spark, sf001).collect()} == set(small)
+    assert wine.wine_random_forest_importance(spark, sf001).count() == 11
+    assert fitted == ["gradient_boosting", "random_forest"]
