@@ -59,6 +59,10 @@ class Memory:
             self.recent[text] = ids
         return ids
 
+    def rest(self) -> None:
+        """Keep only what was met lately; the process may go on with other work."""
+        self.older = {}
+
 
 class BytePairCodec:
     """Encodes and decodes with the ranks of one vocabulary."""
@@ -242,6 +246,8 @@ class Tokenizer:
                     lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
                     decoded = pa.array([tool.decode(i) for i in ids], pa.binary())
                     yield pa.RecordBatch.from_arrays([*(some[c] for c in names), lists, decoded], names=[*names, "token_ids", "decoded"])
+            tool.parts.rest()
+            tool.pieces.rest()
 
         return rows.select(*names, text).mapInArrow(task, schema)
 
